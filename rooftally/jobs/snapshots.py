@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from rooftally.functions.text import first_true
 from rooftally.jobs.reporting import Audit, report_rows
 from rooftally.operators.joins import lookup
-from rooftally.plans.cleaning import merge_posts
+from rooftally.plans.cleaning import first_posts, with_price_per_m2
 from rooftally.plans.crawl import TARGET_URL, main_portal_targets, target_links
 from rooftally.plans.extraction import with_listings
 from rooftally.portals import lotus
@@ -84,7 +84,7 @@ def refresh_snapshots(
 def merge_snapshots(snapshots: DataFrame, folder: str, run_time: datetime | None = None) -> DataFrame:
     """Write one row per post as CSV to `<folder>/merged_<run time>`, and return it as stored."""
     path = f"{folder}/merged_{run_time or datetime.now(UTC):%Y%m%d_%H%M%S_%f}"
-    audit = Audit(merge_posts(snapshots))
+    audit = Audit(with_price_per_m2(first_posts(snapshots)))
     write_csv(audit.frame, path)
     log.info("Merged %d snapshot rows into %d posts in %s", snapshots.count(), audit.n_rows, path)
     return read_csv(snapshots.sparkSession, path, audit.frame.schema)

@@ -200,10 +200,14 @@ def funnel(raw: DataFrame) -> DataFrame:
     )
 
 
-def merge_posts(snapshots: DataFrame) -> DataFrame:
-    """One whole row per `post_id`, from the lowest target and row, with an absent price per m² filled in."""
-    merged = keep_first(snapshots, ["post_id"], ["target_id", "row_id"])
-    return merged.withColumn("price_per_m2", F.coalesce("price_per_m2", price_per_m2(F.col("price"), F.col("area"))))
+def first_posts(snapshots: DataFrame) -> DataFrame:
+    """One whole row per `post_id`, from the lowest target and row. All rows without an id are one post."""
+    return keep_first(snapshots, ["post_id"], ["target_id", "row_id"])
+
+
+def with_price_per_m2(listings: DataFrame) -> DataFrame:
+    """Fill in the price per m² of typed listings where it is absent. A stated one is never recomputed."""
+    return listings.withColumn("price_per_m2", F.coalesce("price_per_m2", price_per_m2(F.col("price"), F.col("area"))))
 
 
 def _complete() -> Column:

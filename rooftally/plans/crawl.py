@@ -119,7 +119,7 @@ def discover_queue(targets: DataFrame, search_pages: DataFrame, portals: DataFra
     """
     pages = measure(planned_pages(targets.withColumn("start_page", F.lit(1))).withColumnRenamed("page_url", "url"))
     shown = page_links(prefilter(search_pages, pages, ["url"]), portals)
-    first_fetches = keep_first(shown.selectExpr("page_url AS url", "fetch_id", "links"), ["url"], ["fetch_id"])
+    first_fetches = keep_first(shown.select("url", "fetch_id", "links"), ["url"], ["fetch_id"])
     sightings = lookup(pages.frame, first_fetches, ["url"]).select("target_id", F.explode("links").alias("url"), "page_no")
     # Seen ads count as sighted on a page before the first.
     new = materialize(
@@ -177,7 +177,7 @@ def _target_sightings(logs: CrawlLogs) -> DataFrame:
     )
     shown = (
         page_links(prefilter(logs.search_pages, planned, ["url"]), logs.portals)
-        .select(F.col("page_url").alias("url"), F.explode_outer(F.array_append("links", F.lit(None))).alias("link"))
+        .select("url", F.explode_outer(F.array_append("links", F.lit(None))).alias("link"))
         .distinct()
     )
     return (

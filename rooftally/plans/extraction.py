@@ -87,15 +87,15 @@ def element_texts(pages: DataFrame, mark: str) -> DataFrame:
 
 
 def page_links(search_pages: DataFrame, portals: DataFrame) -> DataFrame:
-    """`fetch_id`, `portal`, `page_url` and the distinct ad `links` of each usable log row, even if it has none."""
+    """The fetch columns and the distinct ad `links` of each usable log row, even if it has none."""
     layouts = {portal.name: portal.link_fragments for portal in PORTALS}
-    pages = usable(search_pages).select("fetch_id", "portal", F.col("url").alias("page_url"), "html")
+    pages = usable(search_pages).select(*_FETCH_COLUMNS, "html")
     found = cut_fragments(pages, layouts).join(portals.select("portal", "base_url"), "portal", "left")
     links = first_true(
         (F.col("portal") == portal.name, portal.ad_urls(F.col(portal.name), F.col("base_url"))) for portal in PORTALS
     )
     distinct_links = F.array_distinct(F.array_compact(links.otherwise(F.array())))
-    return found.select("fetch_id", "portal", "page_url", distinct_links.alias("links"))
+    return found.select(*_FETCH_COLUMNS, distinct_links.alias("links"))
 
 
 def read_fields(pages: DataFrame, rules: Mapping[str, PageRules], fields: Sequence[str]) -> DataFrame:

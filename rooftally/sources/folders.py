@@ -4,10 +4,13 @@ Jobs never overwrite. Each run writes a new numbered subfolder and marks it as c
 parts are there, so a stopped run leaves the previous output intact and readers never see half a result.
 """
 
+import json
 import re
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from contextlib import closing, contextmanager
+from datetime import UTC, datetime
+from typing import Any
 
 from pyspark.sql import SparkSession
 
@@ -41,14 +44,15 @@ class Folder:
         matches = self._system.globStatus(self._hadoop_path(f"{escape_glob(self.path)}/{pattern}"))
         return sorted(status.getPath().toString() for status in matches or ())
 
-    def write_text(self, name: str, text: str) -> None:
-        """Create a small file, such as a manifest. An existing file is an error."""
+    def write_json(self, name: str, document: Mapping[str, Any]) -> None:
+        """Create a small JSON file, such as a manifest. An existing file is an error."""
+        content = json.dumps(document, ensure_ascii=False, indent=2).encode()
         with closing(self._system.create(self._hadoop_path(self._root, name), False)) as stream:
-            stream.write(text.encode())
+            stream.write(content)
 
-    def read_text(self, name: str) -> str:
+    def read_json(self, name: str) -> dict[str, Any]:
         with closing(self._system.open(self._hadoop_path(self._root, name))) as stream:
-            return bytes(stream.readAllBytes()).decode()
+            return json.loads(stream.readAllBytes())
 
     def make_temporary(self) -> None:
         """Create the folder and have it removed at exit. It must be new, so nobody else's files can go with it."""
@@ -83,4 +87,4 @@ class Commits:
             number = max(self.paths(), default=0) + 1
         name = f"v{number:010d}-{uuid.uuid4().hex[:8]}"
         yield f"{self._folder.path}/{name}"
-        self._folder.write_text(f"{name}/{_MARKER}", "")
+        self._folder.write_json(f"{name}/{_MARKER}", {"committed_at": datetime.now(UTC).isoformat()})
