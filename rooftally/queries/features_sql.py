@@ -74,11 +74,11 @@ binned AS (
            32 * (rank() OVER (PARTITION BY feature ORDER BY log_price) - 1) // n AS y
     FROM feature_values
 ),
-shares AS (
-    SELECT feature, p, sum(p) OVER (PARTITION BY feature, x) AS px, sum(p) OVER (PARTITION BY feature, y) AS py
-    FROM (SELECT feature, x, y, count(*) / any_value(n) AS p FROM binned GROUP BY ALL)
+pairs AS (
+    SELECT *, sum(nxy) OVER (PARTITION BY feature, x) AS nx, sum(nxy) OVER (PARTITION BY feature, y) AS ny
+    FROM (SELECT feature, n, x, y, count(*) AS nxy FROM binned GROUP BY ALL)
 )
 SELECT feature, mi_score, (row_number() OVER (ORDER BY mi_score DESC, feature))::int AS mi_rank,
        mi_rank <= 10 AS selected
-FROM (SELECT feature, sum(p * ln(p / (px * py))) AS mi_score FROM shares GROUP BY feature)
+FROM (SELECT feature, sum(nxy / n * ln(nxy * n / (nx * ny))) AS mi_score FROM pairs GROUP BY feature)
 """
