@@ -1,127 +1,208 @@
-"""Find elements in one browser-serialised page. This is the only Python that runs per page.
+"""Find elements in an Arrow batch of browser-serialised pages.
 
-The page is cut at its tags by one regular expression and no tree is built: an element is the position of
-its opening tag, and its text is a slice of the texts between the tags. What the texts mean is decided by
-Column expressions in `rooftally.portals`.
+Spark has no function that follows nested tags, so this one step runs in Python, on whole columns at a time.
+The pages are cut at their tags and no tree is built: an element is the stretch from its opening tag to its
+closing tag. What the texts mean is decided by Column expressions in `rooftally.portals`.
 """
 
-import re
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
+from dataclasses import dataclass, replace
 from html import unescape
-from typing import NamedTuple
-
-_ATTRIBUTES = r"""(?:[^>"']++|"[^"]*+"|'[^']*+'|["'])*+"""
-_MARKUP = re.compile(
-    r"(<(?:!--.*?(?:-->|\Z)"
-    r"|(?i:script(?=[\s>]).*?(?:</script\s*>|\Z)|style(?=[\s>]).*?(?:</style\s*>|\Z))"
-    rf"|/?[A-Za-z]{_ATTRIBUTES}(?:>|\Z)|[!?][^>]*+(?:>|\Z)))",
-    re.DOTALL,
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+
+_QUOTED = r""""[^"]*"|'[^']*'"""
+# Comments, scripts and styles count as one tag each, so that the markup and text inside them are never seen.
+_TAG = (
+    r"(?is)<(?:!--.*?(?:-->|\z)|script[\s>].*?(?:</script\s*>|\z)|style[\s>].*?(?:</style\s*>|\z)"
+    rf"|/?[a-z](?:{_QUOTED}|[^>])*(?:>|\z)|[!?][^>]*(?:>|\z))"
 )
-_NAME = re.compile(r"<(/?)([A-Za-z][^\s/>]*)")
-_ATTRIBUTE = re.compile(r"""([^\s=/>]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]*)))?""")
 # Elements that enclose no page text: the void elements of HTML, and the two that are cut out whole.
-_CHILDLESS = frozenset("area base br col embed hr img input link meta param source track wbr script style".split())
+_CHILDLESS = "area|base|br|col|embed|hr|img|input|link|meta|param|source|track|wbr|script|style"
+# A byte that UTF-8 never uses, and the tags of an element that stands for the whole page.
+_CUT = b"\xff"
+_PAGE_START, _PAGE_END = b"<#page>", b"</#page>"
+
+
+class Markup:
+    """The tags of all pages in one sequence. Position i stands for the i-th tag and the text that follows it."""
+
+    def __init__(self, html: pa.Array):
+        cut = pc.replace_substring_regex(html.cast(pa.binary()), _TAG, _CUT + rb"\0" + _CUT)
+        pieces = pc.split_pattern(pc.binary_join_element_wise(_PAGE_START, cut, _PAGE_END, b"", _CUT), _CUT)
+        alternating = pieces.values.view(pa.string())
+        tags, texts = (alternating.take(np.arange(first, len(alternating), 2)) for first in (0, 1))
+        self.page_bounds = pieces.offsets.to_numpy().astype(np.int64) // 2
+
+        stripped = pc.utf8_trim_whitespace(_unescaped(texts))
+        self.text_positions = np.flatnonzero(pc.binary_length(stripped))
+        self.texts = stripped.take(self.text_positions)
+
+        # A portal's pages repeat their tags, so each distinct one is read once.
+        encoded = tags.dictionary_encode()
+        self.tags, self.tag_at = encoded.dictionary, encoded.indices.to_numpy()
+        self.names = pc.ascii_lower(_group(self.tags, r"\A</?(?P<name>[^\s/>]*)"))
+        self.classes = _attribute(self.tags, "class").fill_null("")
+        childless = _matches(self.tags, rf"(?i)\A<(?:[!?]|(?:{_CHILDLESS})[\s/>])|/>\z")
+        steps = np.select([_matches(self.tags, r"\A</"), childless], [-1, 0], 1)
+        name_codes = self.names.dictionary_encode().indices.to_numpy()
+        self.ends = _element_ends(steps[self.tag_at], name_codes[self.tag_at], self.page_bounds)
+
+    def positions(self, marks: tuple[str, ...], class_part: str) -> np.ndarray:
+        """Where the opening tags are that have all `marks` and `class_part` in their class."""
+        found = ~_matches(self.tags, r"\A</") & _matches(self.classes, rf"\Q{class_part}\E")
+        for mark in marks:
+            if mark.startswith("."):
+                found &= _matches(self.classes, rf"(?:\A|\s)\Q{mark[1:]}\E(?:\s|\z)")
+            elif mark.startswith("["):
+                found &= _matches(self.tags, _attribute_pattern(mark.strip("[]")))
+            else:
+                found &= np.asarray(pc.equal(self.names, mark))
+        return np.flatnonzero(found[self.tag_at])
+
+    def joined_texts(self, starts: np.ndarray, ends: np.ndarray, separator: str) -> pa.Array:
+        """For each stretch of positions, its stripped, non-empty texts joined by `separator`."""
+        stretches, indices = _ranges(*self.text_positions.searchsorted([starts, ends]))
+        return pc.binary_join(_lists(self.texts.take(indices), stretches, len(starts)), separator)
+
+
+@dataclass(frozen=True)
+class Elements:
+    """A list of elements, in page order, for each of `n_rows` rows. At first the rows are the pages.
+
+    `tight`, `spaced` and `href` give one value per row: that of its first element, or null without one.
+    """
 
+    markup: Markup
+    n_rows: int
+    rows: np.ndarray
+    starts: np.ndarray
+    ends: np.ndarray
 
-class Tag(NamedTuple):
-    name: str = ""
-    opens: bool = False
-    closes: bool = False
-    marks: frozenset[str] = frozenset()
-    classes: str = ""
-    href: str | None = None
+    def __or__(self, other: "Elements") -> "Elements":
+        return self._at(*np.divmod(np.union1d(self._keys(self.starts), other._keys(other.starts)), self._stride))
+
+    def where(self, wanted: np.ndarray) -> "Elements":
+        """Only the elements that `wanted` marks. Rows may be left without any."""
+        return replace(self, rows=self.rows[wanted], starts=self.starts[wanted], ends=self.ends[wanted])
 
+    def find(self, *marks: str, class_part: str = "") -> "Elements":
+        """The descendants that have all `marks` (`div`, `.price`, `[href]`) and `class_part` in their class."""
+        searched = np.r_[0, np.maximum.accumulate(self._keys(self.ends))][:-1]
+        outermost = self.where(self._keys(self.starts) >= searched)
+        candidates = self.markup.positions(marks, class_part)
+        parents, found = _ranges(*candidates.searchsorted([outermost.starts + 1, outermost.ends]))
+        return self._at(outermost.rows[parents], candidates[found])
+
+    def nth(self, index: int) -> "Elements":
+        """Each row's element at `index`, counted from 0."""
+        return self.where(np.arange(len(self.rows)) - self.rows.searchsorted(self.rows) == index)
+
+    def children(self) -> "Elements":
+        """The child nodes, elements and bare text alike, that have any text."""
+        depths = np.cumsum(1 - np.bincount(self.markup.ends))
+        parents, inside = _ranges(self.starts, self.ends)
+        is_bare = depths[inside] == depths[self.starts][parents]
+        begins = is_bare | np.roll(is_bare, 1)
+        starts, ends = inside[begins], inside[np.roll(begins, -1)] + 1
+        nodes = replace(self, rows=self.rows[parents[begins]], starts=starts, ends=ends)
+        return nodes.where(np.less(*self.markup.text_positions.searchsorted([starts, ends])))
+
+    def each(self, read: Callable[["Elements"], pa.Array]) -> pa.Array:
+        """Per row, the list of the non-null values that `read` gives for each of its elements alone."""
+        values = read(replace(self, n_rows=len(self.rows), rows=np.arange(len(self.rows))))
+        return _lists(values.drop_null(), self.rows[np.asarray(values.is_valid())], self.n_rows)
+
+    def tight(self) -> pa.Array:
+        """The stripped text nodes, joined by nothing."""
+        return self._of_first(lambda first: self.markup.joined_texts(first.starts, first.ends, ""))
 
-def read_tag(source: str) -> Tag:
-    """Describe one piece of markup. A portal's pages repeat their tags, so this is worth caching."""
-    head = _NAME.match(source)
-    if not head:
-        return Tag()
-    name = head[2].lower()
-    if head[1] or name in ("script", "style"):
-        return Tag(name, closes=bool(head[1]))
-    found = reversed(_ATTRIBUTE.findall(source, head.end()))
-    attributes = {key.lower(): unescape("".join(values)) for key, *values in found}
-    classes = attributes.get("class", "")
-    marks = frozenset((name, *(f".{each}" for each in classes.split()), *(f"[{key}]" for key in attributes)))
-    opens = name not in _CHILDLESS and not source.endswith("/>")
-    return Tag(name, opens, False, marks, classes, attributes.get("href"))
+    def spaced(self) -> pa.Array:
+        """The stripped, non-empty text nodes, joined by one space."""
+        return self._of_first(lambda first: self.markup.joined_texts(first.starts, first.ends, " "))
 
+    def href(self) -> pa.Array:
+        """The link target, with entities decoded."""
+        return self._of_first(lambda first: _attribute(self.markup.tags.take(self.markup.tag_at[first.starts]), "href"))
 
-class Page(NamedTuple):
-    """For every tag: its description, the stripped text after it, and where its element ends."""
+    def _of_first(self, read: Callable[["Elements"], pa.Array]) -> pa.Array:
+        first, places = self.nth(0), np.full(self.n_rows, -1)
+        places[first.rows] = np.arange(len(first.rows))
+        return read(first).take(pa.array(places, mask=places < 0))
 
-    tags: list[Tag]
-    texts: list[str]
-    ends: list[int]
+    def _at(self, rows: np.ndarray, starts: np.ndarray) -> "Elements":
+        return replace(self, rows=rows, starts=starts, ends=self.markup.ends[starts])
 
+    def _keys(self, positions: np.ndarray) -> np.ndarray:
+        """One number per element that sorts by row and then by position."""
+        return self.rows * self._stride + positions
 
-class Elements:
-    """Some elements of a page, in page order. The text methods read the first, or give None if there is none."""
+    @property
+    def _stride(self) -> int:
+        return len(self.markup.ends) + 1
 
-    def __init__(self, page: Page, starts: list[int]):
-        self._page = page
-        self._starts = starts
 
-    def __iter__(self) -> Iterator["Elements"]:
-        return (Elements(self._page, [start]) for start in self._starts)
+def parse(html: pa.Array) -> Elements:
+    """Each page, which must be valid UTF-8 and not null, as one element."""
+    markup = Markup(html)
+    return Elements(markup, len(html), np.arange(len(html)), markup.page_bounds[:-1], markup.page_bounds[1:] - 1)
 
-    def __or__(self, other: "Elements") -> "Elements":
-        return Elements(self._page, sorted({*self._starts, *other._starts}))
 
-    def find(self, *marks: str, class_part: str = "") -> "Elements":
-        """The descendants that have all `marks` (`div`, `.price`, `[href]`) and `class_part` in their class."""
-        tags, _, ends = self._page
-        wanted, found, searched = frozenset(marks), [], 0
-        for start in self._starts:
-            if ends[start] > searched:
-                searched = ends[start]
-                inside = enumerate(tags[start + 1 : searched], start + 1)
-                found += [index for index, tag in inside if wanted <= tag.marks and class_part in tag.classes]
-        return Elements(self._page, found)
-
-    def tight(self) -> str | None:
-        """The stripped text nodes, joined by nothing."""
-        return "".join(self._texts(self._starts[0])) if self._starts else None
+def _element_ends(steps: np.ndarray, names: np.ndarray, page_bounds: np.ndarray) -> np.ndarray:
+    """Where each tag's element ends, given which tags open (1) and close (-1) elements of which names.
 
-    def spaced(self) -> str | None:
-        """The stripped, non-empty text nodes, joined by one space."""
-        return " ".join(filter(None, self._texts(self._starts[0]))) if self._starts else None
-
-    def href(self) -> str | None:
-        return self._page.tags[self._starts[0]].href if self._starts else None
-
-    def child_texts(self) -> list[str]:
-        """The tight texts of the first element's child nodes, elements and bare text alike, that have any."""
-        _, texts, ends = self._page
-        start = self._starts[0]
-        found, child = self._texts(start)[:1], start + 1
-        while child < ends[start]:
-            found.append("".join(self._texts(child)))
-            if ends[child] < ends[start]:
-                found.append(texts[ends[child]])
-            child = ends[child] + 1
-        return [text for text in found if text]
-
-    def _texts(self, start: int) -> list[str]:
-        return self._page.texts[start : self._page.ends[start]]
-
-
-def parse(html: str, describe: Callable[[str], Tag] = read_tag) -> Elements:
-    """The whole document. An unclosed element ends with its parent, and a stray closing tag is ignored."""
-    pieces = _MARKUP.split(html)
-    tags = [Tag(), *map(describe, pieces[1::2])]
-    texts = [(unescape(text) if "&" in text else text).strip() for text in pieces[::2]]
-    ends = list(range(len(tags)))
-    starts, names = [0], [""]
-    for index, tag in enumerate(tags):
-        if tag.opens:
-            starts.append(index)
-            names.append(tag.name)
-        elif tag.closes and (names[-1] == tag.name or tag.name in names):
-            ends[starts.pop()] = index
-            while names.pop() != tag.name:
-                ends[starts.pop()] = index
-    for start in starts:
-        ends[start] = len(tags)
-    return Elements(Page(tags, texts, ends), [0])
+    An unclosed element ends with its parent, a stray closing tag is ignored, and any other tag ends at itself.
+    """
+    pages, ends = _ranges(page_bounds[:-1], page_bounds[1:])
+    # Among the tags of one name at one nesting level, a closing tag comes right after its opening tag.
+    tags = np.flatnonzero(steps)
+    tags = tags[names[tags].argsort(kind="stable")]
+    tags = tags[(steps[tags].cumsum() - (steps[tags] > 0)).argsort(kind="stable")]
+    paired = (np.diff(steps[tags]) == -2) & (np.diff(names[tags]) == 0) & (np.diff(pages[tags]) == 0)
+    opening, closing = tags[:-1][paired], tags[1:][paired]
+    ends[opening] = closing
+
+    size = len(steps)
+    paired_steps = np.bincount(opening, minlength=size) - np.bincount(closing, minlength=size)
+    unclosed, depths = np.flatnonzero((steps > 0) & (paired_steps == 0)), paired_steps.cumsum()
+    by_depth = np.sort(depths[closing] * size + closing)
+    ends[unclosed] = by_depth[by_depth.searchsorted((depths[unclosed] - 1) * size + unclosed)] % size
+    return ends
+
+
+def _ranges(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For every number from each start up to its end: which range it belongs to, and the number."""
+    sizes = (ends - starts).clip(0)
+    owners = np.repeat(np.arange(len(sizes)), sizes)
+    return owners, np.arange(len(owners)) + (starts + sizes - sizes.cumsum())[owners]
+
+
+def _lists(values: pa.Array, owners: np.ndarray, n_lists: int) -> pa.Array:
+    return pa.ListArray.from_arrays(owners.searchsorted(np.arange(n_lists + 1)), values)
+
+
+def _matches(texts: pa.Array, pattern: str) -> np.ndarray:
+    return np.asarray(pc.match_substring_regex(texts, pattern))
+
+
+def _group(texts: pa.Array, pattern: str) -> pa.Array:
+    return pc.struct_field(pc.extract_regex(texts, pattern), 0)
+
+
+def _attribute_pattern(name: str) -> str:
+    return rf"""(?i)\A<[a-z](?:{_QUOTED}|[^"'>])*?\s{name}(?P<value>\s*=\s*(?:{_QUOTED}|[^\s>]*)|[\s/>])"""
+
+
+def _attribute(tags: pa.Array, name: str) -> pa.Array:
+    """The value of an attribute; empty if it has none, and null if the tag lacks it."""
+    assigned = _group(tags, _attribute_pattern(name))
+    return _unescaped(pc.replace_substring_regex(assigned, r"""\A(?:\s*=\s*["']?|[\s/>])|["']\z""", ""))
+
+
+def _unescaped(texts: pa.Array) -> pa.Array:
+    escaped = pc.match_substring(texts, "&")
+    distinct = texts.filter(escaped).dictionary_encode()
+    decoded = pa.array(map(unescape, distinct.dictionary.to_pylist()), pa.string())
+    return pc.replace_with_mask(texts, escaped, decoded.take(distinct.indices))

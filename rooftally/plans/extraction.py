@@ -7,11 +7,13 @@ resolved afterwards, on the much smaller extracted records.
 from collections.abc import Iterator, Mapping, Sequence
 from functools import lru_cache
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rooftally.functions.markup import parse, read_tag
+from rooftally.functions.markup import parse
 from rooftally.functions.text import contains_any, first_true, format_time
 from rooftally.functions.values import price_per_m2
 from rooftally.operators.dedupe import keep_first
@@ -30,8 +32,7 @@ CHALLENGE_MARKERS = (
     "Checking your browser",
 )
 
-_CACHED_TAGS = 20_000
-_PAGES_PER_BATCH = 256
+_PAGES_AT_ONCE = 2_500
 _FETCH_COLUMNS = ("fetch_id", "portal", "url", "fetched_at")
 
 
@@ -58,24 +59,21 @@ def cut_fragments(pages: DataFrame, layouts: Mapping[str, Mapping[str, Fragment]
     }
     added_schema = arrow_schema(ddl(added))
 
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        describe = lru_cache(_CACHED_TAGS)(read_tag)
-
-        def read(layout: str, html: str) -> dict:
-            if layout not in layouts:
-                return {}
-            page = parse(html, describe)
-            return {layout: {name: fragment.read(page) for name, fragment in layouts[layout].items()}}
+    def cut(part: pa.RecordBatch) -> pa.RecordBatch:
+        parsed, columns = parse(part["html"]), {name: part[name] for name in kept}
+        for layout, fragments in layouts.items():
+            own = np.asarray(pc.is_in(part[by], pa.array([layout])))
+            found = [fragment.read(parsed.where(own)) for fragment in fragments.values()]
+            struct = pa.StructArray.from_arrays(found, list(fragments), mask=pa.array(~own))
+            columns[layout] = struct.cast(added_schema.field(layout).type)
+        return pa.record_batch(columns)
 
+    def cut_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            # Small slices bound the memory of the Python strings and let the JVM work alongside.
-            for start in range(0, batch.num_rows, _PAGES_PER_BATCH):
-                part = batch.slice(start, _PAGES_PER_BATCH)
-                rows = list(map(read, part[by].to_pylist(), part["html"].to_pylist()))
-                found = pa.RecordBatch.from_pylist(rows, added_schema)
-                yield pa.record_batch([*part.select(list(kept)).columns, *found.columns], names=[*kept, *added])
+            # Slices bound the working memory and let the JVM convert fields while the next pages are cut.
+            yield from (cut(batch.slice(start, _PAGES_AT_ONCE)) for start in range(0, len(batch), _PAGES_AT_ONCE))
 
-    return pages.mapInArrow(cut, ddl(kept | added))
+    return pages.withColumn("html", F.make_valid_utf8("html")).mapInArrow(cut_batches, ddl(kept | added))
 
 
 def element_texts(pages: DataFrame, mark: str) -> DataFrame:
@@ -100,7 +98,7 @@ def page_links(search_pages: DataFrame, portals: DataFrame) -> DataFrame:
 
 def read_fields(pages: DataFrame, rules: Mapping[str, PageRules], fields: Sequence[str]) -> DataFrame:
     """The fetch columns and `fields` of each usable log row of the portals in `rules`."""
-    fetches = usable(pages).where(F.col("portal").isin(*rules)).select(*_FETCH_COLUMNS, "html")
+    fetches = usable(pages.where(F.col("portal").isin(*rules))).select(*_FETCH_COLUMNS, "html")
     found = cut_fragments(fetches, {portal: each.fragments for portal, each in rules.items()})
     record = first_true(
         (F.col("portal") == portal, _record(portal, each, tuple(fields))) for portal, each in rules.items()

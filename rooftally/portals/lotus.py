@@ -1,5 +1,7 @@
 """Lotus, the main portal. An ad states values in several places; each has its own rules, and `AD` ranks them."""
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -28,6 +30,7 @@ from rooftally.portals.rules import (
     classified,
     first_text,
     hrefs,
+    pair,
     spaced_texts,
     tight_texts,
 )
@@ -107,17 +110,21 @@ def _ad_urls(page: Column, base: Column) -> Column:
     return bind(ads(page["cards"]), lambda found: F.when(F.size(found) > 0, found).otherwise(ads(page["links"])))
 
 
-def _spec_pairs(page: Elements) -> list[tuple[str, ...]]:
-    pairs = []
-    for item in page.find("div", ".re__pr-specs-content-item"):
-        marked = (item.find(SPEC_LABEL).tight(), item.find(SPEC_VALUE).tight())
-        pairs.append(tuple(item.child_texts()[:2]) if None in marked else marked)
-    return [pair for pair in pairs if len(pair) == 2]
+def _card_links(page: Elements) -> pa.Array:
+    return page.find("div", class_part="card-full").each(lambda card: card.find("a", "[href]").href())
+
+
+def _spec_pairs(page: Elements) -> pa.Array:
+    def label_and_value(item: Elements) -> pa.Array:
+        marked, nodes = pair(item.find(SPEC_LABEL).tight(), item.find(SPEC_VALUE).tight()), item.children()
+        return pc.coalesce(marked, pair(nodes.nth(0).tight(), nodes.nth(1).tight()))
+
+    return page.find("div", ".re__pr-specs-content-item").each(label_and_value)
 
 
 def _route_specs(page: Column) -> Column:
-    def routed(pair: Column) -> Column:
-        return pair.withField("field", bind(F.lower(pair["label"]), lambda label: classify(label, SPEC_KEYWORDS)))
+    def routed(item: Column) -> Column:
+        return item.withField("field", bind(F.lower(item["label"]), lambda label: classify(label, SPEC_KEYWORDS)))
 
     return page.withField("specs", F.transform(page["specs"], routed))
 
@@ -127,7 +134,7 @@ def _spec_fields(page: Column) -> Fields:
 
     def last_readable(field: str) -> Column:
         parse = parse_price if field in ("price", "price_per_m2") else _PARSERS[LISTING_TYPES[field]]
-        values = F.filter(specs, lambda pair: pair["field"] == field)["value"]
+        values = F.filter(specs, lambda item: item["field"] == field)["value"]
         return from_end(F.array_compact(F.transform(values, parse)))
 
     return {field: last_readable(field) for field in SPEC_KEYWORDS}
@@ -165,8 +172,9 @@ def _post_fields(page: Column) -> Fields:
     }
 
 
-def _crumb_links(page: Elements) -> list[tuple[str, str | None]]:
-    return [(item.tight(), item.find("a", "[href]").href()) for item in page.find(".re__breadcrumb").find("li")]
+def _crumb_links(page: Elements) -> pa.Array:
+    crumbs = page.find(".re__breadcrumb").find("li")
+    return crumbs.each(lambda crumb: pair(crumb.tight(), crumb.find("a", "[href]").href()))
 
 
 def _keep_places(page: Column) -> Column:
@@ -188,8 +196,8 @@ def _location_fields(page: Column) -> Fields:
     }
 
 
-def _description(page: Elements) -> str:
-    return (page.find(".re__pr-description") | page.find(class_part="detail-content")).spaced() or ""
+def _description(page: Elements) -> pa.Array:
+    return (page.find(".re__pr-description") | page.find(class_part="detail-content")).spaced().fill_null("")
 
 
 def _lower_texts(page: Column) -> Column:
@@ -253,7 +261,7 @@ PORTAL = Portal(
     name="lotus",
     later_page=_later_page,
     link_fragments={
-        "cards": hrefs(lambda page: [card.find("a", "[href]") for card in page.find("div", class_part="card-full")]),
+        "cards": Fragment("array<string>", _card_links),
         "links": hrefs(lambda page: page.find("a")),
     },
     ad_urls=_ad_urls,

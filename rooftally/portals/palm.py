@@ -1,5 +1,6 @@
 """Palm: a few marked elements, and a table with one or two label-value pairs in each row."""
 
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -8,16 +9,23 @@ from rooftally.functions.places import address_fields
 from rooftally.functions.text import without
 from rooftally.functions.urls import prefixed
 from rooftally.functions.values import parse_integer, parse_number, parse_price
-from rooftally.portals.rules import PAIRS, Fields, Fragment, PageRules, Portal, first_text, hrefs, labelled
+from rooftally.portals.rules import Fields, Fragment, PageRules, Portal, first_text, hrefs, labelled
 
 
 def _later_page(base_url: Column, query: Column, number: Column) -> Column:
     return F.replace(base_url, F.lit(".html"), F.concat(F.lit("/trang--"), number, F.lit(".html")))
 
 
-def _table_pairs(page: Elements) -> list[tuple[str, str]]:
-    rows = ([cell.tight() for cell in row.find("td")] for row in page.find("table").find("tr"))
-    return [pair for cells in rows for pair in zip(cells[0:4:2], cells[1:4:2])]
+def _table_cells(page: Elements) -> pa.Array:
+    return page.find("table").find("tr").each(lambda row: row.find("td").each(Elements.tight))
+
+
+def _pair_cells(page: Column) -> Column:
+    def pairs(cells: Column) -> Column:
+        both = (F.struct(F.get(cells, at).alias("label"), F.get(cells, at + 1).alias("value")) for at in (0, 2))
+        return F.filter(F.array(*both), lambda item: item["value"].isNotNull())
+
+    return page.withField("table", F.flatten(F.transform(page["table"], pairs)))
 
 
 def _fields(page: Column) -> Fields:
@@ -45,8 +53,9 @@ PORTAL = Portal(
             "price": first_text("span", ".price"),
             "area": first_text("span", ".area"),
             "address": first_text(".current-address"),
-            "table": Fragment(PAIRS, _table_pairs),
+            "table": Fragment("array<array<string>>", _table_cells),
         },
+        prepare=(_pair_cells,),
         fields=_fields,
     ),
 )

@@ -1,5 +1,6 @@
 """Reed: price and area side by side, and a list of labelled features. Its result pages share one URL."""
 
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -9,17 +10,27 @@ from rooftally.functions.places import address_fields
 from rooftally.functions.text import contains_any, strip, without
 from rooftally.functions.urls import prefixed
 from rooftally.functions.values import parse_integer, parse_number, parse_price
-from rooftally.portals.rules import PAIRS, Fields, Fragment, PageRules, Portal, first_text, hrefs, labelled, tight_texts
+from rooftally.portals.rules import (
+    PAIRS,
+    Fields,
+    Fragment,
+    PageRules,
+    Portal,
+    first_text,
+    hrefs,
+    labelled,
+    pair,
+    tight_texts,
+)
 
 
 def _result_links(page: Elements) -> Elements:
     return page.find("ul", ".list-box").find("li").find("div", ".info").find("h3").find("a")
 
 
-def _feature_pairs(page: Elements) -> list[tuple[str, str]]:
+def _feature_pairs(page: Elements) -> pa.Array:
     items = page.find("ul", ".pd-tien-ich").find("li")
-    pairs = ((item.find("span", ".lbl").tight(), item.find("span", ".val").tight()) for item in items)
-    return [pair for pair in pairs if None not in pair]
+    return items.each(lambda item: pair(item.find("span", ".lbl").tight(), item.find("span", ".val").tight()))
 
 
 def _fields(page: Column) -> Fields:

@@ -1,14 +1,16 @@
 """The vocabulary in which portals are described.
 
-Reading a page has two halves. Fragments are raw texts and links, cut out of the HTML by a small Python
-function. Fields are Column expressions over those fragments, and hold all conversion and precedence.
+Reading a page has two halves. Fragments are raw texts and links, cut out of the HTML an Arrow batch at a
+time. Fields are Column expressions over those fragments, and hold all conversion and precedence.
 """
 
 from collections import defaultdict
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -17,7 +19,7 @@ from rooftally.functions.markup import Elements
 from rooftally.functions.text import classify
 from rooftally.schema import LISTING_TYPES
 
-Selector = Callable[[Elements], Iterable[Elements]]
+Selector = Callable[[Elements], Elements]
 Fields = dict[str, Column]
 
 PAIRS = "array<struct<label: string, value: string>>"
@@ -28,7 +30,7 @@ class Fragment:
     """A piece of a page: its Spark type and how to cut it out."""
 
     type: str
-    read: Callable[[Elements], object]
+    read: Callable[[Elements], pa.Array]
 
 
 @dataclass(frozen=True, eq=False)
@@ -82,7 +84,7 @@ class Portal:
     ad: PageRules
 
 
-PAGE_TEXT = Fragment("string", lambda page: page.spaced())
+PAGE_TEXT = Fragment("string", Elements.spaced)
 
 
 def first_text(*marks: str, class_part: str = "") -> Fragment:
@@ -91,16 +93,29 @@ def first_text(*marks: str, class_part: str = "") -> Fragment:
 
 
 def tight_texts(select: Selector) -> Fragment:
-    return Fragment("array<string>", lambda page: [element.tight() for element in select(page)])
+    """The tight text of each selected element."""
+    return Fragment("array<string>", lambda page: select(page).each(Elements.tight))
 
 
 def spaced_texts(select: Selector) -> Fragment:
-    return Fragment("array<string>", lambda page: [element.spaced() for element in select(page)])
+    """The spaced text of each selected element."""
+    return Fragment("array<string>", lambda page: select(page).each(Elements.spaced))
 
 
 def hrefs(select: Selector) -> Fragment:
     """The non-empty link targets of the selected elements."""
-    return Fragment("array<string>", lambda page: [href for link in select(page) if (href := link.href())])
+
+    def target(link: Elements) -> pa.Array:
+        href = link.href()
+        return pc.if_else(pc.equal(href, ""), None, href)
+
+    return Fragment("array<string>", lambda page: select(page).each(target))
+
+
+def pair(label: pa.Array, value: pa.Array) -> pa.Array:
+    """An item of a `PAIRS` fragment; null unless both parts are there."""
+    incomplete = pc.or_(label.is_null(), value.is_null())
+    return pa.StructArray.from_arrays([label, value], ["label", "value"], mask=incomplete)
 
 
 def classified(fragment: str, keywords: Mapping[str, Sequence[str]]) -> Rule:
@@ -119,8 +134,8 @@ def classified(fragment: str, keywords: Mapping[str, Sequence[str]]) -> Rule:
 def labelled(pairs: Column, keyword: str, unless: str | None = None) -> Column:
     """The value of the last pair whose label contains `keyword`, and not `unless`, in any case."""
 
-    def applies(pair: Column) -> Column:
-        label = F.lower(pair["label"])
+    def applies(item: Column) -> Column:
+        label = F.lower(item["label"])
         return label.contains(keyword) & ~label.contains(unless) if unless else label.contains(keyword)
 
     return last_where(pairs, applies)["value"]

@@ -1,7 +1,8 @@
 """Single texts through the Column functions, the page helper and the file formats."""
 
+import pyarrow as pa
 import pytest
-from hypothesis import given
+from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
@@ -40,7 +41,8 @@ CASES = {
         lambda text: urls.resolved(F.lit(BASE), text),
         {
             **{"/a?b=/../#c": f"{BASE}/a", "a/b": f"{BASE}/a/b", "../a/./b/../c": f"{BASE}/a/c"},
-            **{"//other.example/a": "https://other.example/a", "http://other.example/a./b": "http://other.example/a./b"},
+            **{"//other.example/a": "https://other.example/a"},
+            **{"http://other.example/a./b": "http://other.example/a./b"},
         },
     ),
     "number_cell": (
@@ -60,7 +62,8 @@ def test_text_rules(spark, name):
     assert dict(texts.select("text", rule(F.col("text"))).collect()) == {**expected, None: None}
 
 
-_LEAVES = ["x", " y\n", "&amp;", "&nbsp;", "1 &lt; 2", "<br>", '<img alt="<p>">', "<!-- <p> -->", "<script>'</p>'</script>"]
+_TEXTS = ["x", " y\n", "&amp;", "&nbsp;", "1 &lt; 2"]
+_LEAVES = [*_TEXTS, "<br>", '<img alt="<p>">', "<!-- <p> -->", "<script>'</p>'</script>"]
 _OPENINGS = ["div", "p", 'div class="a"', "p class='ab b'", 'div title="class=a>" CLASS="b\na"']
 _PAGES = st.recursive(
     st.sampled_from(_LEAVES),
@@ -72,21 +75,43 @@ _PAGES = st.recursive(
 )
 
 
-@given(_PAGES)
-def test_elements_are_found_as_in_a_tree(html):
-    page, tree = markup.parse(html), slow_pages.tree(html)
-    assert page.spaced() == tree.text(" ")
-    assert [each.tight() for each in page.find(".a").find("p")] == tree.texts(".a p")
-    assert [each.spaced() for each in page.find("div", ".b") | page.find(class_part="ab")] == tree.texts("div.b", "~ab", glue=" ")
-    for found, node in zip(page.find("div"), tree.all("div"), strict=True):
-        texts = (child.strip() if isinstance(child, str) else child.text() for child in node.children)
-        assert found.child_texts() == [text for text in texts if text]
+def _child_texts(element):
+    return element.children().each(markup.Elements.tight)
 
 
-def test_broken_markup_is_read_as_far_as_it_goes():
-    # Corrupted on purpose: an unclosed element, a stray closing tag and a cut-off tag.
-    page = markup.parse('<div><b>a<i>b</div></p>c < d<a href="e')
-    assert (page.find("b").tight(), page.find("div").child_texts(), page.spaced()) == ("ab", ["ab"], "a b c < d")
+@settings(deadline=None)
+@given(st.lists(_PAGES, max_size=3))
+def test_elements_are_found_as_in_a_tree(sources):
+    pages, trees = markup.parse(pa.array(sources, pa.string())), [slow_pages.tree(html) for html in sources]
+    assert pages.spaced().to_pylist() == [tree.text(" ") for tree in trees]
+    assert pages.find(".a").find("p").each(markup.Elements.tight).to_pylist() == [tree.texts(".a p") for tree in trees]
+    either = pages.find("div", ".b") | pages.find(class_part="ab")
+    assert either.each(markup.Elements.spaced).to_pylist() == [tree.texts("div.b", "~ab", glue=" ") for tree in trees]
+    for divs, tree in zip(pages.find("div").each(_child_texts).to_pylist(), trees, strict=True):
+        for found, node in zip(divs, tree.all("div"), strict=True):
+            texts = (child.strip() if isinstance(child, str) else child.text() for child in node.children)
+            assert found == [text for text in texts if text]
+
+
+def test_broken_markup_is_read_as_far_as_it_goes_and_no_further():
+    # Made up and corrupted on purpose: unclosed elements, stray closing tags, a cut-off tag and a cut-off comment.
+    pages = markup.parse(pa.array(['<div><b>a<i>b</div></p>c < d<a href="e', "<div><b>f<!-- g", "h</b></div>i"]))
+    assert pages.find("b").tight().to_pylist() == ["ab", "f", None]
+    assert _child_texts(pages.find("div")).to_pylist() == [["ab"], ["f"], []]
+    assert pages.spaced().to_pylist() == ["a b c < d", "f", "h i"]
+
+
+def test_link_targets_are_read_from_the_right_attribute():
+    links = {
+        '<a href="/a?b=1&amp;c=2">': "/a?b=1&c=2",
+        """<a title=' href="/no"' data-href="/no" HREF = '"yes"' href="/second">""": '"yes"',
+        "<a href=/bare>": "/bare",
+        '<a href="">': "",
+        "<a href>": "",
+        '<a hreflang="vi">': None,
+    }
+    pages = markup.parse(pa.array(f"{tag}</a>" for tag in links))
+    assert pages.find("a").href().to_pylist() == pages.find("a", "[href]").href().to_pylist() == list(links.values())
 
 
 @pytest.mark.parametrize(("write", "read"), [(write_csv, read_csv), (write_json, read_json)])
