@@ -9,8 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rooftally.jobs import cleaning, ingestion, market, resume, segments, snapshots, training
 from rooftally.jobs.reporting import report_rows
+from rooftally.plans.pricing import PriceModel
+from rooftally.queries import named_queries
 from rooftally.session import build_session
-from rooftally.sources.tables import CrawlLogs
+from rooftally.sources.folders import Commits
+from rooftally.sources.tables import CrawlLogs, publish_table
 from rooftally.streaming import listings, pages
 from rooftally.streaming.arrivals import Arrivals
 
@@ -30,6 +33,26 @@ class Run:
     def logs(self) -> CrawlLogs:
         return CrawlLogs.read(self.spark, self.args.input)
 
+    @property
+    def portal_rows(self) -> tuple[DataFrame, DataFrame]:
+        """The listing store, or the registered files in `--exports`, and the portals."""
+        portals, exports = self.table("portals"), self.args.exports
+        return market.read_registered_exports(portals, exports) if exports else self.table("raw_listings"), portals
+
+    @property
+    def model_input(self) -> DataFrame:
+        """A CSV file, the output of `model-input`, or the `model_listings` table, whichever `--input` names."""
+        commits = Commits(self.spark, self.args.input)
+        if self.args.input.endswith(".csv"):
+            return cleaning.read_model_input(self.spark, self.args.input)
+        if commits.paths():
+            return cleaning.read_model_input(self.spark, commits.latest())
+        return self.table("model_listings")
+
+    @property
+    def model(self) -> PriceModel:
+        return training.load_price_model(self.spark, self.args.model)
+
     @property
     def arrivals(self) -> Arrivals:
         return Arrivals(self.args.watch, self.args.files_per_batch, self.args.interval)
@@ -51,11 +74,18 @@ def _start_page(text: str) -> tuple[str, int]:
     return name, int(page)
 
 
+def _publish_query(run: Run) -> DataFrame:
+    return publish_table(named_queries()[run.args.name](run.spark, run.args.input), run.output)
+
+
 _OPTIONS = {
+    "name": {"choices": list(named_queries()), "metavar": "NAME", "help": "one of: %(choices)s"},
     "--output": {"required": True, "help": "where the job commits its results"},
     "--input": {"required": True, "help": "the input folder; unless said otherwise, it holds <table>.parquet"},
     "--target": {"action": "append", "help": "refresh only the target of this name; may be repeated"},
     "--start-page": {"action": "append", "type": _start_page, "default": [], "metavar": "TARGET=PAGE"},
+    "--keep-unidentified": {"action": "store_true", "help": "keep every row without a post id, not just the first"},
+    "--exports": {"help": "read each portal's CSV export from this folder, in place of the listing store"},
     "--legs": {"type": int, "default": 1, "help": "how many times to commit along the way"},
     "--model": {"required": True, "help": "the output location of a training job"},
     "--watch": {"required": True, "help": "the folder in which files arrive"},
@@ -94,8 +124,12 @@ JOBS = {
     ),
     "merge": Job(
         "merge the snapshots in the output of `refresh` into one row per post",
-        _BATCH,
-        lambda run: snapshots.merge_snapshots(snapshots.read_snapshots(run.spark, run.args.input), run.output),
+        (*_BATCH, "--keep-unidentified"),
+        lambda run: snapshots.merge_snapshots(
+            snapshots.read_snapshots(run.spark, run.args.input),
+            run.output,
+            keep_unidentified=run.args.keep_unidentified,
+        ),
     ),
     "export": Job(
         "export the saved listings as JSON",
@@ -119,29 +153,40 @@ JOBS = {
     ),
     "overview": Job(
         "rank the districts by ads and by median price per m²",
-        _BATCH,
-        lambda run: market.publish_overview(run.table("raw_listings"), run.table("portals"), run.output),
+        (*_BATCH, "--exports"),
+        lambda run: market.publish_overview(*run.portal_rows, run.output),
+    ),
+    "sources": Job(
+        "compare the portals by size, missing values and typical prices",
+        (*_BATCH, "--exports"),
+        lambda run: market.publish_source_reports(*run.portal_rows, run.output),
     ),
     "segments": Job(
         "label the model input with segments, tiers and anomalies",
         _BATCH,
-        lambda run: segments.label_segments(run.table("model_listings"), run.output),
+        lambda run: segments.label_segments(run.model_input, run.output),
     ),
     "compare": Job(
         "compare the three price models and save the best",
         _BATCH,
-        lambda run: training.compare_models(run.table("model_listings"), run.output),
+        lambda run: training.compare_models(run.model_input, run.output),
     ),
     "train": Job(
         "run the whole modelling job and record its lineage",
         _BATCH,
-        lambda run: training.train_and_register(run.table("model_listings"), run.output, input_name=run.args.input),
+        lambda run: training.train_and_register(run.model_input, run.output, input_name=run.args.input),
     ),
     "train-from-store": Job(
         "clean the listing store and train a price model on it",
         _BATCH,
         lambda run: training.train_from_store(run.table("raw_listings"), run.output),
     ),
+    "score": Job(
+        "price the listings of a model input with a saved model",
+        (*_BATCH, "--model"),
+        lambda run: training.publish_predictions(run.model, run.model_input, run.output),
+    ),
+    "query": Job("run a named query and save its result as Parquet", ("name", *_BATCH), _publish_query),
     "stream-listings": Job(
         "extract arriving ad pages that the store lacks",
         (*_BATCH, *_STREAM),
@@ -175,9 +220,7 @@ JOBS = {
     "stream-scores": Job(
         "price arriving listings with a saved model",
         ("--model", *_STREAM),
-        lambda run: listings.score_listings(
-            run.spark, run.arrivals, training.load_price_model(run.spark, run.args.model), run.output
-        ),
+        lambda run: listings.score_listings(run.spark, run.arrivals, run.model, run.output),
     ),
 }
 

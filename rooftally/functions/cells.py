@@ -6,7 +6,7 @@ expression: building the same tree node by node from Python takes longer than ru
 
 from collections.abc import Iterable
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # The texts that spreadsheet and data-frame tools write for "no value".
@@ -38,6 +38,17 @@ def number(name: str) -> Column:
     return F.expr(f"CASE WHEN `{name}` RLIKE r'{_DECIMAL}' AND abs({value}) < double('inf') THEN {value} END")
 
 
+def with_numbers(frame: DataFrame, names: Iterable[str]) -> DataFrame:
+    """Replace the named cells by their `number`, for filters to be applied to.
+
+    The optimizer copies a projected expression into every condition that mentions it. It cannot do so
+    with the output of a generator, so here each cell is parsed once.
+    """
+    numbers = {name: number(name).alias(f"_{name}") for name in names}
+    parsed = frame.select("*", F.inline_outer(F.array(F.struct(*numbers.values()))))
+    return parsed.selectExpr(*(f"`_{name}` AS `{name}`" if name in numbers else f"`{name}`" for name in frame.columns))
+
+
 def integer(name: str) -> Column:
     """The cell's number without its fraction; null if there is none or it exceeds 32 bits."""
     return number(name).try_cast("int")

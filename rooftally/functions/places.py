@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from rooftally.functions.arrays import bind, from_end
+from rooftally.functions.arrays import from_end
 from rooftally.functions.text import first_true, strip
 
 # The districts of Ho Chi Minh City in matching order, and those that were merged into Thủ Đức City.
@@ -30,12 +30,10 @@ def canonical_district(address: Column, whole_numbers: bool = False) -> Column:
 
     Plain containment reads `Quận 12` as `Quận 1`. With `whole_numbers`, no digit may follow a numbered name.
     """
+    lowered = F.lower(address)
 
-    def mentions(lowered: Column, name: str) -> Column:
+    def mentions(name: str) -> Column:
         found = lowered.contains(name)
         return found & lowered.rlike(f"{name}(?![0-9])") if whole_numbers and name[-1].isdigit() else found
 
-    def standard_name(lowered: Column) -> Column:
-        return first_true((mentions(lowered, name), MERGED_DISTRICTS.get(name, name.title())) for name in DISTRICTS)
-
-    return bind(F.lower(address), standard_name)
+    return first_true((mentions(name), MERGED_DISTRICTS.get(name, name.title())) for name in DISTRICTS)

@@ -6,13 +6,16 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rooftally.functions import cells
 from rooftally.jobs.reporting import Audit, report_rows
+from rooftally.operators.ordering import with_position
 from rooftally.plans.cleaning import Fences, clean
 from rooftally.runtime import materialize
 from rooftally.schema import MODEL_INPUT_TYPES
 from rooftally.sources.exports import read_exports
 from rooftally.sources.folders import Commits
-from rooftally.sources.formats import read_csv, write_csv
+from rooftally.sources.formats import read_csv, read_csv_cells, write_csv
+from rooftally.sources.tables import publish_table
 
 log = logging.getLogger(__name__)
 
@@ -23,9 +26,7 @@ def clean_store(raw: DataFrame, location: str, order: Sequence[str] = ("row_id",
     """Clean a table of listing cells, commit it as Parquet in `location` and return it as stored."""
     table, fences = clean(raw, order)
     audit = Audit(table)
-    with Commits(raw.sparkSession, location).commit() as folder:
-        audit.frame.write.parquet(folder)
-    stored = raw.sparkSession.read.schema(table.schema).parquet(folder)
+    stored = publish_table(audit.frame, location)
     _report_cleaning(audit, fences, stored.orderBy(*order))
     return stored
 
@@ -58,6 +59,20 @@ def write_model_input(spark: SparkSession, clean_location: str, location: str, k
     return stored
 
 
+def read_model_input(spark: SparkSession, path: str) -> DataFrame:
+    """A model input in CSV, typed and with the `listing_id` that the modelling jobs need.
+
+    Rows are numbered by their content, so the same rows get the same ids, and with them the same split,
+    however they are spread over files.
+    """
+    texts = read_csv_cells(spark, path)
+    names = [name for name in MODEL_INPUT_TYPES if name in texts.columns]
+    typed = cells.with_numbers(texts.select(*names), [name for name in names if MODEL_INPUT_TYPES[name] == "double"])
+    # Equal rows are interchangeable, so any number will do to spread many copies over several tasks.
+    copies = typed.withColumn("_copy", F.monotonically_increasing_id())
+    return with_position(copies, "listing_id", [*names, "_copy"], start=1).select("listing_id", *names)
+
+
 def _report_cleaning(audit: Audit, fences: Fences, ordered: DataFrame) -> None:
     log.info("Clean table: %d rows; nulls per column: %s", audit.n_rows, audit.nulls)
     log.info(

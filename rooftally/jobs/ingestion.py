@@ -11,15 +11,12 @@ from rooftally.runtime import small_frame
 from rooftally.schema import LISTING_FIELDS, LISTING_SCHEMA, LISTING_TEXT_SCHEMA
 from rooftally.sources.folders import Commits, Folder
 from rooftally.sources.formats import read_csv, read_json, write_csv, write_json
-from rooftally.sources.tables import CrawlLogs
+from rooftally.sources.tables import CrawlLogs, publish_table
 
 
 def publish_frontier(targets: DataFrame, search_pages: DataFrame, location: str) -> DataFrame:
     """Commit the result pages that still need fetching as Parquet, and return them as stored."""
-    frontier = pending_pages(targets, search_pages)
-    with Commits(targets.sparkSession, location).commit() as folder:
-        frontier.write.parquet(folder)
-    return targets.sparkSession.read.schema(frontier.schema).parquet(folder)
+    return publish_table(pending_pages(targets, search_pages), location)
 
 
 def read_store(spark: SparkSession, store: str) -> DataFrame:

@@ -7,12 +7,19 @@ from pyspark.sql import functions as F
 
 from rooftally.plans import market
 from rooftally.runtime import materialize
+from rooftally.sources.exports import read_named_exports
 from rooftally.sources.folders import Commits
 from rooftally.sources.formats import write_csv
 
 log = logging.getLogger(__name__)
 
 
+def read_registered_exports(portals: DataFrame, folder: str) -> DataFrame:
+    """The rows of each portal's `export_file` in `folder`, with their `source_file`. Absent files are skipped."""
+    names = [name for (name,) in portals.select("export_file").collect()]
+    return read_named_exports(portals.sparkSession, folder, names).withColumnRenamed("file_name", "source_file")
+
+
 def publish_overview(raw: DataFrame, portals: DataFrame, location: str) -> DataFrame:
     """Commit the district overview as CSV, ranked `by_listings` and `by_median`, and return the former."""
     overview = materialize(market.district_overview(raw, portals))
@@ -33,3 +40,16 @@ def rate_sources(raw: DataFrame, portals: DataFrame) -> DataFrame:
     for (portal,) in quality.where("total_posts = 0").select("portal").collect():
         log.warning("The export of portal %s has no rows", portal)
     return quality.where("total_posts > 0")
+
+
+def publish_source_reports(raw: DataFrame, portals: DataFrame, location: str) -> DataFrame:
+    """Commit the portals' `quality`, `missing_rates` and typical `prices` as CSV, and return the first."""
+    reports = {
+        "quality": rate_sources(raw, portals),
+        "missing_rates": market.missing_rates(raw, portals),
+        "prices": market.portal_prices(raw, portals),
+    }
+    with Commits(raw.sparkSession, location).commit() as folder:
+        for name, report in reports.items():
+            write_csv(report, f"{folder}/{name}")
+    return reports["quality"]

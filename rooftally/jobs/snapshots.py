@@ -81,10 +81,12 @@ def refresh_snapshots(
     return snapshots.drop("row_id")
 
 
-def merge_snapshots(snapshots: DataFrame, folder: str, run_time: datetime | None = None) -> DataFrame:
+def merge_snapshots(
+    snapshots: DataFrame, folder: str, run_time: datetime | None = None, keep_unidentified: bool = False
+) -> DataFrame:
     """Write one row per post as CSV to `<folder>/merged_<run time>`, and return it as stored."""
     path = f"{folder}/merged_{run_time or datetime.now(UTC):%Y%m%d_%H%M%S_%f}"
-    audit = Audit(with_price_per_m2(first_posts(snapshots)))
+    audit = Audit(with_price_per_m2(first_posts(snapshots, keep_unidentified)))
     write_csv(audit.frame, path)
     log.info("Merged %d snapshot rows into %d posts in %s", snapshots.count(), audit.n_rows, path)
     return read_csv(snapshots.sparkSession, path, audit.frame.schema)

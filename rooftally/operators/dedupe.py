@@ -13,7 +13,11 @@ def keep_first(frame: DataFrame, keys: Sequence[str], order: Sequence[str]) -> D
     """
     if not order:
         raise ValueError("Rows have no order of their own; name the columns that say which one is first.")
-    others = ", ".join(f"`{name}`" for name in frame.columns if name not in keys)
-    first = F.min_by(F.expr(f"struct({others})"), F.struct(*order)).alias("_first")
+    others = [name for name in frame.columns if name not in keys]
+    if others == [order[0]]:
+        # A plain minimum can be kept in a hash table, where a whole row needs the input sorted.
+        return frame.groupBy(*keys).agg(F.min(order[0]).alias(order[0])).select(*frame.columns)
+    whole_row = F.expr(f"struct({', '.join(f'`{name}`' for name in others)})")
+    first = F.min_by(whole_row, F.struct(*order)).alias("_first")
     columns = (f"`{name}`" if name in keys else f"_first.`{name}`" for name in frame.columns)
     return frame.groupBy(*keys).agg(first).selectExpr(*columns)

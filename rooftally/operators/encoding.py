@@ -59,11 +59,29 @@ class LabelDictionary:
 
     def encode(self, frame: DataFrame) -> DataFrame:
         """Add each column's codes to distinct rows, with `UNSEEN_CODE` for labels that the dictionary lacks."""
+        # The small columns share one broadcast, so the dictionary is read once for all of them.
+        small = sorted(self.columns, key=self._bytes)
+        while small and not self._codes(small).fits_broadcast:
+            small.pop()
+        shared, coded = self._codes(small), frame
         for name in self.columns:
-            own = self.table.where(F.col("column_name") == name).selectExpr("label _label", f"code {code_column(name)}")
-            codes = Measured(own, self._sizes[f"{name}_rows"], self._sizes[f"{name}_bytes"] or 0)
-            frame = lookup(frame.withColumn("_label", _label(name)), codes, ["_label"], "left").drop("_label")
-        return frame.fillna(UNSEEN_CODE, [code_column(name) for name in self.columns])
+            key = _entry_key(F.lit(name), _label(name))
+            codes = shared if name in small else self._codes([name])
+            found = lookup(coded.select("*", key), codes, ["_entry"], "left", keys=frame.select(key))
+            coded = found.select(*coded.columns, F.coalesce("_code", F.lit(UNSEEN_CODE)).alias(code_column(name)))
+        return coded
+
+    def _bytes(self, name: str) -> int:
+        return self._sizes[f"{name}_bytes"] or 0
+
+    def _codes(self, names: Sequence[str]) -> Measured:
+        entries = self.table.where(F.col("column_name").isin(list(names)))
+        keyed = entries.select(_entry_key(F.col("column_name"), F.col("label")), F.col("code").alias("_code"))
+        return Measured(keyed, sum(self.label_counts()[name] for name in names), sum(map(self._bytes, names)))
+
+
+def _entry_key(column_name: Column, label: Column) -> Column:
+    return F.concat_ws(":", column_name, label).alias("_entry")
 
 
 def _label(name: str) -> Column:

@@ -12,7 +12,9 @@ from rooftally.runtime import materialize, materialize_observing
 BROADCAST_BYTES_SETTING = "spark.rooftally.broadcastBytes"
 SHARD_ROWS_SETTING = "spark.rooftally.shardRows"
 _DEFAULT_BROADCAST_BYTES = 64 * 2**20
-_DEFAULT_SHARD_ROWS = 250_000
+_DEFAULT_SHARD_ROWS = 50_000
+# More shards than any shuffle has tasks would only add copies.
+_MAX_SHARDS = 200_000
 # Any key beyond the most frequent ones holds less than 1/100,000 of the rows and needs no salt.
 _MAX_HOT_KEYS = 100_000
 
@@ -30,6 +32,11 @@ class Measured:
         limit = self.frame.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(_DEFAULT_BROADCAST_BYTES))
         return self.n_bytes <= int(limit)
 
+    @property
+    def for_join(self) -> DataFrame:
+        """The table for a join on evenly spread keys: broadcast if it fits, else left to be shuffled."""
+        return F.broadcast(self.frame) if self.fits_broadcast else self.frame
+
 
 def row_bytes(frame: DataFrame) -> Column:
     """The memory that one row takes in a join's hash table, rounded up."""
@@ -48,19 +55,22 @@ def measure(frame: DataFrame) -> Measured:
     return Measured(stored, size["rows"], size["bytes"] or 0)
 
 
-def lookup(rows: DataFrame, table: DataFrame | Measured, on: Sequence[str], how: str = "inner") -> DataFrame:
+def lookup(
+    rows: DataFrame, table: DataFrame | Measured, on: Sequence[str], how: str = "inner", keys: DataFrame | None = None
+) -> DataFrame:
     """Join distinct `rows` to a `table` with few rows per key (`inner`, `left`, `left_semi` or `left_anti`).
 
     A table measured to be small is broadcast and the rows stay where they are. Otherwise both sides are
     shuffled, with the rows of each hot key dealt over as many shards as they need and only that key's
-    table rows copied to each shard.
+    table rows copied to each shard. Finding the hot keys takes a pass over the rows, or over `keys` if
+    that is a cheaper way to the same key columns.
     """
     if isinstance(table, DataFrame):
         table = measure(table)
     if table.fits_broadcast:
         return rows.join(F.broadcast(table.frame), list(on), how)
 
-    hot_keys = F.broadcast(_hot_keys(rows, on))
+    hot_keys = F.broadcast(_hot_keys(rows if keys is None else keys, on))
     shards = F.coalesce("_shards", F.lit(1))
 
     def sharded(side: DataFrame, shard: Column) -> DataFrame:
@@ -84,5 +94,6 @@ def prefilter(rows: DataFrame, wanted: Measured, on: Sequence[str]) -> DataFrame
 def _hot_keys(rows: DataFrame, on: Sequence[str]) -> DataFrame:
     """The hashes of the keys that overflow one shard, and the shards each needs: 16 bytes a row."""
     shard_rows = int(rows.sparkSession.conf.get(SHARD_ROWS_SETTING, str(_DEFAULT_SHARD_ROWS)))
-    needs = rows.groupBy(F.xxhash64(*on).alias("_key")).agg(F.ceil(F.count("*") / shard_rows).alias("_shards"))
+    shards = F.least(F.ceil(F.count("*") / shard_rows), F.lit(_MAX_SHARDS))
+    needs = rows.groupBy(F.xxhash64(*on).alias("_key")).agg(shards.alias("_shards"))
     return materialize(needs.where("_shards > 1").orderBy(F.desc("_shards")).limit(_MAX_HOT_KEYS))

@@ -6,12 +6,15 @@ rows only through these sums, whose size is fixed by the number of columns.
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-_ORIGIN_ROWS = 101
+# A mean of more standard deviations than this leaves a covariance with fewer than twelve sound digits.
+_FAR_FROM_ZERO = 1e4
 
 
 @dataclass(frozen=True)
@@ -48,9 +51,12 @@ class Moments:
         kept = [self.columns.index(name) for name in columns]
         return Moments(tuple(columns), self.n, self.mean[kept], self.scatter[np.ix_(kept, kept)])
 
+    @property
+    def deviations(self) -> np.ndarray:
+        return np.sqrt(self.scatter.diagonal().clip(0) / max(self.n, 1))
+
     def scaler(self) -> Scaler:
-        deviations = np.sqrt(self.scatter.diagonal().clip(0) / max(self.n, 1))
-        return Scaler(dict(zip(self.columns, self.mean.tolist())), dict(zip(self.columns, deviations.tolist())))
+        return Scaler(dict(zip(self.columns, self.mean.tolist())), dict(zip(self.columns, self.deviations.tolist())))
 
     def correlation(self) -> np.ndarray:
         """Pearson's r for all pairs of columns; NaN where either is constant."""
@@ -71,22 +77,39 @@ def moments(frame: DataFrame, columns: Sequence[str]) -> Moments:
 
 
 def moments_by(frame: DataFrame, columns: Sequence[str], group: Column) -> dict[object, Moments]:
-    """The moments of each of a handful of groups, such as folds."""
-    values = frame.select(group.alias("part"), *(F.col(name).cast("double") for name in columns))
-    head = values.drop("part").take(_ORIGIN_ROWS)
-    if not head:
-        return {}
-    # Any origin among the values gives the same result. It keeps large sums of money from cancelling out,
-    # and makes a constant column exactly zero.
-    origin = np.median(head, axis=0)
-    shifted = values.withColumns({f"d{i}": F.col(name) - origin[i].item() for i, name in enumerate(columns)})
-    width = len(columns)
-    upper = np.triu_indices(width)
-    sums = [f"sum(d{i})" for i in range(width)] + [f"sum(d{i} * d{j})" for i, j in zip(*upper)]
+    """The moments of each of a handful of groups, such as folds.
+
+    A column that lies so far from zero that rounding blurs its spread takes a second pass, around its mean.
+    """
+    found = _moments_around(np.zeros(len(columns)), frame, columns, group)
+    for sums in found.values():
+        if ((sums.deviations > 0) & (abs(sums.mean) > _FAR_FROM_ZERO * sums.deviations)).any():
+            return _moments_around(sums.mean, frame, columns, group)
+    return found
+
 
+def _moments_around(
+    origin: np.ndarray, frame: DataFrame, columns: Sequence[str], group: Column
+) -> dict[object, Moments]:
+    shifted = ((F.col(name).cast("double") - shift).alias(name) for name, shift in zip(columns, origin.tolist()))
+    values = frame.select(group.alias("_group"), *shifted)
+    # One group per row of the matrix keeps the aggregate narrow enough for whole-stage code generation.
+    matrix_rows = (
+        values.select("*", F.posexplode(F.array(*columns)).alias("_index", "_own"))
+        .groupBy("_group", "_index")
+        .agg(
+            F.count("*").alias("n"),
+            F.avg("_own").alias("mean"),
+            F.when(F.min("_own") == F.max("_own"), F.min("_own")).alias("constant"),
+            F.array(*(F.covar_pop("_own", name) for name in columns)).alias("covariances"),
+        )
+    )
     found = {}
-    for part, n, totals in shifted.groupBy("part").agg(F.count("*"), F.expr(f"array({', '.join(sums)})")).collect():
-        offset, products = np.array(totals[:width]) / n, np.zeros((width, width))
-        products[upper] = products.T[upper] = totals[width:]
-        found[part] = Moments(tuple(columns), n, origin + offset, products - n * np.outer(offset, offset))
+    for label, of_group in groupby(sorted(matrix_rows.collect()), key=itemgetter("_group")):
+        rows = list(of_group)
+        # Rounding must not give a constant column a trace of variance, which scaling would blow up.
+        varies = np.array([row.constant is None for row in rows])
+        means = origin + np.array([row.mean if row.constant is None else row.constant for row in rows])
+        covariances = np.array([row.covariances for row in rows]) * np.outer(varies, varies)
+        found[label] = Moments(tuple(columns), rows[0].n, means, rows[0].n * (covariances + covariances.T) / 2)
     return found

@@ -1,4 +1,8 @@
-"""Running totals and ranks over groups of any size."""
+"""Running totals and ranks over groups of any size.
+
+A plain window would sort each group in one task. Here the rows are cut into ordered blocks of similar size,
+each block is counted through on its own, and only the block sums are accumulated across blocks.
+"""
 
 from collections.abc import Sequence
 from itertools import accumulate
@@ -6,43 +10,50 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from rooftally.operators.joins import measure
 from rooftally.runtime import materialize, small_frame
 
+Order = Sequence[str | Column]
 
-def running_total(frame: DataFrame, order: Sequence[str | Column], weight: Column, by: Sequence[str] = ()) -> DataFrame:
-    """Add `before`, the integer weight of the group's earlier rows, and `total`, that of the whole group.
 
-    A plain window would sort each group in one task. Here the rows are cut into ordered blocks of similar
-    size, windows run within the blocks, and only the block sums are accumulated across them.
-    """
+def running_total(frame: DataFrame, order: Order, weight: Column, by: Sequence[str] = ()) -> DataFrame:
+    """Add `before`, the integer weight of the group's earlier rows, and `total`, that of the whole group."""
     weighted = frame.withColumn("_weight", weight.cast("bigint"))
-    # Range boundaries come from a sample, so the blocks must be fixed before they are read twice.
-    blocks = materialize(
-        weighted.repartitionByRange(*by, *order).withColumn("_block", F.struct(F.spark_partition_id().alias("_no"), *by))
-    )
-    sums = blocks.groupBy("_block").agg(F.sum("_weight").alias("_weight"))
-    if by:
-        group = Window.partitionBy(*(F.col("_block")[name] for name in by))
-        offset = _weight_before(group.orderBy("_block._no"))
-        offsets = sums.select("_block", offset.alias("_offset"), F.sum("_weight").over(group).alias("total"))
-    else:
-        weights = dict(sorted(sums.select("_block._no", "_weight").collect()))
-        *starts, total = accumulate(weights.values(), initial=0)
-        offsets = small_frame(
-            frame.sparkSession,
-            [({"_no": number}, start, total) for number, start in zip(weights, starts)],
-            "_block struct<_no: int>, _offset bigint, total bigint",
-        )
+    blocks = _fix_blocks(weighted.repartitionByRange(*by, *order), by)
+    sums = blocks.groupBy("_block").agg(F.sum("_weight").alias("_weight"), F.lit(0).alias("_origin"))
     before = F.col("_offset") + _weight_before(Window.partitionBy("_block").orderBy(*order))
-    return blocks.join(offsets, "_block").select(*frame.columns, before.alias("before"), "total")
+    return blocks.join(_offsets(sums, by), "_block").select(*frame.columns, before.alias("before"), "total")
+
+
+def with_position(frame: DataFrame, name: str, order: Order, by: Sequence[str] = (), start: int = 0) -> DataFrame:
+    """Number each group's rows from `start` without gaps, with one shuffle. `order` must tell them apart."""
+    in_order = frame.repartitionByRange(*by, *order).sortWithinPartitions(*by, *order)
+    blocks = _fix_blocks(in_order.withColumn("_serial", F.monotonically_increasing_id()), by)
+    sums = blocks.groupBy("_block").agg(F.count("*").alias("_weight"), F.min("_serial").alias("_origin"))
+    offsets = measure(_offsets(sums, by)).for_join if by else _offsets(sums, by)
+    position = F.col("_offset") + F.col("_serial") + start
+    return blocks.join(offsets, "_block").select(*frame.columns, position.alias(name))
 
 
-def with_position(
-    frame: DataFrame, name: str, order: Sequence[str | Column], by: Sequence[str] = (), start: int = 0
-) -> DataFrame:
-    """Number each group's rows from `start` without gaps. `order` must tell them apart."""
-    counted = running_total(frame, order, F.lit(1), by)
-    return counted.select(*frame.columns, (F.col("before") + start).alias(name))
+def _fix_blocks(ranged: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Range boundaries differ from run to run, so the blocks are stored before they are read twice."""
+    return materialize(ranged.withColumn("_block", F.struct(F.spark_partition_id().alias("_no"), *by)))
+
+
+def _offsets(sums: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Per block: its group's `total`, and the `_offset` that continues the count of the group's earlier blocks.
+
+    `sums` gives each block's `_weight` and the `_origin` from which it counts its own rows. A group has at
+    most one block per partition.
+    """
+    if by:
+        group = Window.partitionBy(*(F.col("_block")[name] for name in by))
+        offset = _weight_before(group.orderBy("_block._no")) - F.col("_origin")
+        return sums.select("_block", offset.alias("_offset"), F.sum("_weight").over(group).alias("total"))
+    blocks = sorted(sums.select("_block._no", "_weight", "_origin").collect())
+    *earlier, total = accumulate((weight for _, weight, _ in blocks), initial=0)
+    rows = [({"_no": number}, before - origin, total) for (number, _, origin), before in zip(blocks, earlier)]
+    return small_frame(sums.sparkSession, rows, "_block struct<_no: int>, _offset bigint, total bigint")
 
 
 def _weight_before(ordered: WindowSpec) -> Column:

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from rooftally.operators.joins import lookup, measure
 
-_DIGEST_LANES = 4
-_LANE_DIGITS = 15
+# Each seed adds 64 bits to the hash of a row.
+_FINGERPRINT_SEEDS = (1, 2, 3)
 
 
 def fill_rates(frame: DataFrame, fields: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
@@ -70,11 +70,10 @@ def row_digest(columns: Sequence[str]) -> Column:
 def fingerprint(frame: DataFrame) -> DataFrame:
     """One row with `n_rows` and a `fingerprint` that changes with any cell but not with row order or layout.
 
-    Row digests are added up in exact decimals. Unlike XOR, a sum does not let repeated rows cancel out.
+    Row hashes are added up in exact decimals. Unlike XOR, a sum does not let repeated rows cancel out.
     """
-    lanes = (F.substring("digest", 1 + lane * _LANE_DIGITS, _LANE_DIGITS) for lane in range(_DIGEST_LANES))
-    sums = (F.sum(F.conv(lane, 16, 10).cast("decimal(38,0)")) for lane in lanes)
-    return frame.select(row_digest(sorted(frame.columns)).alias("digest")).agg(
-        F.count("*").alias("n_rows"),
-        F.sha2(F.concat_ws(":", F.count("*"), *sums), 256).alias("fingerprint"),
-    )
+    # The hash function skips nulls, so each cell is preceded by whether it is one.
+    cells = ", ".join(f"isnull(`{name}`), `{name}`" for name in sorted(frame.columns))
+    sums = (F.expr(f"sum(CAST(xxhash64({seed}, {cells}) AS decimal(38, 0)))") for seed in _FINGERPRINT_SEEDS)
+    combined = F.sha2(F.concat_ws(":", F.count("*"), *sums), 256)
+    return frame.agg(F.count("*").alias("n_rows"), combined.alias("fingerprint"))

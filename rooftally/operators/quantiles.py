@@ -33,10 +33,7 @@ def exact_quantiles(
     weight = F.when(F.col("_value").isNotNull(), F.col("_rows")).otherwise(0)
     ranked = running_total(counts, ["_value"], weight, by=[*by, "_column"])
     n_rows = F.coalesce(F.sum(F.when(F.col("_column") == 0, F.col("_rows"))), F.lit(0))
-    quantiles = (
-        F.array(*(_interpolated(index, probability) for probability in probabilities)).alias(name)
-        for index, name in enumerate(columns)
-    )
+    quantiles = (_quantiles(index, probabilities).alias(name) for index, name in enumerate(columns))
     return ranked.groupBy(*by).agg(n_rows.alias("n_rows"), *quantiles)
 
 
@@ -63,12 +60,19 @@ def outlier_fences(frame: DataFrame, column: str, by: Sequence[str] = (), exact:
     return found.withColumns(bounds).select(*by, "n_rows", *bounds)
 
 
+def _quantiles(column: int, probabilities: Sequence[float]) -> Column:
+    """An aggregate over ranked value counts; null for a column without values."""
+    has_values = F.bool_or((F.col("_column") == column) & (F.col("total") > 0))
+    return F.when(has_values, F.array(*(_interpolated(column, probability) for probability in probabilities)))
+
+
 def _interpolated(column: int, probability: float) -> Column:
-    """An aggregate over ranked value counts. The value at a rank is the largest one that starts at or before it."""
+    """The value at a rank is the largest one that starts at or before it."""
     own = F.col("_column") == column
     position = (F.col("total") - 1) * probability
     low, high = (
-        F.max(F.when(own & (F.col("before") <= rank), F.col("_value"))) for rank in (F.floor(position), F.ceil(position))
+        F.max(F.when(own & (F.col("before") <= rank), F.col("_value")))
+        for rank in (F.floor(position), F.ceil(position))
     )
     fraction = F.max(F.when(own, position - F.floor(position)))
     return F.when(low == high, low).otherwise((1 - fraction) * low + fraction * high)

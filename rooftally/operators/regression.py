@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rooftally.operators.moments import Moments, Scaler, moments, moments_by
-from rooftally.runtime import concurrently, materialize
+from rooftally.runtime import concurrently, materialize, spread
 from rooftally.sources.folders import Folder
 
 _DESCRIPTION = "model.json"
@@ -139,7 +139,7 @@ class _TreeLearner(ABC):
 
         def score(fold: int) -> float | None:
             model = self.fit(rows.where(F.col("fold") != fold), features, target)
-            return model.predict(rows.where(F.col("fold") == fold)).agg(r_squared(target)).first()[0]
+            return model.predict(spread(rows.where(F.col("fold") == fold))).agg(r_squared(target)).first()[0]
 
         return concurrently(rows.sparkSession, [partial(score, fold) for fold in range(folds)], self.folds_at_once)
 

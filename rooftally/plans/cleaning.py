@@ -1,7 +1,7 @@
 """From text cells to one typed, plausible, outlier-free row per advertised property.
 
-Whether a row is valid or an outlier depends only on its duplicate key. Both tests are therefore applied
-before the wide rows are shuffled, and the quartiles are computed from the four key columns alone.
+Whether a row is a duplicate, invalid or an outlier depends only on its four key cells. All of that is
+therefore decided on those columns alone, and the wide rows are then picked by their ids.
 """
 
 from collections.abc import Sequence
@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from rooftally.functions import cells
 from rooftally.functions.values import price_per_m2
 from rooftally.operators.dedupe import keep_first
-from rooftally.operators.joins import lookup
+from rooftally.operators.joins import lookup, measure
 from rooftally.operators.profiling import percentage, row_digest
 from rooftally.operators.quantiles import outlier_fences
 from rooftally.runtime import materialize
@@ -94,7 +94,7 @@ def with_property_key(raw: DataFrame) -> DataFrame:
     absent = [name for name in PROPERTY_KEY if name not in raw.columns]
     if absent:
         raise ValueError(f"Listings cannot be cleaned without the columns: {', '.join(absent)}")
-    return raw.withColumns({name: cells.BY_TYPE[LISTING_TYPES[name]](name) for name in PROPERTY_KEY})
+    return cells.with_numbers(raw, ["price", "area"]).withColumns(cells.texts(["property_type", "district"]))
 
 
 def property_groups(raw: DataFrame) -> DataFrame:
@@ -138,9 +138,10 @@ def valid_rows(keyed: DataFrame) -> DataFrame:
     return _priced(keyed.where(_complete() & _in_range()))
 
 
-def valid_properties(keyed: DataFrame) -> DataFrame:
-    """The distinct valid keys with their prices, materialised for the passes that quartiles take."""
-    return _priced(materialize(valid_rows(keyed).select(*PROPERTY_KEY).distinct()))
+def valid_properties(keyed: DataFrame, order: Sequence[str] = ()) -> DataFrame:
+    """Each valid key once, with its prices and its first ad's `order` columns. Materialised, for several passes."""
+    ads = valid_rows(keyed).select(*PROPERTY_KEY, *order)
+    return _priced(materialize(keep_first(ads, PROPERTY_KEY, order) if order else ads.distinct()))
 
 
 def count_outside(valid: DataFrame, fences: Fences) -> DataFrame:
@@ -156,8 +157,7 @@ def count_outside(valid: DataFrame, fences: Fences) -> DataFrame:
 
 def district_outliers(raw: DataFrame) -> DataFrame:
     """The first ad of each property whose unit price lies outside the fences of its own district."""
-    first_ads = valid_rows(with_property_key(raw)).groupBy(*PROPERTY_KEY).agg(F.min("row_id").alias("row_id"))
-    valid = materialize(_priced(first_ads).select("row_id", "district", "unit_price"))
+    valid = valid_properties(with_property_key(raw), ["row_id"]).select("row_id", "district", "unit_price")
     return (
         lookup(valid, outlier_fences(valid, "unit_price", ["district"]), ["district"])
         .where("unit_price NOT BETWEEN lower_bound AND upper_bound")
@@ -166,13 +166,15 @@ def district_outliers(raw: DataFrame) -> DataFrame:
 
 
 def clean(raw: DataFrame, order: Sequence[str] = ("row_id",)) -> tuple[DataFrame, Fences]:
-    """The clean table and the fences applied. `order` says which of a property's ads is kept.
+    """The clean table and the fences applied. Of a property's ads, the first by the unique `order` is kept.
 
     Absent optional columns are skipped, and columns that are no listing field pass through.
     """
     keyed = with_property_key(raw)
-    fences = Fences.of(valid_properties(keyed))
-    kept = keep_first(valid_rows(keyed).where(fences.admit()).select(*raw.columns), PROPERTY_KEY, order)
+    properties = valid_properties(keyed, order)
+    fences = Fences.of(properties)
+    survivors = measure(properties.where(fences.admit()).select(*order))
+    kept = keyed.join(survivors.for_join, list(order), "left_semi").select(*raw.columns)
     values = {name: _clean_cell(name) for name in raw.columns if name in LISTING_TYPES and name not in PROPERTY_KEY}
     values["price_per_m2_clean"] = F.bround("unit_price", 2)
     return _priced(kept).withColumns(values).drop("unit_price"), fences
@@ -200,8 +202,13 @@ def funnel(raw: DataFrame) -> DataFrame:
     )
 
 
-def first_posts(snapshots: DataFrame) -> DataFrame:
-    """One whole row per `post_id`, from the lowest target and row. All rows without an id are one post."""
+def first_posts(snapshots: DataFrame, keep_unidentified: bool = False) -> DataFrame:
+    """One whole row per `post_id`, from the lowest target and row.
+
+    All rows without an id count as one post, unless `keep_unidentified` keeps each of them.
+    """
+    if keep_unidentified:
+        return first_posts(snapshots.where("post_id IS NOT NULL")).union(snapshots.where("post_id IS NULL"))
     return keep_first(snapshots, ["post_id"], ["target_id", "row_id"])
 
 

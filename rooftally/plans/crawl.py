@@ -28,7 +28,10 @@ def main_portal_targets(targets: DataFrame) -> DataFrame:
 def planned_pages(targets: DataFrame) -> DataFrame:
     """`target_id`, `page_no`, `portal` and `page_url` for each result page from `start_page` to `max_pages`."""
     base_url, query, number = F.col("base_url"), F.coalesce("query_string", F.lit("")), F.col("page_no")
-    later = ((F.col("portal") == each.name, each.later_page(base_url, query, number.cast("string"))) for each in PORTALS)
+    later = (
+        (F.col("portal") == portal.name, portal.later_page(base_url, query, number.cast("string")))
+        for portal in PORTALS
+    )
     page_url = first_true([(number <= 1, F.concat(base_url, query)), *later]).otherwise(base_url)
     return (
         targets.where("start_page <= max_pages")
@@ -120,7 +123,8 @@ def discover_queue(targets: DataFrame, search_pages: DataFrame, portals: DataFra
     pages = measure(planned_pages(targets.withColumn("start_page", F.lit(1))).withColumnRenamed("page_url", "url"))
     shown = page_links(prefilter(search_pages, pages, ["url"]), portals)
     first_fetches = keep_first(shown.select("url", "fetch_id", "links"), ["url"], ["fetch_id"])
-    sightings = lookup(pages.frame, first_fetches, ["url"]).select("target_id", F.explode("links").alias("url"), "page_no")
+    walked = lookup(pages.frame, first_fetches, ["url"])
+    sightings = walked.select("target_id", F.explode("links").alias("url"), "page_no")
     # Seen ads count as sighted on a page before the first.
     new = materialize(
         sightings.unionByName(seen_urls(states).withColumn("page_no", F.lit(0)))
@@ -172,9 +176,8 @@ def coverage(logs: CrawlLogs, stored: DataFrame) -> DataFrame:
 
 def _target_sightings(logs: CrawlLogs) -> DataFrame:
     """On how many `pages` each target shows each `url`. The null URL stands on every usably fetched page."""
-    planned = measure(
-        planned_pages(logs.targets).groupBy("target_id", F.col("page_url").alias("url")).agg(F.count("*").alias("pages"))
-    )
+    page_urls = planned_pages(logs.targets).select("target_id", F.col("page_url").alias("url"))
+    planned = measure(page_urls.groupBy(*TARGET_URL).agg(F.count("*").alias("pages")))
     shown = (
         page_links(prefilter(logs.search_pages, planned, ["url"]), logs.portals)
         .select("url", F.explode_outer(F.array_append("links", F.lit(None))).alias("link"))

@@ -120,5 +120,5 @@ def _portal_counts(raw: DataFrame, portals: DataFrame) -> DataFrame:
 
 def _plausible(raw: DataFrame) -> DataFrame:
     price, area = F.col("price"), F.col("area")
-    typed = raw.withColumns({name: cells.number(name) for name in ("price", "area")})
+    typed = cells.with_numbers(raw, ["price", "area"])
     return typed.where((price > PLAUSIBLE_PRICE[0]) & (price < PLAUSIBLE_PRICE[1]) & (area < PLAUSIBLE_AREA[1]))

@@ -5,3 +5,20 @@ the output, call the job in `rooftally.jobs` or `rooftally.streaming` with a loc
 
 The `*_sql` modules restate queries in DuckDB SQL; the tests compare the two.
 """
+
+import inspect
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+from rooftally.queries import cleaning, crawl, extraction, features, market, models, segments, streams
+
+
+def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """Every public function of the query modules, by name."""
+    return {
+        name: function
+        for module in (crawl, extraction, cleaning, market, features, models, segments, streams)
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__ and not name.startswith("_")
+    }

@@ -7,26 +7,19 @@ from rooftally.jobs.cleaning import clean_export_folder, clean_store, write_mode
 from rooftally.plans import cleaning
 from rooftally.runtime import scratch_folder
 from rooftally.sources import exports
-from rooftally.sources.tables import read_table
+from rooftally.sources.tables import read_spread, read_table
 
 _PRICED = ("property_type", "district", "price_vnd", "area_clean", "price_per_m2_clean")
 
 
-def restore_exports(spark: SparkSession, tables: str) -> str:
-    """The folder of CSV files that the `listing_files` table archives, restored in scratch space."""
-    folder = scratch_folder(spark, "exports")
-    exports.unpack_archive(read_table(spark, tables, "listing_files"), folder)
-    return folder
-
-
 def read_listing_files(spark: SparkSession, tables: str) -> DataFrame:
     """The records of all CSV exports as one table of text cells, each file read by its own header."""
-    return exports.read_exports(spark, restore_exports(spark, tables))
+    return exports.read_exports(spark, exports.restore_exports(spark, tables))
 
 
 def listing_file_header_audit(spark: SparkSession, tables: str) -> DataFrame:
     """How each CSV export departs from the listing schema: its columns and its records of the wrong length."""
-    return exports.audit_headers(read_table(spark, tables, "listing_files"))
+    return exports.audit_headers(read_spread(spark, tables, "listing_files"))
 
 
 def listing_file_checksums(spark: SparkSession, tables: str) -> DataFrame:
@@ -36,7 +29,7 @@ def listing_file_checksums(spark: SparkSession, tables: str) -> DataFrame:
 
 def clean_listing_files(spark: SparkSession, tables: str) -> DataFrame:
     """Run the cleaning job on the folder of CSV exports; the main columns of the clean table."""
-    table = clean_export_folder(spark, restore_exports(spark, tables), scratch_folder(spark, "clean"))
+    table = clean_export_folder(spark, exports.restore_exports(spark, tables), scratch_folder(spark, "clean"))
     numbers = ("bedrooms", "bathrooms", "floors", "frontage", "acces_road")
     others = ("ward", "city", "legal_status", "is_urgent", "has_gym")
     return table.select("file_name", "record_no", *_PRICED, *numbers, *others)

@@ -71,7 +71,7 @@ def standardize_features(spark: SparkSession, tables: str) -> DataFrame:
 
 def feature_correlations(spark: SparkSession, tables: str) -> DataFrame:
     """The absolute correlation of every two features; null where one is constant."""
-    strength = np.abs(moments(materialize(feature_matrix(spark, tables)), FEATURES).correlation())
+    strength = np.abs(moments(feature_matrix(spark, tables), FEATURES).correlation())
     rows = [
         (a, b, None if np.isnan(strength[i, j]) else strength[i, j])
         for (i, a), (j, b) in combinations(enumerate(FEATURES), 2)
@@ -99,7 +99,7 @@ def binned_mutual_information(spark: SparkSession, tables: str) -> DataFrame:
 
 def pca_explained_variance(spark: SparkSession, tables: str) -> DataFrame:
     """The variance explained by each principal component of the standard features, and how many reach 95%."""
-    shares = moments(materialize(_matrix(spark, tables, STANDARD_FEATURES)), STANDARD_FEATURES).explained_variance()
+    shares = moments(_matrix(spark, tables, STANDARD_FEATURES), STANDARD_FEATURES).explained_variance()
     cumulative = shares.cumsum()
     needed = int(np.argmax(cumulative >= VARIANCE_GOAL)) + 1
     rows = [(number, *ratios, number <= needed) for number, ratios in enumerate(zip(shares, cumulative), 1)]

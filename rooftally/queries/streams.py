@@ -6,9 +6,8 @@ from pyspark.sql import functions as F
 from rooftally.functions.text import format_time
 from rooftally.jobs.training import load_price_model, publish_price_model
 from rooftally.plans.pricing import ridge_on_all
-from rooftally.queries.cleaning import restore_exports
 from rooftally.runtime import scratch_folder
-from rooftally.sources.exports import is_export
+from rooftally.sources.exports import is_export, restore_exports
 from rooftally.sources.tables import read_spread, read_table
 from rooftally.streaming import listings, pages
 from rooftally.streaming.arrivals import Arrivals

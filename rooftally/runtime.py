@@ -19,23 +19,17 @@ Result = TypeVar("Result")
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named in `spark.checkpoint.dir`. Only a local session may do without the setting."""
-    context = spark.sparkContext
-    in_use = context.getCheckpointDir()
-    folder = spark.conf.get("spark.checkpoint.dir", None) or in_use
-    if not folder:
-        if not context.master.startswith("local"):
+    context, configured = spark.sparkContext, spark.conf.get("spark.checkpoint.dir", None)
+    if not context.getCheckpointDir():
+        if not configured and not context.master.startswith("local"):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors can reach.")
-        folder = tempfile.mkdtemp(prefix="rooftally-")
-    if not in_use:
-        context.setCheckpointDir(folder)
-    return folder
+        context.setCheckpointDir(configured or _temporary_folder(spark, f"file:{tempfile.gettempdir()}", "rooftally"))
+    return configured or context.getCheckpointDir()
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """Make a new folder in shared storage, which is removed again when the application ends."""
-    folder = Folder(spark, f"{shared_folder(spark).rstrip('/')}/{label}-{uuid.uuid4().hex}")
-    folder.make_temporary()
-    return folder.path
+    return _temporary_folder(spark, shared_folder(spark), label)
 
 
 def materialize(frame: DataFrame) -> DataFrame:
@@ -51,6 +45,12 @@ def materialize_observing(frame: DataFrame, **metrics: Column) -> tuple[DataFram
     return stored, observation.get
 
 
+def spread(stored: DataFrame) -> DataFrame:
+    """Prepare a scan for heavy per-row work. Only one with fewer splits than cores is shuffled to fill them."""
+    cores = stored.sparkSession.sparkContext.defaultParallelism
+    return stored if stored.rdd.getNumPartitions() >= cores else stored.repartition(cores)
+
+
 def arrow_schema(schema: str) -> pa.Schema:
     """The Arrow form of a schema string."""
     return to_arrow_schema(StructType.fromDDL(schema))
@@ -68,3 +68,9 @@ def concurrently(spark: SparkSession, actions: Sequence[Callable[[], Result]], l
     with ThreadPoolExecutor(limit) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [future.result() for future in futures]
+
+
+def _temporary_folder(spark: SparkSession, parent: str, label: str) -> str:
+    folder = Folder(spark, f"{parent.rstrip('/')}/{label}-{uuid.uuid4().hex}")
+    folder.make_temporary()
+    return folder.path

@@ -17,12 +17,14 @@ from rooftally.functions.arrays import bind
 from rooftally.functions.text import strip
 from rooftally.operators.joins import lookup
 from rooftally.operators.ordering import running_total
-from rooftally.runtime import materialize
-from rooftally.schema import LISTING_FIELDS
-from rooftally.sources.folders import Folder
+from rooftally.runtime import materialize, scratch_folder, small_frame
+from rooftally.schema import LISTING_FIELDS, LISTING_TEXT_SCHEMA
+from rooftally.sources.folders import Folder, escape_glob
+from rooftally.sources.tables import read_table
 
 EXPORT_PATTERN = "data-*.csv"
 WHOLE_FILE_BYTES = 32 * 2**20
+RECORD_SCHEMA = f"file_name string, record_no bigint, {LISTING_TEXT_SCHEMA}"
 
 # A record runs to the next line feed outside quotes, a cell to the next comma outside quotes.
 _RECORD = r'(?:[^"\n]++|"[^"]*+"?)++'
@@ -34,21 +36,23 @@ def is_export(file_name: Column) -> Column:
     return file_name.like(EXPORT_PATTERN.replace("*", "%"))
 
 
-def read_exports(spark: SparkSession, paths: str | list[str], whole_file_bytes: int = WHOLE_FILE_BYTES) -> DataFrame:
+def read_exports(
+    spark: SparkSession, paths: str | list[str], whole_file_bytes: int = WHOLE_FILE_BYTES, pattern: str = EXPORT_PATTERN
+) -> DataFrame:
     """Read the exports in a folder, or a list of them: `file_name`, `record_no` and the listing fields as text.
 
     Columns are matched by normalised header name, the leftmost winning. Missing cells, absent columns and
     the end of a short record are null.
     """
-    listing = spark.read.format("binaryFile").load(paths, pathGlobFilter=EXPORT_PATTERN)
+    listing = spark.read.format("binaryFile").load(paths, pathGlobFilter=pattern)
     size = F.col("_metadata.file_size")
     # File metadata is URI-encoded, where a plus sign stands for itself.
     file_name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B"))).alias("file_name")
 
-    whole = spark.read.schema("content string").text(paths, wholetext=True, pathGlobFilter=EXPORT_PATTERN)
+    whole = spark.read.schema("content string").text(paths, wholetext=True, pathGlobFilter=pattern)
     records = _records_of_files(whole.where(size <= whole_file_bytes).select(file_name, "content"))
     if not listing.where(F.col("length") > whole_file_bytes).isEmpty():
-        lines = spark.read.schema("line string").text(paths, lineSep="\n", pathGlobFilter=EXPORT_PATTERN)
+        lines = spark.read.schema("line string").text(paths, lineSep="\n", pathGlobFilter=pattern)
         place = F.struct("_metadata.file_block_start", F.monotonically_increasing_id()).alias("place")
         oversized = materialize(lines.where(size > whole_file_bytes).select(file_name, place, "line"))
         records = records.unionByName(_records_of_lines(oversized))
@@ -62,6 +66,12 @@ def read_exports(spark: SparkSession, paths: str | list[str], whole_file_bytes:
     )
 
 
+def read_named_exports(spark: SparkSession, folder: str, names: Iterable[str]) -> DataFrame:
+    """Read the files of these names, whatever pattern they follow, like `read_exports`. Absent ones are skipped."""
+    present = [escape_glob(path) for name in names if Folder(spark, path := f"{folder}/{name}").exists()]
+    return read_exports(spark, present, pattern="*") if present else small_frame(spark, [], RECORD_SCHEMA)
+
+
 def audit_headers(files: DataFrame) -> DataFrame:
     """Check each export among `file_name`, `content` rows against the listing schema."""
     known = _listing_fields()
@@ -108,6 +118,13 @@ def unpack_archive(files: DataFrame, folder: str) -> None:
     files.select("file_name", "content").foreachPartition(write)
 
 
+def restore_exports(spark: SparkSession, tables: str) -> str:
+    """The folder of CSV files that the `listing_files` table archives, restored in scratch space."""
+    folder = scratch_folder(spark, "exports")
+    unpack_archive(read_table(spark, tables, "listing_files"), folder)
+    return folder
+
+
 def _records_of_files(files: DataFrame) -> DataFrame:
     return (
         files.select("file_name", _records(F.col("content")).alias("records"))

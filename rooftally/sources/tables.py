@@ -1,10 +1,12 @@
-"""The input tables: one Parquet file or folder per table, read with its declared schema."""
+"""Parquet tables: the inputs, read with their declared schemas, and committed results."""
 
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from rooftally.runtime import spread
 from rooftally.schema import TABLE_SCHEMAS
+from rooftally.sources.folders import Commits
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -13,10 +15,15 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def read_spread(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Scan a table for heavy per-row work. Only a table with fewer splits than cores is shuffled to fill them."""
-    scan = read_table(spark, folder, name)
-    cores = spark.sparkContext.defaultParallelism
-    return scan if scan.rdd.getNumPartitions() >= cores else scan.repartition(cores)
+    """Scan a table whose rows take heavy work, such as pages, with a part for every core."""
+    return spread(read_table(spark, folder, name))
+
+
+def publish_table(frame: DataFrame, location: str) -> DataFrame:
+    """Commit `frame` as the next version of `location`, and return it as stored."""
+    with Commits(frame.sparkSession, location).commit() as folder:
+        frame.write.parquet(folder)
+    return frame.sparkSession.read.schema(frame.schema).parquet(folder)
 
 
 @dataclass(frozen=True)

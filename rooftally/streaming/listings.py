@@ -6,8 +6,8 @@ from rooftally.plans.cleaning import first_posts, with_price_per_m2
 from rooftally.plans.features import KEY
 from rooftally.plans.market import CORE_FIELDS, core_field_counts, missing_share
 from rooftally.plans.pricing import PriceModel
-from rooftally.schema import LISTING_SCHEMA, LISTING_TEXT_SCHEMA
-from rooftally.sources.exports import EXPORT_PATTERN, read_exports
+from rooftally.schema import LISTING_SCHEMA
+from rooftally.sources.exports import EXPORT_PATTERN, RECORD_SCHEMA, read_exports
 from rooftally.sources.folders import escape_glob
 from rooftally.streaming.arrivals import Arrivals
 from rooftally.streaming.sinks import BatchTable
@@ -17,7 +17,7 @@ _FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content
 
 def export_table(spark: SparkSession, location: str) -> BatchTable:
     """The records of all CSV exports so far, as text cells."""
-    return BatchTable(spark, location, f"file_name string, record_no bigint, {LISTING_TEXT_SCHEMA}")
+    return BatchTable(spark, location, RECORD_SCHEMA)
 
 
 def post_table(spark: SparkSession, location: str) -> BatchTable:

@@ -54,11 +54,13 @@ def _log(*fetches: tuple[str, str, str | None]) -> list[dict]:
 
 def _page(body: str, title: str = "Tin") -> str:
     decoys = "<script>t='<h1>9 tỷ gym</h1></div>'</script><style>.price{}</style>"
-    return f"<!DOCTYPE html><html><head><title>{title}</title>{decoys}</head><!-- <h1>1 tỷ</h1> --><body>{body}</body></html>"
+    head = f"<head><title>{title}</title>{decoys}</head>"
+    return f"<!DOCTYPE html><html>{head}<!-- <h1>1 tỷ</h1> --><body>{body}</body></html>"
 
 
 def _cards(*hrefs: str) -> str:
-    return _page("".join(f'<div class="x-card-full2"><a>.</a><a href="{h}"></a><a href="/b-pr99999"></a></div>' for h in hrefs))
+    cards = (f'<div class="x-card-full2"><a>.</a><a href="{h}"></a><a href="/b-pr99999"></a></div>' for h in hrefs)
+    return _page("".join(cards))
 
 
 def _boxes(classes: str, *contents: str) -> str:
@@ -70,7 +72,9 @@ def _specs(*pairs: tuple[str, str]) -> str:
     return _boxes(item, *(f'<b class="{item}-title">{a}</b><div class="{item}-value">{b}</div>' for a, b in pairs))
 
 
-_PORTALS = [(name, f"https://{name}.example", f"data-{name}.csv") for name in "lotus bamboo mango palm reed fern".split()]
+_PORTALS = [
+    (name, f"https://{name}.example", f"data-{name}.csv") for name in "lotus bamboo mango palm reed fern".split()
+]
 
 _TARGETS = [
     (1, "flats", "lotus", f"{LOTUS}/flats/p1//", "?v=1", 2, 5),
@@ -100,7 +104,9 @@ _SEARCH_PAGES = _log(
     (
         "bamboo",
         "https://bamboo.example/s?cp=2",
-        _page("".join(f'<a class="link-overlay" href="{h}"></a>' for h in ("//a-id1", "/news/id2", "http://id3", "/x"))),
+        _page(
+            "".join(f'<a class="link-overlay" href="{h}"></a>' for h in ("//a-id1", "/news/id2", "http://id3", "/x"))
+        ),
     ),
     (
         "mango",
@@ -110,12 +116,18 @@ _SEARCH_PAGES = _log(
     (
         "palm",
         "https://palm.example/a/trang--2.html/b/trang--2.html",
-        _page('<a class="link" href="/no"></a><article class="property-item"><p><a class="link" href="/1"></a></p></article>'),
+        _page(
+            '<a class="link" href="/no"></a>'
+            '<article class="property-item"><p><a class="link" href="/1"></a></p></article>'
+        ),
     ),
     (
         "reed",
         "https://reed.example/s.htm",
-        _page('<ul class="list-box"><li><div class="info"><h3><a href="1"></a><a href="http://x"></a></h3></div></li></ul>'),
+        _page(
+            '<ul class="list-box"><li><div class="info">'
+            '<h3><a href="1"></a><a href="http://x"></a></h3></div></li></ul>'
+        ),
     ),
     ("fern", "https://fern.example/s", _cards("/a-pr10009")),
 )
@@ -125,7 +137,9 @@ _FULL_LOTUS_AD = _page(
     '<li><a href="/project/2">Vườn <b>Mây</b></a></li><li><a href="/q"> </a></li><li><a>Hà Nội</a></li></ul>'
     "<h1>\n Nhà &amp; vườn&nbsp;</h1><h1>Khác</h1>"
     + _boxes("re__agent-name re__agent-infor", "<b>Sàn Thử</b> <a>Xem thêm 3 tin</a>")
-    + _boxes("re__pr-short-info-item js__pr-short-info-item", "Khoảng giá 5,2 TỶ", "Giá tốt", "Rộng 80,5&nbsp;m²", "Sân")
+    + _boxes(
+        "re__pr-short-info-item js__pr-short-info-item", "Khoảng giá 5,2 TỶ", "Giá tốt", "Rộng 80,5&nbsp;m²", "Sân"
+    )
     + _boxes("re__pr-short-info-item js__pr-config-item", "Ngày đăng 31/02/2026", "Ngày đăng ?", "Loại tin <i>HOT</i>")
     + _specs(("Diện tích sàn:", "75 m2"), ("Số tầng", "3,9"), ("Số tầng", "?"), ("Tầng", "9999999999"), ("Pháp lý", ""))
     + _specs(("Chỗ để xe hơi", "Không có"), ("Thang máy", "không"), ("Giá/m²", "45,25 triệu"), ("Màu sơn", "xanh"))
@@ -178,7 +192,8 @@ _DETAIL_PAGES = _log(
         "palm",
         "https://palm.example/1",
         _page(
-            '<h1>Nhà</h1><p class="price">1</p><span class="price">Giá: 4 Ty</span><span class="area">50 M<sup>2</sup></span>'
+            '<h1>Nhà</h1><p class="price">1</p><span class="price">Giá: 4 Ty</span>'
+            '<span class="area">50 M<sup>2</sup></span>'
             '<p class="current-address">B,&nbsp;Quận 7 , C</p><table><tr><th>x</th></tr>'
             "<tr><td>Tầng, phòng ngủ</td><td>2</td><td>Hướng</td><td>Tây</td><td>Pháp lý</td><td>thừa</td></tr>"
             "<tr><td>Hướng ban công</td><td>Nam</td><td>Pháp lý</td></tr><tr><td>Số tầng</td><td>---</td></tr></table>"
@@ -190,7 +205,8 @@ _DETAIL_PAGES = _log(
         _page(
             '<h1></h1><div class="price-area"><span>5 tỷ</span><span>30 triệu/M2</span></div>'
             '<div class="location"><b>Địa chỉ:</b> Quận 7, C</div><ul class="pd-tien-ich">'
-            '<li><span class="lbl">Số tầng</span><span class="val">2 tầng</span></li><li><span class="lbl">Số tầng</span></li>'
+            '<li><span class="lbl">Số tầng</span><span class="val">2 tầng</span></li>'
+            '<li><span class="lbl">Số tầng</span></li>'
             '<li><span class="lbl">PHÁP LÝ</span><span class="val"></span></li></ul>'
         ),
     ),
@@ -246,9 +262,18 @@ _SAVED = [
 ]
 
 _FILES = [
-    ("data-a.csv", '\ufeff Property-Type ,PRICE,Area,district,price,Ghi chú,HAS GYM\r\n"a ""b""\r\nc",3500,70,Q,1,,TRUE\r\n'),
-    ("data-b c+%.csv", 'district,area,price,property_type\n\nQ,70,3500.0,"a ""b""\r\nc"\nQ, 60 ,3e3,x\\\n \nNA,"",1,2,3,4'),
-    ("data-c.csv", "property_type,district,price,area,ward\n" + "".join(f'n{i},Q,{3000 + i},60,"\n\n"\n' for i in range(8))),
+    (
+        "data-a.csv",
+        '\ufeff Property-Type ,PRICE,Area,district,price,Ghi chú,HAS GYM\r\n"a ""b""\r\nc",3500,70,Q,1,,TRUE\r\n',
+    ),
+    (
+        "data-b c+%.csv",
+        'district,area,price,property_type\n\nQ,70,3500.0,"a ""b""\r\nc"\nQ, 60 ,3e3,x\\\n \nNA,"",1,2,3,4',
+    ),
+    (
+        "data-c.csv",
+        "property_type,district,price,area,ward\n" + "".join(f'n{i},Q,{3000 + i},60,"\n\n"\n' for i in range(8)),
+    ),
     ("data-d.csv", "\n\r\nprice,area,district,property_type,url\n400000,6,Q,dear,u\n400000,6,Q,dear,u\n5\n"),
     ("data-.csv", ""),
     ("data-[header].csv", "\ufeffurl,,\n"),
@@ -259,7 +284,8 @@ _FILES = [
 
 def _raw_listings() -> list[dict]:
     draw = random.Random(1)
-    numbers = ["3", "3.9", "-2", "+81", "90.", ".5", " 4.2e3 ", "72,5", "58f", "1_900", "inf", "1e999", "3e9", "NA", None]
+    numbers = ["3", "3.9", "-2", "+81", "90.", ".5", " 4.2e3 "]
+    numbers += ["72,5", "58f", "1_900", "inf", "1e999", "3e9", "NA", None]
     addresses = ["1 Lê Lợi, QUẬN 12", "Gò Vấp, gần quận 9", "quận 13", "Quận\u00a07", "Quận 100, Quận 3", "null", None]
     records = [
         {
@@ -267,7 +293,9 @@ def _raw_listings() -> list[dict]:
             "url": draw.choice([f"{LOTUS}/a-pr10003", f"{LOTUS}/A-PR10001", "N/A", None]),
             "property_type": draw.choice([*AWKWARD_TEXTS, "nan"]),
             "district": draw.choice(["Quận 7"] * 4 + ["quận 7", "Gò Vấp", " ", None]),
-            "price": draw.choice(["3500", "3500.0", "4200", "2900", "5100", "100", "500", "500000", "99", "giá tốt", ""]),
+            "price": draw.choice(
+                ["3500", "3500.0", "4200", "2900", "5100", "100", "500", "500000", "99", "giá tốt", ""]
+            ),
             "area": draw.choice(["70", "70.0", "64", "81.5", "55", "20", "5", "1000", "0", "-4", "64 m²", None]),
             "bedrooms": draw.choice(numbers),
             "frontage": draw.choice(numbers),

@@ -206,7 +206,8 @@ def _lotus(page, url):
 
 def _bamboo(page, url):
     boxes = page.texts("div.info-attr", glue=" ")
-    by_kind = {each: [b for b in boxes if kind(b, bamboo.ATTRIBUTE_KEYWORDS) == each] for each in bamboo.ATTRIBUTE_KEYWORDS}
+    keywords = bamboo.ATTRIBUTE_KEYWORDS
+    by_kind = {each: [box for box in boxes if kind(box, keywords) == each] for each in keywords}
 
     def stated(name, pattern):
         return first(group(pattern, box.lower()) for box in reversed(by_kind[name]))
@@ -225,7 +226,10 @@ def _bamboo(page, url):
 def _mango(page, url):
     stated, text = {kind(box, mango.UNITS): box for box in page.texts("div~infor-data")}, page.text(" ").lower()
     found = {"price": price(stated.get("price")), "area": number(_no_unit(stated.get("area")))}
-    fallbacks = (("price", price, r"giá\s*:\s*([0-9,.]+\s*(?:tỷ|triệu))"), ("area", number, r"diện tích\s*:\s*([0-9,.]+)\s*m2"))
+    fallbacks = (
+        ("price", price, r"giá\s*:\s*([0-9,.]+\s*(?:tỷ|triệu))"),
+        ("area", number, r"diện tích\s*:\s*([0-9,.]+)\s*m2"),
+    )
     found |= {name: rule(run) for name, rule, pattern in fallbacks if not found[name] and (run := group(pattern, text))}
     address = group(r"địa chỉ\s*:\s*([^,]+,[^,]+,[^,]+)", text)
     others = {"property_type": first(page.texts("h1")), "bedrooms": integer(stated.get("bedrooms"))}

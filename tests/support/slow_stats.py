@@ -13,7 +13,8 @@ from tests.support.compare import run_sql
 @cache
 def model_frame(tables) -> pd.DataFrame:
     """The model input with its features, indexed by ascending id."""
-    sql = f"SELECT f.*, district, price_vnd, area_clean FROM ({FEATURE_MATRIX}) f JOIN model_listings USING (listing_id)"
+    joined = f"({FEATURE_MATRIX}) f JOIN model_listings USING (listing_id)"
+    sql = f"SELECT f.*, district, price_vnd, area_clean FROM {joined}"
     return pd.DataFrame(run_sql(tables, sql)).set_index("listing_id").sort_index()
 
 

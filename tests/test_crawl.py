@@ -70,7 +70,7 @@ def test_links(spark, tables):
 
 def test_unseen_urls(spark, tables):
     expected = [
-        {"listing_url": url, "portal": shown[0]["portal"], "sightings": len(shown), "first_fetch_id": shown[0]["fetch_id"]}
+        {**shown[0], "listing_url": url, "sightings": len(shown), "first_fetch_id": shown[0]["fetch_id"]}
         for url, shown in _unseen(tables).items()
     ]
     assert_rows(crawl.unseen_listing_urls(spark, tables), expected)
@@ -117,7 +117,8 @@ def test_ingestion(spark, tables):
 
 
 def test_snapshot_refresh(spark, tables):
-    targets, pages, listings = _lotus_targets(tables), _pages_by_target(tables), slow_pages.first_listings(tables, "lotus")
+    targets, pages = _lotus_targets(tables), _pages_by_target(tables)
+    listings = slow_pages.first_listings(tables, "lotus")
     old = [{**row, "is_new": False} for row in load(tables, "saved_listings") if row["target_id"] in targets]
     held = {(row["target_id"], row["url"]) for row in old}
     new = [

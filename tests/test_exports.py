@@ -9,7 +9,7 @@ from rooftally.plans.cleaning import PROPERTY_KEY, UNKNOWN
 from rooftally.queries import cleaning
 from rooftally.runtime import small_frame
 from rooftally.schema import LISTING_FIELDS
-from rooftally.sources.exports import read_exports, unpack_archive
+from rooftally.sources.exports import read_exports, restore_exports, unpack_archive
 from tests.support.compare import assert_rows
 from tests.support.slow_exports import export_records, parsed_exports
 from tests.support.slow_stats import within_fences
@@ -21,7 +21,7 @@ def test_records(spark, tables):
 
 @pytest.mark.parametrize("whole_file_bytes", [0, 150])
 def test_oversized_files_are_read_in_splits(spark, tables, built, whole_file_bytes):
-    folder = cleaning.restore_exports(spark, tables)
+    folder = restore_exports(spark, tables)
     spark.conf.set("spark.sql.files.maxPartitionBytes", "40" if tables == built else "20000")
     try:
         assert_rows(read_exports(spark, folder, whole_file_bytes), export_records(tables))
@@ -52,7 +52,8 @@ def test_cleaning_a_folder(spark, tables):
         is_number = ads[name].astype(str).str.fullmatch(r" *[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)? *")
         ads[name] = ads[name].where(is_number).astype(float)
     ads = ads.drop_duplicates(list(PROPERTY_KEY)).dropna(subset=list(PROPERTY_KEY))
-    ads = ads.assign(price_vnd=ads.price * 1e6, area_clean=ads.area).query("5 <= area <= 1000 and 1e8 <= price_vnd <= 5e11")
+    ads = ads.assign(price_vnd=ads.price * 1e6, area_clean=ads.area)
+    ads = ads.query("5 <= area <= 1000 and 1e8 <= price_vnd <= 5e11")
     ads = ads[within_fences(ads.price_vnd / ads.area)]
     ads = ads.assign(
         price_per_m2_clean=(ads.price_vnd / ads.area).round(2),

@@ -8,10 +8,12 @@ from datetime import datetime
 import pytest
 
 from rooftally import cli
-from rooftally.jobs import cleaning, ingestion, market, resume, snapshots
+from rooftally.jobs import cleaning, ingestion, market, resume, snapshots, training
+from rooftally.plans.pricing import ridge_on_all
 from rooftally.runtime import scratch_folder, shared_folder
 from rooftally.schema import LISTING_FIELDS
 from rooftally.sources.folders import Commits, Folder
+from rooftally.sources.formats import write_csv
 from rooftally.sources.tables import CrawlLogs, read_table
 from tests.support.compare import assert_rows, rows
 from tests.support.odd_tables import LOTUS
@@ -51,7 +53,9 @@ def test_ingestion_appends_each_ad_once_over_several_runs(logs, tmp_path, report
 
 def test_snapshots_are_refreshed_by_target_and_survive_a_stop(spark, built, logs, tmp_path, monkeypatch, reports):
     location, initial = str(tmp_path), read_table(spark, built, "saved_listings")
-    first = snapshots.refresh_snapshots(logs, location, initial=initial, target_names=["flats"], start_pages={"flats": 3})
+    first = snapshots.refresh_snapshots(
+        logs, location, initial=initial, target_names=["flats"], start_pages={"flats": 3}
+    )
     assert _new_urls(first) == [(1, "/a-pr10003")]
     assert "{'target_id': 1, 'listings': 3, 'new': 1}" in reports.text
 
@@ -72,8 +76,10 @@ def test_absent_snapshots_are_empty_and_the_merge_is_stamped(spark, logs, tmp_pa
     location = str(tmp_path / "snapshots")
     assert snapshots.read_snapshots(spark, location).isEmpty()
     snapshots.refresh_snapshots(logs, location)
-    merged = snapshots.merge_snapshots(snapshots.read_snapshots(spark, location), str(tmp_path), datetime(2026, 5, 4, 3, 2))
-    assert sorted((row.post_id, row.target_id) for row in merged.collect()) == [("10001", 1), ("10003", 1), ("10006", 2)]
+    stored = snapshots.read_snapshots(spark, location)
+    merged = snapshots.merge_snapshots(stored, str(tmp_path), datetime(2026, 5, 4, 3, 2))
+    posts = sorted((row.post_id, row.target_id) for row in merged.collect())
+    assert posts == [("10001", 1), ("10003", 1), ("10006", 2)]
     assert len(_csv_records(tmp_path, "merged_20260504_0302*/*.csv")) == 3
     assert "Merged 6 snapshot rows into 3 posts" in reports.text
     assert_rows(snapshots.merge_snapshots(merged, str(tmp_path)), rows(merged))
@@ -126,7 +132,8 @@ def test_cleaning_and_hand_over_skip_absent_columns(spark, built, tmp_path, repo
 
 
 def test_the_overview_is_delivered_in_both_rankings(spark, sample, tmp_path):
-    market.publish_overview(read_table(spark, sample, "raw_listings"), read_table(spark, sample, "portals"), str(tmp_path))
+    store, portals = (read_table(spark, sample, name) for name in ("raw_listings", "portals"))
+    market.publish_overview(store, portals, str(tmp_path))
     for ranking, measure in (("by_listings", "listings"), ("by_median", "median_price_per_m2")):
         values = [float(row[measure]) for row in _csv_records(tmp_path, f"*/{ranking}/*.csv")]
         assert len(values) > 1 and values == sorted(values, reverse=True)
@@ -137,6 +144,51 @@ def test_portals_without_rows_are_warned_of(spark, built, reports):
     assert sorted(record.args[0] for record in reports.records) == ["bamboo", "fern", "mango", "reed"]
 
 
+def test_source_reports_read_registered_files_and_skip_absent_ones(spark, built, tmp_path, reports):
+    portals, exports = read_table(spark, built, "portals"), tmp_path / "exports [new]"
+    exports.mkdir()
+    assert market.read_registered_exports(portals, str(exports)).isEmpty()
+    (exports / "data-lotus.csv").write_text("\ufeffPrice,Area\r\n1000,50\r\n3000,NA\r\n", "utf-8", newline="")
+    (exports / "data-reed.csv").write_text("bedrooms,area,price\n2,40,2000\n", "utf-8")
+    (exports / "data-unregistered.csv").write_text("price,area\n1000,50\n", "utf-8")
+
+    cli.main(["sources", "--input", built, "--exports", str(exports), "--output", f"{tmp_path}/out"])
+    quality, prices = (
+        sorted(tuple(row.values()) for row in _csv_records(tmp_path, f"out/*/{name}/*.csv"))
+        for name in ("quality", "prices")
+    )
+    assert quality == [("lotus", "2", "50.0", "0.0"), ("reed", "1", "100.0", "100.0")]
+    assert prices == [("lotus", "1", "1000.0", "50.0"), ("reed", "1", "2000.0", "40.0")]
+    assert len(_csv_records(tmp_path, "out/*/missing_rates/*.csv")) == 4 * portals.count()
+    assert "The export of portal palm has no rows" in reports.text
+
+
+def test_a_csv_model_input_is_numbered_alike_in_any_layout(spark, built, tmp_path, any_size):
+    listings = read_table(spark, built, "model_listings").drop("listing_id")
+    repeated = listings.union(listings.where("district = 'Huế'"))
+    write_csv(repeated, f"{tmp_path}/few")
+    write_csv(repeated.repartition(5), f"{tmp_path}/many")
+    few, many = (cleaning.read_model_input(spark, f"{tmp_path}/{name}") for name in ("few", "many"))
+    assert_rows(many, rows(few))
+    assert_rows(few.drop("listing_id"), rows(repeated))
+    assert sorted(row.listing_id for row in few.collect()) == list(range(1, repeated.count() + 1))
+
+
+def test_a_model_input_from_a_spreadsheet_is_read(spark, tmp_path):
+    content = '\ufeffdistrict,notes,price_vnd\r\n"Huế, ""cũ""",x,2e9\r\nAn,y,\r\n'
+    (tmp_path / "input.csv").write_text(content, "utf-8", newline="")
+    listings = cleaning.read_model_input(spark, f"{tmp_path}/input.csv")
+    assert sorted(listings.collect()) == [(1, "An", None), (2, 'Huế, "cũ"', 2e9)]
+
+
+def test_posts_without_an_id_can_be_kept(spark, built, tmp_path):
+    saved = read_table(spark, built, "saved_listings")
+    merged = snapshots.merge_snapshots(saved, str(tmp_path), keep_unidentified=True)
+    assert merged.where("post_id IS NULL").count() == saved.where("post_id IS NULL").count() > 1
+    usual = snapshots.merge_snapshots(saved, str(tmp_path))
+    assert_rows(merged.dropna(subset="post_id"), rows(usual.dropna(subset="post_id")))
+
+
 def test_scratch_space_lies_in_the_shared_folder_and_never_claims_an_existing_one(spark, tmp_path):
     assert scratch_folder(spark, "test").startswith(shared_folder(spark))
     with pytest.raises(FileExistsError):
@@ -150,6 +202,18 @@ def test_jobs_chain_on_the_command_line(spark, built, tmp_path, reports):
 
     run("merge", run("refresh", built, "--target", "flats", "--start-page", "flats=3"))
     assert "10003" in {row["post_id"] for row in _csv_records(tmp_path / "merge")}
-    assert Commits(spark, run("model-input", run("clean", built))).paths()
+    model_input = run("model-input", run("clean", built))
+    n_listings = len(_csv_records(tmp_path / "model-input"))
+    run("segments", model_input)
+    assert len(_csv_records(tmp_path / "segments")) == n_listings > 0
+
+    listings = cleaning.read_model_input(spark, Commits(spark, model_input).latest())
+    fitted = ridge_on_all(listings)
+    training.publish_price_model(spark, fitted, f"{tmp_path}/model")
+    scored = spark.read.parquet(Commits(spark, run("score", model_input, "--model", f"{tmp_path}/model")).latest())
+    assert scored.where("predicted_vnd > 0").count() == n_listings
+    assert_rows(scored, rows(fitted.score(listings)))
+    funnel = spark.read.parquet(Commits(spark, run("query", built, "cleaning_funnel")).latest())
+    assert sum(row.n_rows for row in funnel.where("outcome = 'kept'").collect()) == n_listings
     for job in ("frontier", "export", "overview"):
         assert Commits(spark, run(job, built)).paths()
