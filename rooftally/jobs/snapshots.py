@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from rooftally.functions.text import first_true
 from rooftally.jobs.reporting import Audit, report_rows
 from rooftally.operators.joins import lookup
+from rooftally.operators.ordering import with_position
 from rooftally.plans.cleaning import first_posts, with_price_per_m2
 from rooftally.plans.crawl import TARGET_URL, main_portal_targets, target_links
 from rooftally.plans.extraction import with_listings
@@ -24,19 +25,22 @@ from rooftally.sources.tables import CrawlLogs
 log = logging.getLogger(__name__)
 
 _SNAPSHOT_SCHEMA = f"target_id bigint, {LISTING_SCHEMA}"
+_WRITING_ORDER = ("target_id", "is_new", "row_id")
 
 
 def read_snapshots(spark: SparkSession, location: str) -> DataFrame:
     """The current snapshots: `row_id`, `target_id` and the listing fields. Absent ones are empty.
 
-    `row_id` follows the order within each file and decides between a target's repeated posts.
+    `row_id` follows the order of writing and decides between a target's repeated posts.
     """
     commits = Commits(spark, location)
-    if commits.paths():
-        stored = read_csv(spark, commits.latest(), _SNAPSHOT_SCHEMA)
-    else:
-        stored = small_frame(spark, [], _SNAPSHOT_SCHEMA)
-    return stored.select(F.monotonically_increasing_id().alias("row_id"), "target_id", *LISTING_FIELDS)
+    if not commits.paths():
+        return small_frame(spark, [], f"row_id bigint, {_SNAPSHOT_SCHEMA}")
+    # File names begin with the number of their task, which outgrows its padding in very large writes.
+    file_name = F.col("_metadata.file_name")
+    place = F.struct(F.length(file_name), file_name, F.monotonically_increasing_id())
+    stored = read_csv(spark, commits.latest(), _SNAPSHOT_SCHEMA).withColumn("place", place)
+    return with_position(stored, "row_id", ["target_id", "place"]).select("row_id", "target_id", *LISTING_FIELDS)
 
 
 def refresh_snapshots(
@@ -71,10 +75,10 @@ def refresh_snapshots(
         rows.select("target_id", F.lit(is_new).alias("is_new"), F.col(order).alias("row_id"), *LISTING_FIELDS)
         for rows, is_new, order in ((earlier, False, "row_id"), (added, True, "fetch_id"))
     )
-    # Rebalancing gives a small target one file and splits a large one over as many tasks as it needs.
-    snapshots = materialize(old.union(new).hint("rebalance", "target_id"))
+    # Ranges split a large target over as many tasks as it needs, with its files in the order of its rows.
+    snapshots = materialize(old.union(new).repartitionByRange(*_WRITING_ORDER))
     with commits.commit() as folder:
-        ordered = snapshots.sortWithinPartitions("target_id", "is_new", "row_id")
+        ordered = snapshots.sortWithinPartitions(*_WRITING_ORDER)
         write_csv(ordered.select("target_id", *LISTING_FIELDS), folder, partition_by=["target_id"])
     sizes = snapshots.groupBy("target_id").agg(F.count("*").alias("listings"), F.count_if("is_new").alias("new"))
     report_rows("Listings per target, largest first", sizes.orderBy(F.desc("listings"), "target_id"), limit=1000)

@@ -50,8 +50,13 @@ def usable(pages: DataFrame) -> DataFrame:
     return pages.where(fetch_outcome() == "usable")
 
 
-def cut_fragments(pages: DataFrame, layouts: Mapping[str, Mapping[str, Fragment]], by: str = "portal") -> DataFrame:
-    """Replace `html` by one struct of fragments per layout, filled in the rows whose `by` column names it."""
+def cut_fragments(
+    pages: DataFrame, layouts: Mapping[str, Mapping[str, Fragment]], by: str = "portal", skip_refetches: bool = False
+) -> DataFrame:
+    """Replace `html` by one struct of fragments per layout, filled in the rows whose `by` column names it.
+
+    `skip_refetches` leaves out a fetch if an earlier one of its URL is in the same Arrow batch.
+    """
     kept = {name: kind for name, kind in pages.dtypes if name != "html"}
     added = {
         layout: f"struct<{ddl({name: fragment.type for name, fragment in fragments.items()})}>"
@@ -69,7 +74,7 @@ def cut_fragments(pages: DataFrame, layouts: Mapping[str, Mapping[str, Fragment]
         return pa.record_batch(columns)
 
     def cut_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in map(_earliest_fetches, batches) if skip_refetches else batches:
             # Slices bound the working memory and let the JVM convert fields while the next pages are cut.
             yield from (cut(batch.slice(start, _PAGES_AT_ONCE)) for start in range(0, len(batch), _PAGES_AT_ONCE))
 
@@ -96,10 +101,13 @@ def page_links(search_pages: DataFrame, portals: DataFrame) -> DataFrame:
     return found.select(*_FETCH_COLUMNS, distinct_links.alias("links"))
 
 
-def read_fields(pages: DataFrame, rules: Mapping[str, PageRules], fields: Sequence[str]) -> DataFrame:
+def read_fields(
+    pages: DataFrame, rules: Mapping[str, PageRules], fields: Sequence[str], skip_refetches: bool = False
+) -> DataFrame:
     """The fetch columns and `fields` of each usable log row of the portals in `rules`."""
     fetches = usable(pages.where(F.col("portal").isin(*rules))).select(*_FETCH_COLUMNS, "html")
-    found = cut_fragments(fetches, {portal: each.fragments for portal, each in rules.items()})
+    layouts = {portal: each.fragments for portal, each in rules.items()}
+    found = cut_fragments(fetches, layouts, skip_refetches=skip_refetches)
     record = first_true(
         (F.col("portal") == portal, _record(portal, each, tuple(fields))) for portal, each in rules.items()
     )
@@ -107,13 +115,14 @@ def read_fields(pages: DataFrame, rules: Mapping[str, PageRules], fields: Sequen
 
 
 def read_listings(
-    pages: DataFrame, portals: Sequence[Portal] = PORTALS, fields: Sequence[str] = LISTING_FIELDS
+    pages: DataFrame,
+    portals: Sequence[Portal] = PORTALS,
+    fields: Sequence[str] = LISTING_FIELDS,
+    skip_refetches: bool = False,
 ) -> DataFrame:
     """`fetch_id`, `portal` and the listing `fields` of each usable log row. This also works on a stream."""
-    on_page = dict.fromkeys(("price", "area", "price_per_m2", *fields))
-    records = read_fields(
-        pages, {portal.name: portal.ad for portal in portals}, [name for name in on_page if name != "url"]
-    )
+    on_page = [name for name in dict.fromkeys(("price", "area", "price_per_m2", *fields)) if name != "url"]
+    records = read_fields(pages, {portal.name: portal.ad for portal in portals}, on_page, skip_refetches)
     price, area = F.col("price"), F.col("area")
     completed = records.withColumns(
         {
@@ -134,13 +143,25 @@ def once_per_url(records: DataFrame) -> DataFrame:
     return keep_first(records, ["url"], ["fetch_id"])
 
 
+def first_listings(
+    pages: DataFrame, portals: Sequence[Portal] = PORTALS, fields: Sequence[str] = LISTING_FIELDS
+) -> DataFrame:
+    """The listing from each URL's earliest usable fetch. An ad that is fetched very often is read once per batch."""
+    return once_per_url(read_listings(pages, portals, fields, skip_refetches=True))
+
+
 def with_listings(wanted: DataFrame, pages: DataFrame, portals: Sequence[Portal] = PORTALS) -> DataFrame:
     """Join distinct rows to the listing from the earliest usable fetch of their `url`, dropping those without.
 
     When few URLs are wanted, as in an incremental run, the other pages are not parsed at all.
     """
     rows = measure(wanted)
-    return lookup(rows.frame, once_per_url(read_listings(prefilter(pages, rows, ["url"]), portals)), ["url"])
+    return lookup(rows.frame, first_listings(prefilter(pages, rows, ["url"]), portals), ["url"])
+
+
+def _earliest_fetches(batch: pa.RecordBatch) -> pa.RecordBatch:
+    by_url = pa.table(batch).group_by("url", use_threads=False).aggregate([("fetch_id", "min")])
+    return batch.filter(pc.is_in(batch["fetch_id"], by_url["fetch_id_min"]))
 
 
 @lru_cache(maxsize=64)

@@ -8,7 +8,7 @@ from rooftally.functions.text import classify
 from rooftally.functions.values import parse_flag, parse_integer, parse_number, parse_price
 from rooftally.operators.profiling import fill_rates
 from rooftally.plans.cleaning import PROPERTY_KEY
-from rooftally.plans.extraction import element_texts, once_per_fetch, once_per_url, read_fields, read_listings
+from rooftally.plans.extraction import element_texts, first_listings, once_per_fetch, read_fields, read_listings
 from rooftally.plans.market import district_medians
 from rooftally.portals import bamboo, lotus, mango, palm, reed
 from rooftally.portals.rules import PageRules, Portal
@@ -109,13 +109,13 @@ def extract_reed_listings(spark: SparkSession, tables: str) -> DataFrame:
 
 def extraction_fill_report(spark: SparkSession, tables: str) -> DataFrame:
     """How often each portal's rules fill each field. A sudden drop means the portal changed its markup."""
-    rates = fill_rates(once_per_url(read_listings(_pages(spark, tables))), LISTING_FIELDS, ["portal"])
+    rates = fill_rates(first_listings(_pages(spark, tables)), LISTING_FIELDS, ["portal"])
     return rates.where("n_filled > 0").selectExpr("portal", "field", "n_filled filled", "n_rows records", "filled_pct")
 
 
 def pages_to_district_prices(spark: SparkSession, tables: str) -> DataFrame:
     """Median unit price and area per district, straight from the ad pages of all portals."""
-    listings = once_per_url(read_listings(_pages(spark, tables), fields=("url", *PROPERTY_KEY)))
+    listings = first_listings(_pages(spark, tables), fields=("url", *PROPERTY_KEY))
     return district_medians(listings.where("property_type != '' AND district != ''")).drop("median_price_vnd")
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from rooftally.jobs.segments import label_segments
 from rooftally.operators.kmeans import overall_silhouette, silhouettes
 from rooftally.plans.features import KEY
-from rooftally.plans.segments import AXES, MarketMap, outlier_measures
+from rooftally.plans.segments import AXES, MarketMap, density_map, outlier_measures, segment_listings
 from rooftally.runtime import scratch_folder, small_frame
 from rooftally.sources.tables import read_table
 
@@ -57,5 +57,11 @@ def label_market_segments(spark: SparkSession, tables: str) -> DataFrame:
     return label_segments(read_table(spark, tables, "model_listings"), scratch_folder(spark, "segments"))
 
 
+def segment_density_map(spark: SparkSession, tables: str) -> DataFrame:
+    """Where the segments and anomalies lie: their listings counted on a grid of area and price per m², for a chart."""
+    labelled, _ = segment_listings(read_table(spark, tables, "model_listings"))
+    return density_map(labelled)
+
+
 def _market(spark: SparkSession, tables: str) -> MarketMap:
     return MarketMap(read_table(spark, tables, "model_listings"))

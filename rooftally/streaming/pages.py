@@ -36,7 +36,7 @@ def ingest_listings(arrivals: Arrivals, stored: DataFrame, location: str) -> Dat
     """Extract arriving ad pages whose URL is not among the `stored` ones into `listing_table`, and return it."""
     spark = stored.sparkSession
     table = listing_table(spark, location)
-    records = read_listings(arrivals.rows(spark, "detail_pages"))
+    records = read_listings(arrivals.rows(spark, "detail_pages"), skip_refetches=True)
     arrivals.run(records, location, lambda batch, number: table.write(_unstored(once_per_url(batch), stored), number))
     return table.read()
 

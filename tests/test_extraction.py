@@ -7,7 +7,8 @@ import pandas as pd
 import pytest
 
 from rooftally.plans.cleaning import PROPERTY_KEY
-from rooftally.portals import lotus
+from rooftally.plans.extraction import read_listings
+from rooftally.portals import bamboo, lotus
 from rooftally.queries import extraction
 from rooftally.schema import LISTING_FIELDS
 from tests.support import slow_pages, slow_stats
@@ -81,6 +82,14 @@ def test_one_lotus_ad_by_hand(spark, built):
     }
 
 
+def test_invalid_bytes_cost_a_page_only_those_characters(spark):
+    # Corrupted on purpose: 0xFF is no UTF-8.
+    html = "string(concat(binary('<title>a'), X'FF', binary('</title><p class=price>2 tỷ</p>'))) AS html"
+    fetch = ("id AS fetch_id", "'bamboo' AS portal", "string(id) AS url", "localtimestamp() AS fetched_at")
+    listings = read_listings(spark.range(3, numPartitions=1).selectExpr(*fetch, html), [bamboo.PORTAL])
+    assert listings.select("property_type", "price").collect() == [("a\ufffd", 2000)] * 3
+
+
 def test_price_wordings(spark, tables):
     counts = Counter(_texts(tables, ".price"))
     expected = [{"price_text": text, "occurrences": n, "price": slow_pages.price(text)} for text, n in counts.items()]

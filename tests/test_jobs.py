@@ -15,6 +15,7 @@ from rooftally.schema import LISTING_FIELDS
 from rooftally.sources.folders import Commits, Folder
 from rooftally.sources.formats import write_csv
 from rooftally.sources.tables import CrawlLogs, read_table
+from tests.conftest import nothing_is_small
 from tests.support.compare import assert_rows, rows
 from tests.support.odd_tables import LOTUS
 
@@ -85,6 +86,16 @@ def test_absent_snapshots_are_empty_and_the_merge_is_stamped(spark, logs, tmp_pa
     assert_rows(snapshots.merge_snapshots(merged, str(tmp_path)), rows(merged))
 
 
+def test_a_large_snapshot_keeps_its_order_over_several_files(spark, built, logs, tmp_path):
+    numbered = spark.range(400).selectExpr("id AS row_id", "1L AS target_id", "string(id) AS url")
+    initial = numbered.unionByName(read_table(spark, built, "saved_listings").limit(0), allowMissingColumns=True)
+    with nothing_is_small(spark):
+        snapshots.refresh_snapshots(logs, str(tmp_path), initial=initial, target_names=[])
+    assert len(list(tmp_path.glob("*/target_id=1/*.csv"))) > 1
+    stored = sorted(snapshots.read_snapshots(spark, str(tmp_path)).select("row_id", "url").collect())
+    assert [row.url for row in stored] == [str(number) for number in range(400)]
+
+
 def test_a_stopped_crawl_resumes_to_the_same_result(spark, built, logs, tmp_path, monkeypatch, reports):
     saves, location = read_table(spark, built, "crawl_progress"), str(tmp_path / "stopped")
     whole = rows(resume.resume_crawls(logs, saves, str(tmp_path / "whole")))

@@ -4,6 +4,7 @@ The ensembles here have few trees; they must reach the same accuracy that is ask
 """
 
 import math
+from collections import Counter
 
 import numpy as np
 import pandas as pd
@@ -66,6 +67,20 @@ def test_ridge_cross_validation_equals_refitting(spark, tables):
     assert_rows(models.cross_validate_ridge(spark, tables), expected)
 
 
+def test_predicted_and_actual_prices_are_counted_by_band(spark, tables):
+    split = features.stratified_split(spark, tables).toPandas().sort_values("listing_id").split.to_numpy()
+    (x, y), is_test = ridge_inputs(tables), split == "test"
+    known = x[split == "train"]
+    x = (x - known.mean(axis=0)) / np.where(known.std(axis=0) > 0, known.std(axis=0), 1)
+    weights, intercept = slow_stats.ridge(x[split == "train"], y[split == "train"])
+    prices = np.c_[model_frame(tables).price_vnd[is_test], np.expm1(x[is_test] @ weights + intercept)]
+    expected = [
+        {"actual_from_vnd": 10 ** (actual / 20), "predicted_from_vnd": 10 ** (predicted / 20), "listings": n}
+        for (actual, predicted), n in Counter(map(tuple, np.floor(20 * np.log10(prices)).tolist())).items()
+    ]
+    assert_rows(models.predicted_vs_actual_prices(spark, tables), expected)
+
+
 @pytest.mark.parametrize(
     ("query", "learner"), [(models.forest_price_model, FOREST), (models.boosted_price_model, BOOSTING)]
 )

@@ -72,6 +72,14 @@ def test_labelled_listings(spark, tables):
     assert tuple(tier for _, tier in medians.sort_values(kind="stable").index) == SEGMENT_TIERS
 
 
+def test_the_density_map_counts_every_labelled_listing(spark, tables):
+    ads = segments.label_market_segments(spark, tables).toPandas()
+    ads = ads.assign(area_from=ads.area_clean // 5 * 5, price_per_m2_from=ads.price_per_m2_clean // 2e6 * 2e6)
+    cells = ads.groupby(["area_from", "price_per_m2_from", "cluster_tier"], as_index=False).is_outlier
+    expected = cells.agg(listings="size", n_outliers="sum").to_dict("records")
+    assert_rows(segments.segment_density_map(spark, tables), expected)
+
+
 def test_the_saved_segment_model_labels_alike(spark, built, tmp_path, reports):
     listings = read_table(spark, built, "model_listings")
     labelled = rows(label_segments(listings, str(tmp_path)))
