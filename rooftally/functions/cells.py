@@ -34,8 +34,9 @@ def texts(names: Iterable[str]) -> dict[str, Column]:
 
 def number(name: str) -> Column:
     """The cell as a finite double, else null."""
-    value = f"try_cast(`{name}` AS double)"
-    return F.expr(f"CASE WHEN `{name}` RLIKE r'{_DECIMAL}' AND abs({value}) < double('inf') THEN {value} END")
+    # The remainder by infinity keeps a finite number and turns an overflow into NaN, without parsing it twice.
+    finite = f"nanvl(try_cast(`{name}` AS double) % double('inf'), NULL)"
+    return F.expr(f"CASE WHEN `{name}` RLIKE r'{_DECIMAL}' THEN {finite} END")
 
 
 def with_numbers(frame: DataFrame, names: Iterable[str]) -> DataFrame:
@@ -59,6 +60,11 @@ def boolean(name: str) -> Column:
     return F.expr(rf"CASE WHEN `{name}` RLIKE r'(?i)\A(?:true|false)\z' THEN try_cast(`{name}` AS boolean) END")
 
 
+def is_true(name: str) -> Column:
+    """Whether the cell is the word `true` in any case; never null."""
+    return F.expr(rf"(`{name}` RLIKE r'(?i)\Atrue\z') <=> true")
+
+
 def date(name: str) -> Column:
     """The cell as a date if it is a possible one written exactly as dd/MM/yyyy, else null."""
     return F.expr(f"CASE WHEN `{name}` RLIKE r'{_DATE}' THEN try_to_date(`{name}`, 'dd/MM/yyyy') END")

@@ -76,7 +76,9 @@ def refresh_snapshots(
         for rows, is_new, order in ((earlier, False, "row_id"), (added, True, "fetch_id"))
     )
     # Ranges split a large target over as many tasks as it needs, with its files in the order of its rows.
-    snapshots = materialize(old.union(new).repartitionByRange(*_WRITING_ORDER))
+    # Their number is fixed, because merging them by size would leave one task to create thousands of files.
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    snapshots = materialize(old.union(new).repartitionByRange(tasks, *_WRITING_ORDER))
     with commits.commit() as folder:
         ordered = snapshots.sortWithinPartitions(*_WRITING_ORDER)
         write_csv(ordered.select("target_id", *LISTING_FIELDS), folder, partition_by=["target_id"])

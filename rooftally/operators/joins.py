@@ -15,7 +15,7 @@ _DEFAULT_BROADCAST_BYTES = 64 * 2**20
 _DEFAULT_SHARD_ROWS = 50_000
 # More shards than any shuffle has tasks would only add copies.
 _MAX_SHARDS = 200_000
-# Any key beyond the most frequent ones holds less than 1/100,000 of the rows and needs no salt.
+# This bounds the broadcast of hot keys to a few MB. Any further key holds under 1/100,000 of the rows.
 _MAX_HOT_KEYS = 100_000
 
 
@@ -62,25 +62,26 @@ def lookup(
 
     A table measured to be small is broadcast and the rows stay where they are. Otherwise both sides are
     shuffled, with the rows of each hot key dealt over as many shards as they need and only that key's
-    table rows copied to each shard. Finding the hot keys takes a pass over the rows, or over `keys` if
-    that is a cheaper way to the same key columns.
+    table rows copied to each shard. Rows with few keys, such as a stream's batch, first cut the table down
+    to those. Counting the keys takes a pass over the rows, or over `keys` if that has them more cheaply.
     """
     if isinstance(table, DataFrame):
         table = measure(table)
     if table.fits_broadcast:
         return rows.join(F.broadcast(table.frame), list(on), how)
 
-    hot_keys = F.broadcast(_hot_keys(rows if keys is None else keys, on))
+    used = _count_shards(rows if keys is None else keys, on)
+    hot_keys = F.broadcast(materialize(used.frame.where("_shards > 1").orderBy(F.desc("_shards")).limit(_MAX_HOT_KEYS)))
     shards = F.coalesce("_shards", F.lit(1))
 
-    def sharded(side: DataFrame, shard: Column) -> DataFrame:
-        keyed = side.withColumn("_key", F.xxhash64(*on)).join(hot_keys, "_key", "left")
-        return keyed.select(*side.columns, shard.alias("_shard"))
+    def sharded(hashed: DataFrame, shard: Column) -> DataFrame:
+        return hashed.join(hot_keys, "_key", "left").withColumn("_shard", shard).drop("_key", "_shards")
 
     # Equal keys hash alike only if their types agree.
     aligned = table.frame.withColumns({key: F.col(key).cast(rows.schema[key].dataType) for key in on})
-    dealt = sharded(rows, F.pmod(F.xxhash64(*rows.columns), shards))
-    copied = sharded(aligned, F.explode(F.sequence(F.lit(0), shards - 1)))
+    needed = prefilter(aligned.withColumn("_key", F.xxhash64(*on)), used, ["_key"])
+    dealt = sharded(rows.withColumn("_key", F.xxhash64(*on)), F.pmod(F.xxhash64(*rows.columns), shards))
+    copied = sharded(needed, F.explode(F.sequence(F.lit(0), shards - 1)))
     return dealt.join(copied, [*on, "_shard"], how).drop("_shard")
 
 
@@ -91,9 +92,8 @@ def prefilter(rows: DataFrame, wanted: Measured, on: Sequence[str]) -> DataFrame
     return rows.join(F.broadcast(wanted.frame.select(*on)), list(on), "left_semi")
 
 
-def _hot_keys(rows: DataFrame, on: Sequence[str]) -> DataFrame:
-    """The hashes of the keys that overflow one shard, and the shards each needs: 16 bytes a row."""
+def _count_shards(rows: DataFrame, on: Sequence[str]) -> Measured:
+    """The hash of each `_key` that occurs, and how many `_shards` its rows need."""
     shard_rows = int(rows.sparkSession.conf.get(SHARD_ROWS_SETTING, str(_DEFAULT_SHARD_ROWS)))
     shards = F.least(F.ceil(F.count("*") / shard_rows), F.lit(_MAX_SHARDS))
-    needs = rows.groupBy(F.xxhash64(*on).alias("_key")).agg(shards.alias("_shards"))
-    return materialize(needs.where("_shards > 1").orderBy(F.desc("_shards")).limit(_MAX_HOT_KEYS))
+    return measure(rows.groupBy(F.xxhash64(*on).alias("_key")).agg(shards.alias("_shards")))

@@ -21,8 +21,11 @@ def running_total(frame: DataFrame, order: Order, weight: Column, by: Sequence[s
     weighted = frame.withColumn("_weight", weight.cast("bigint"))
     blocks = _fix_blocks(weighted.repartitionByRange(*by, *order), by)
     sums = blocks.groupBy("_block").agg(F.sum("_weight").alias("_weight"), F.lit(0).alias("_origin"))
-    before = F.col("_offset") + _weight_before(Window.partitionBy("_block").orderBy(*order))
-    return blocks.join(_offsets(sums, by), "_block").select(*frame.columns, before.alias("before"), "total")
+    # Each block stays in a task of its own, where hashing would put several into one.
+    placed = blocks.withColumn("_no", F.col("_block._no")).repartitionById(max(blocks.rdd.getNumPartitions(), 1), "_no")
+    counted = placed.withColumn("_within", _weight_before(Window.partitionBy("_no", *by).orderBy(*order)))
+    before = F.col("_offset") + F.col("_within")
+    return counted.join(_offsets(sums, by), "_block").select(*frame.columns, before.alias("before"), "total")
 
 
 def with_position(frame: DataFrame, name: str, order: Order, by: Sequence[str] = (), start: int = 0) -> DataFrame:
@@ -30,9 +33,8 @@ def with_position(frame: DataFrame, name: str, order: Order, by: Sequence[str] =
     in_order = frame.repartitionByRange(*by, *order).sortWithinPartitions(*by, *order)
     blocks = _fix_blocks(in_order.withColumn("_serial", F.monotonically_increasing_id()), by)
     sums = blocks.groupBy("_block").agg(F.count("*").alias("_weight"), F.min("_serial").alias("_origin"))
-    offsets = measure(_offsets(sums, by)).for_join if by else _offsets(sums, by)
     position = F.col("_offset") + F.col("_serial") + start
-    return blocks.join(offsets, "_block").select(*frame.columns, position.alias(name))
+    return blocks.join(_offsets(sums, by), "_block").select(*frame.columns, position.alias(name))
 
 
 def _fix_blocks(ranged: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -49,7 +51,8 @@ def _offsets(sums: DataFrame, by: Sequence[str]) -> DataFrame:
     if by:
         group = Window.partitionBy(*(F.col("_block")[name] for name in by))
         offset = _weight_before(group.orderBy("_block._no")) - F.col("_origin")
-        return sums.select("_block", offset.alias("_offset"), F.sum("_weight").over(group).alias("total"))
+        offsets = sums.select("_block", offset.alias("_offset"), F.sum("_weight").over(group).alias("total"))
+        return measure(offsets).for_join
     blocks = sorted(sums.select("_block._no", "_weight", "_origin").collect())
     *earlier, total = accumulate((weight for _, weight, _ in blocks), initial=0)
     rows = [({"_no": number}, before - origin, total) for (number, _, origin), before in zip(blocks, earlier)]

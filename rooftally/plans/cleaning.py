@@ -60,19 +60,17 @@ class Fences:
 def conform(raw: DataFrame) -> DataFrame:
     """Type the listing cells and add `posted_on`, `crawled_ts` and `bad_cells`, the number that would not convert."""
     raw = raw.withColumns({name: F.lit(None).cast("string") for name in LISTING_FIELDS if name not in raw.columns})
-    typed = [name for name, kind in LISTING_TYPES.items() if kind != "string"]
-    filled = F.expr(" + ".join(f"int({name} IS NOT NULL)" for name in typed))
-    return (
-        raw.withColumns(cells.texts(LISTING_FIELDS))
-        .withColumn("_filled", filled)
-        .withColumns({name: cells.BY_TYPE[LISTING_TYPES[name]](name) for name in typed})
-        .select(
-            *(name for name in raw.columns if name not in LISTING_TYPES),
-            *LISTING_FIELDS,
-            cells.date("post_date").alias("posted_on"),
-            cells.timestamp("crawled_at").alias("crawled_ts"),
-            (F.col("_filled") - filled).alias("bad_cells"),
-        )
+    values = {name: cells.BY_TYPE[kind](name) for name, kind in LISTING_TYPES.items()}
+    converted = (name for name, kind in LISTING_TYPES.items() if kind != "string")
+    lost = F.array(*(F.isnull(values[name]) & F.isnotnull(cells.text(name)) for name in converted))
+    # A lambda keeps this projection out of whole-stage code, where it would be one method too large to compile.
+    bad_cells = F.size(F.filter(lost, lambda is_lost: is_lost))
+    return raw.select(
+        *(name for name in raw.columns if name not in LISTING_TYPES),
+        *(value.alias(name) for name, value in values.items()),
+        cells.date("post_date").alias("posted_on"),
+        cells.timestamp("crawled_at").alias("crawled_ts"),
+        bad_cells.alias("bad_cells"),
     )
 
 
@@ -236,5 +234,5 @@ def _clean_cell(name: str) -> Column:
     if name in DEFAULTED_TEXTS:
         return F.coalesce(cells.text(name), F.lit(UNKNOWN))
     if name in DEFAULTED_FLAGS:
-        return F.coalesce(cells.boolean(name), F.lit(False))
+        return cells.is_true(name)
     return cells.BY_TYPE[LISTING_TYPES[name]](name)

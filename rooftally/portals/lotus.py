@@ -122,11 +122,11 @@ def _spec_pairs(page: Elements) -> pa.Array:
     return page.find("div", ".re__pr-specs-content-item").each(label_and_value)
 
 
-def _route_specs(page: Column) -> Column:
+def _route_specs(page: Column) -> Fields:
     def routed(item: Column) -> Column:
         return item.withField("field", bind(F.lower(item["label"]), lambda label: classify(label, SPEC_KEYWORDS)))
 
-    return page.withField("specs", F.transform(page["specs"], routed))
+    return {"specs": F.transform(page["specs"], routed)}
 
 
 def _spec_fields(page: Column) -> Fields:
@@ -177,8 +177,8 @@ def _crumb_links(page: Elements) -> pa.Array:
     return crumbs.each(lambda crumb: pair(crumb.tight(), crumb.find("a", "[href]").href()))
 
 
-def _keep_places(page: Column) -> Column:
-    return page.withField("crumbs", F.filter(page["crumbs"], lambda text: ~F.lower(text).isin("", *NAVIGATION_CRUMBS)))
+def _keep_places(page: Column) -> Fields:
+    return {"crumbs": F.filter(page["crumbs"], lambda text: ~F.lower(text).isin("", *NAVIGATION_CRUMBS))}
 
 
 def _location_fields(page: Column) -> Fields:
@@ -200,8 +200,8 @@ def _description(page: Elements) -> pa.Array:
     return (page.find(".re__pr-description") | page.find(class_part="detail-content")).spaced().fill_null("")
 
 
-def _lower_texts(page: Column) -> Column:
-    return page.withField("lowered", F.lower(page["text"])).withField("description", F.lower(page["description"]))
+def _lower_texts(page: Column) -> Fields:
+    return {"lowered": F.lower(page["text"]), "description": F.lower(page["description"])}
 
 
 def _amenity_fields(page: Column) -> Fields:

@@ -52,7 +52,7 @@ PORTAL = Portal(
             "values": tight_texts(lambda page: page.find("div", class_part="infor-data")),
             "text": PAGE_TEXT,
         },
-        prepare=(classified("values", UNITS), lambda page: page.withField("text", F.lower(page["text"]))),
+        prepare=(classified("values", UNITS), lambda page: {"text": F.lower(page["text"])}),
         fields=_fields,
     ),
 )

@@ -20,12 +20,12 @@ def _table_cells(page: Elements) -> pa.Array:
     return page.find("table").find("tr").each(lambda row: row.find("td").each(Elements.tight))
 
 
-def _pair_cells(page: Column) -> Column:
+def _pair_cells(page: Column) -> Fields:
     def pairs(cells: Column) -> Column:
         both = (F.struct(F.get(cells, at).alias("label"), F.get(cells, at + 1).alias("value")) for at in (0, 2))
         return F.filter(F.array(*both), lambda item: item["value"].isNotNull())
 
-    return page.withField("table", F.flatten(F.transform(page["table"], pairs)))
+    return {"table": F.flatten(F.transform(page["table"], pairs))}
 
 
 def _fields(page: Column) -> Fields:

@@ -14,13 +14,14 @@ import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from rooftally.functions.arrays import Rule, bind, last_where
+from rooftally.functions.arrays import bind, last_where
 from rooftally.functions.markup import Elements
 from rooftally.functions.text import classify
 from rooftally.schema import LISTING_TYPES
 
 Selector = Callable[[Elements], Elements]
 Fields = dict[str, Column]
+Reading = Callable[[Column], Fields]
 
 PAIRS = "array<struct<label: string, value: string>>"
 
@@ -37,12 +38,13 @@ class Fragment:
 class PageRules:
     """Fragments of a page and the fields made from them.
 
-    `fields` receives the fragments as a struct, after `prepare` has added what several fields share.
+    `fields` receives the fragments as a struct. Work that several fields share goes into `prepare`, whose
+    results are added to that struct, or replace the fragments of the same name.
     """
 
     fragments: Mapping[str, Fragment]
-    fields: Callable[[Column], Fields]
-    prepare: tuple[Rule, ...] = ()
+    fields: Reading
+    prepare: tuple[Reading, ...] = ()
 
     @classmethod
     def ranked(cls, *parts: "PageRules") -> "PageRules":
@@ -66,7 +68,8 @@ class PageRules:
             absent = {name: F.expr(f"CAST(NULL AS {LISTING_TYPES[name]})") for name in names if name not in found}
             return F.struct(*((found | absent)[name].alias(name) for name in names))
 
-        return reduce(bind, (*self.prepare, assemble), page)
+        shared = (item for step in self.prepare for item in step(page).items())
+        return bind(reduce(lambda struct, item: struct.withField(*item), shared, page), assemble)
 
 
 @dataclass(frozen=True)
@@ -118,15 +121,15 @@ def pair(label: pa.Array, value: pa.Array) -> pa.Array:
     return pa.StructArray.from_arrays([label, value], ["label", "value"], mask=incomplete)
 
 
-def classified(fragment: str, keywords: Mapping[str, Sequence[str]]) -> Rule:
+def classified(fragment: str, keywords: Mapping[str, Sequence[str]]) -> Reading:
     """A preparation that turns each text of an array fragment into its `text`, `lowered` text and `kind`."""
 
     def describe(text: Column, lowered: Column) -> Column:
         return F.struct(text.alias("text"), lowered.alias("lowered"), classify(lowered, keywords).alias("kind"))
 
-    def prepare(page: Column) -> Column:
+    def prepare(page: Column) -> Fields:
         texts = page[fragment]
-        return page.withField(fragment, F.zip_with(texts, F.transform(texts, F.lower), describe))
+        return {fragment: F.zip_with(texts, F.transform(texts, F.lower), describe)}
 
     return prepare
 

@@ -10,6 +10,8 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     # Split skewed join partitions even where that costs the next aggregation a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # The JVM compiles no method beyond this size, so wider stages are better off without whole-stage code.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     # Free a checkpoint's files once no DataFrame refers to it.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording a Python call site for every Column makes wide projections several times slower to build.

@@ -44,25 +44,26 @@ def read_exports(
     Columns are matched by normalised header name, the leftmost winning. Missing cells, absent columns and
     the end of a short record are null.
     """
-    listing = spark.read.format("binaryFile").load(paths, pathGlobFilter=pattern)
+    files = spark.read.format("binaryFile").load(paths, pathGlobFilter=pattern)
     size = F.col("_metadata.file_size")
     # File metadata is URI-encoded, where a plus sign stands for itself.
     file_name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B"))).alias("file_name")
 
-    whole = spark.read.schema("content string").text(paths, wholetext=True, pathGlobFilter=pattern)
-    records = _records_of_files(whole.where(size <= whole_file_bytes).select(file_name, "content"))
-    if not listing.where(F.col("length") > whole_file_bytes).isEmpty():
+    whole = files.where(size <= whole_file_bytes).select(file_name, F.col("content").cast("string"))
+    records = _records_of_files(whole)
+    if not files.where(size > whole_file_bytes).isEmpty():
         lines = spark.read.schema("line string").text(paths, lineSep="\n", pathGlobFilter=pattern)
         place = F.struct("_metadata.file_block_start", F.monotonically_increasing_id()).alias("place")
         oversized = materialize(lines.where(size > whole_file_bytes).select(file_name, place, "line"))
         records = records.unionByName(_records_of_lines(oversized))
 
     picked = F.transform("positions", lambda position: _unquote(F.get("cells", position)))
+    present = F.transform(picked, lambda cell: F.when(~cell.isin(*cells.MISSING_TEXTS), cell))
+    fields = (f"get(fields, {index}) AS {name}" for index, name in enumerate(LISTING_FIELDS))
     return (
         records.withColumn("cells", _cells(F.col("record")))
-        .select("file_name", "record_no", picked.alias("fields"))
-        .selectExpr("file_name", "record_no", *(f"fields[{i}] AS {name}" for i, name in enumerate(LISTING_FIELDS)))
-        .withColumns(cells.texts(LISTING_FIELDS))
+        .select("file_name", "record_no", present.alias("fields"))
+        .selectExpr("file_name", "record_no", *fields)
     )
 
 
