@@ -145,7 +145,11 @@ class Elements:
 
 
 def parse(html: pa.Array) -> Elements:
-    """Each page, which must be valid UTF-8 and not null, as one element."""
+    """Each of the non-null pages as one element. Bytes that are no UTF-8 become replacement characters."""
+    try:
+        html.validate(full=True)
+    except pa.ArrowInvalid:
+        html = pa.array(page.decode(errors="replace") for page in html.cast(pa.binary()).to_pylist())
     markup = Markup(html)
     return Elements(markup, len(html), np.arange(len(html)), markup.page_bounds[:-1], markup.page_bounds[1:] - 1)
 

@@ -78,7 +78,7 @@ def cut_fragments(
             # Slices bound the working memory and let the JVM convert fields while the next pages are cut.
             yield from (cut(batch.slice(start, _PAGES_AT_ONCE)) for start in range(0, len(batch), _PAGES_AT_ONCE))
 
-    return pages.withColumn("html", F.make_valid_utf8("html")).mapInArrow(cut_batches, ddl(kept | added))
+    return pages.mapInArrow(cut_batches, ddl(kept | added))
 
 
 def element_texts(pages: DataFrame, mark: str) -> DataFrame:
