@@ -74,6 +74,11 @@ def _start_page(text: str) -> tuple[str, int]:
     return name, int(page)
 
 
+def _setting(text: str) -> tuple[str, str]:
+    name, value = text.split("=", 1)
+    return name, value
+
+
 def _publish_query(run: Run) -> DataFrame:
     return publish_table(named_queries()[run.args.name](run.spark, run.args.input), run.output)
 
@@ -81,6 +86,7 @@ def _publish_query(run: Run) -> DataFrame:
 _OPTIONS = {
     "name": {"choices": list(named_queries()), "metavar": "NAME", "help": "one of: %(choices)s"},
     "--output": {"required": True, "help": "where the job commits its results"},
+    "--conf": {"action": "append", "type": _setting, "default": [], "metavar": "KEY=VALUE", "help": "a Spark setting"},
     "--input": {"required": True, "help": "the input folder; unless said otherwise, it holds <table>.parquet"},
     "--target": {"action": "append", "help": "refresh only the target of this name; may be repeated"},
     "--start-page": {"action": "append", "type": _start_page, "default": [], "metavar": "TARGET=PAGE"},
@@ -230,11 +236,11 @@ def main(argv: Sequence[str] | None = None) -> None:
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
     for name, job in JOBS.items():
         command = commands.add_parser(name, help=job.summary, description=job.summary)
-        for option in (*job.options, "--output"):
+        for option in (*job.options, "--output", "--conf"):
             command.add_argument(option, **_OPTIONS[option])
     args = parser.parse_args(argv)
 
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("rooftally").setLevel(logging.INFO)
-    spark = SparkSession.getActiveSession() or build_session(f"rooftally {args.job}")
+    spark = SparkSession.getActiveSession() or build_session(f"rooftally {args.job}", dict(args.conf))
     report_rows("Result", JOBS[args.job].run(Run(spark, args)), limit=5)

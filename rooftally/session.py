@@ -12,6 +12,8 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # The JVM compiles no method beyond this size, so wider stages are better off without whole-stage code.
     "spark.sql.codegen.hugeMethodLimit": "8000",
+    # Streams and iterative jobs repeat their plans, so their generated code is worth keeping.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     # Free a checkpoint's files once no DataFrame refers to it.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording a Python call site for every Column makes wide projections several times slower to build.
