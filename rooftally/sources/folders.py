@@ -35,6 +35,10 @@ class Folder:
     def exists(self) -> bool:
         return self._system.exists(self._root)
 
+    def n_bytes(self) -> int:
+        """The size of the file at this path, or of all files below it."""
+        return self._system.getContentSummary(self._root).getLength()
+
     def uri(self) -> str:
         """The path with its scheme and authority, for clients other than Spark."""
         return self._system.makeQualified(self._root).toUri().toASCIIString()
