@@ -1,7 +1,7 @@
 """From text cells to one typed, plausible, outlier-free row per advertised property.
 
 Whether a row is a duplicate, invalid or an outlier depends only on its four key cells. All of that is
-therefore decided on those columns alone, and the wide rows are then picked by their ids.
+therefore decided on those columns alone, and the wide rows are filtered before they are picked by their ids.
 """
 
 from collections.abc import Sequence
@@ -122,6 +122,7 @@ def file_overlap(raw: DataFrame) -> DataFrame:
     file_sets = holders.agg(F.sort_array(F.collect_set("source_file")).alias("files")).groupBy("files").count()
     pairs = materialize(
         file_sets.withColumn("file_a", F.explode("files"))
+        .repartition("file_a", "files")
         .withColumn("file_b", F.explode("files"))
         .groupBy("file_a", "file_b")
         .agg(F.sum("count").alias("shared_properties"))
@@ -172,7 +173,8 @@ def clean(raw: DataFrame, order: Sequence[str] = ("row_id",)) -> tuple[DataFrame
     properties = valid_properties(keyed, order)
     fences = Fences.of(properties)
     survivors = measure(properties.where(fences.admit()).select(*order))
-    kept = keyed.join(survivors.for_join, list(order), "left_semi").select(*raw.columns)
+    plausible = valid_rows(keyed).where(fences.admit()).select(*raw.columns)
+    kept = plausible.join(survivors.for_join, list(order), "left_semi").select(*raw.columns)
     values = {name: _clean_cell(name) for name in raw.columns if name in LISTING_TYPES and name not in PROPERTY_KEY}
     values["price_per_m2_clean"] = F.bround("unit_price", 2)
     return _priced(kept).withColumns(values).drop("unit_price"), fences

@@ -5,7 +5,7 @@ import re
 import pytest
 
 from rooftally.operators.joins import lookup
-from rooftally.plans.cleaning import valid_rows, with_property_key
+from rooftally.plans.cleaning import clean, valid_rows, with_property_key
 from rooftally.plans.extraction import first_listings
 from rooftally.queries import named_queries
 from rooftally.sources.tables import read_table
@@ -51,3 +51,11 @@ def test_a_table_beyond_the_limit_is_not_broadcast(spark, plan_of):
     assert "BroadcastHashJoin [id#" in plan_of(lookup(rows, table, ["id"]))
     with nothing_is_small(spark):
         assert "SortMergeJoin [id#" in plan_of(lookup(rows, table, ["id"]))
+
+
+def test_wide_rows_are_filtered_before_they_are_shuffled(spark, built, plan_of):
+    with nothing_is_small(spark):
+        table, fences = clean(read_table(spark, built, "raw_listings"))
+        below_exchange = plan_of(table).split("FileScan")[0].rsplit("Exchange", 1)[1]
+    assert "<= 1000.0" in below_exchange and "<= 5.0E11" in below_exchange
+    assert fences.upper_bound in map(float, re.findall(r"<= ([0-9.E]+)", below_exchange))
