@@ -116,7 +116,7 @@ def test_link_targets_are_read_from_the_right_attribute():
 
 @pytest.mark.parametrize(("write", "read"), [(write_csv, read_csv), (write_json, read_json)])
 def test_written_files_read_back_unchanged(spark, tmp_path, write, read):
-    pieces = [*AWKWARD_TEXTS, "", '"', '""', ",", "\r", "\n", " ", "\0", "\ufeff", "\u2028", "null"]
+    pieces = [*AWKWARD_TEXTS, "", '"', '""', ",", "\r", "\n", " ", "\0", "\ufeff", "\uffff", "\u2028", "null"]
     texts = [None, *(first + second for first in pieces for second in pieces), "dài " * 20_000]
     numbers = [None, 0.1, -1e-300, 123456789012.345]
     records = [(text, numbers[index % 4], [None, True, False][index % 3], text) for index, text in enumerate(texts)]
