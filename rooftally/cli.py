@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from rooftally.jobs import cleaning, ingestion, market, resume, segments, snapshots, training
-from rooftally.jobs.reporting import report_rows
+from rooftally.jobs.reporting import log_rows
 from rooftally.plans.pricing import PriceModel
 from rooftally.queries import named_queries
 from rooftally.session import build_session
@@ -33,6 +33,12 @@ class Run:
     def logs(self) -> CrawlLogs:
         return CrawlLogs.read(self.spark, self.args.input)
 
+    @property
+    def store(self) -> DataFrame:
+        """The listing store, together with what `ingest` has added to it in `--ingested`."""
+        initial = self.table("raw_listings")
+        return ingestion.whole_store(initial, self.args.ingested) if self.args.ingested else initial
+
     @property
     def portal_rows(self) -> tuple[DataFrame, DataFrame]:
         """The listing store, or the registered files in `--exports`, and the portals."""
@@ -92,6 +98,7 @@ _OPTIONS = {
     "--start-page": {"action": "append", "type": _start_page, "default": [], "metavar": "TARGET=PAGE"},
     "--keep-unidentified": {"action": "store_true", "help": "keep every row without a post id, not just the first"},
     "--exports": {"help": "read each portal's CSV export from this folder, in place of the listing store"},
+    "--ingested": {"help": "the output of `ingest`, whose ads then count as part of the listing store"},
     "--legs": {"type": int, "default": 1, "help": "how many times to commit along the way"},
     "--model": {"required": True, "help": "the output location of a training job"},
     "--watch": {"required": True, "help": "the folder in which files arrive"},
@@ -144,8 +151,8 @@ JOBS = {
     ),
     "clean": Job(
         "clean the listing store",
-        _BATCH,
-        lambda run: cleaning.clean_store(run.table("raw_listings"), run.output),
+        (*_BATCH, "--ingested"),
+        lambda run: cleaning.clean_store(run.store, run.output),
     ),
     "clean-files": Job(
         "clean a folder of data-*.csv exports",
@@ -153,7 +160,7 @@ JOBS = {
         lambda run: cleaning.clean_export_folder(run.spark, run.args.input, run.output),
     ),
     "model-input": Job(
-        "keep the modelling columns of the output of `clean`",
+        "keep the modelling columns of the output of `clean` or `clean-files`",
         _BATCH,
         lambda run: cleaning.write_model_input(run.spark, run.args.input, run.output),
     ),
@@ -184,8 +191,8 @@ JOBS = {
     ),
     "train-from-store": Job(
         "clean the listing store and train a price model on it",
-        _BATCH,
-        lambda run: training.train_from_store(run.table("raw_listings"), run.output),
+        (*_BATCH, "--ingested"),
+        lambda run: training.train_from_store(run.store, run.output),
     ),
     "score": Job(
         "price the listings of a model input with a saved model",
@@ -243,4 +250,4 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("rooftally").setLevel(logging.INFO)
     spark = SparkSession.getActiveSession() or build_session(f"rooftally {args.job}", dict(args.conf))
-    report_rows("Result", JOBS[args.job].run(Run(spark, args)), limit=5)
+    log_rows("Result", JOBS[args.job].run(Run(spark, args)), limit=5)

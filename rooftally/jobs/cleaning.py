@@ -3,17 +3,18 @@
 import logging
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from rooftally.functions import cells
-from rooftally.jobs.reporting import Audit, report_rows
+from rooftally.jobs.reporting import Audit, log_rows, publish_report
 from rooftally.operators.ordering import with_position
 from rooftally.plans.cleaning import Fences, clean
-from rooftally.runtime import materialize
+from rooftally.runtime import scratch_folder, small_frame
 from rooftally.schema import MODEL_INPUT_TYPES
 from rooftally.sources.exports import read_exports
-from rooftally.sources.folders import Commits
+from rooftally.sources.folders import Commits, Folder
 from rooftally.sources.formats import read_csv, read_csv_cells, write_csv
 from rooftally.sources.tables import publish_table
 
@@ -21,41 +22,58 @@ log = logging.getLogger(__name__)
 
 PREVIEW_ROWS = 5
 
+_CSV_SCHEMA = "schema.json"
+
 
 def clean_store(raw: DataFrame, location: str, order: Sequence[str] = ("row_id",)) -> DataFrame:
     """Clean a table of listing cells, commit it as Parquet in `location` and return it as stored."""
     table, fences = clean(raw, order)
     audit = Audit(table)
     stored = publish_table(audit.frame, location)
-    _report_cleaning(audit, fences, stored.orderBy(*order))
+    _report_cleaning(location, audit, fences, stored.orderBy(*order))
     return stored
 
 
 def clean_export_folder(spark: SparkSession, exports: str, location: str) -> DataFrame:
-    """Clean a folder of CSV exports, commit `listings` and `records_per_file` as CSV and return the listings."""
-    order = ("file_name", "record_no")
-    records = materialize(read_exports(spark, exports))
-    per_file = records.groupBy("file_name").agg(F.count("*").alias("records"))
-    table, fences = clean(records, order)
+    """Clean a folder of CSV exports, as `clean_exports` does."""
+    return clean_exports(read_exports(spark, exports), location)
+
+
+def clean_exports(records: DataFrame, location: str) -> DataFrame:
+    """Clean the records of CSV exports, commit `listings` and `records_per_file` as CSV and return the listings."""
+    spark, order = records.sparkSession, ("file_name", "record_no")
+    # Staged as Parquet, the records are parsed once, and each later pass reads only its own columns.
+    staged = publish_table(records, scratch_folder(spark, "records"))
+    per_file = staged.groupBy("file_name").agg(F.count("*").alias("records"))
+    table, fences = clean(staged, order)
     audit = Audit(table)
     with Commits(spark, location).commit() as folder:
         write_csv(audit.frame, f"{folder}/listings")
         write_csv(per_file, f"{folder}/records_per_file")
-    stored = read_csv(spark, f"{folder}/listings", table.schema)
-    report_rows("Records read from the largest files", per_file.orderBy(F.desc("records"), "file_name"))
-    _report_cleaning(audit, fences, stored.orderBy(*order))
+        Folder(spark, folder).write_json(_CSV_SCHEMA, table.schema.jsonValue())
+    stored = read_clean_table(spark, location)
+    log_rows("Records read from the largest files", per_file.orderBy(F.desc("records"), "file_name"))
+    _report_cleaning(location, audit, fences, stored.orderBy(*order))
     return stored
 
 
+def read_clean_table(spark: SparkSession, location: str) -> DataFrame:
+    """The table that `clean_store` or `clean_exports` last committed in `location`, with its types."""
+    folder = Commits(spark, location).latest()
+    if not Folder(spark, f"{folder}/{_CSV_SCHEMA}").exists():
+        return spark.read.parquet(folder)
+    return read_csv(spark, f"{folder}/listings", StructType.fromJson(Folder(spark, folder).read_json(_CSV_SCHEMA)))
+
+
 def write_model_input(spark: SparkSession, clean_location: str, location: str, keys: Sequence[str] = ()) -> DataFrame:
     """Commit `keys` and those modelling columns that the stored clean table has as CSV, and return them as stored."""
-    table = spark.read.parquet(Commits(spark, clean_location).latest())
+    table = read_clean_table(spark, clean_location)
     audit = Audit(table.select(*keys, *(name for name in MODEL_INPUT_TYPES if name in table.columns)))
     with Commits(spark, location).commit() as folder:
         write_csv(audit.frame, folder)
     stored = read_csv(spark, folder, audit.frame.schema)
     log.info("Model input: %d rows; columns kept and their nulls: %s", audit.n_rows, audit.nulls)
-    report_rows("First rows", stored, PREVIEW_ROWS)
+    _report_table(location, audit, stored)
     return stored
 
 
@@ -73,7 +91,7 @@ def read_model_input(spark: SparkSession, path: str) -> DataFrame:
     return with_position(copies, "listing_id", [*names, "_copy"], start=1).select("listing_id", *names)
 
 
-def _report_cleaning(audit: Audit, fences: Fences, ordered: DataFrame) -> None:
+def _report_cleaning(location: str, audit: Audit, fences: Fences, ordered: DataFrame) -> None:
     log.info("Clean table: %d rows; nulls per column: %s", audit.n_rows, audit.nulls)
     log.info(
         "Price per m² kept from %s to %s VND; %d outliers removed",
@@ -81,4 +99,15 @@ def _report_cleaning(audit: Audit, fences: Fences, ordered: DataFrame) -> None:
         fences.upper_bound,
         fences.n_valid - audit.n_rows,
     )
-    report_rows("First rows", ordered, PREVIEW_ROWS)
+    bounds = {"lower_bound": fences.lower_bound, "upper_bound": fences.upper_bound}
+    figures = {name: F.lit(bound).cast("double") for name, bound in bounds.items()}
+    _report_table(location, audit, ordered, **figures, outliers_removed=F.lit(fences.n_valid - audit.n_rows))
+
+
+def _report_table(location: str, audit: Audit, rows: DataFrame, **figures: Column) -> None:
+    """Commit the reports `first_rows` and `summary`: the row count, the nulls of each column and further figures."""
+    spark = rows.sparkSession
+    summary = small_frame(spark, [(audit.n_rows, audit.nulls)], "n_rows bigint, nulls map<string, bigint>")
+    reports = {"summary": summary.withColumns(figures), "first_rows": rows.limit(PREVIEW_ROWS)}
+    for name, report in reports.items():
+        publish_report(location, name, report)

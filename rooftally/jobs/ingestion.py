@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rooftally.functions import cells
-from rooftally.jobs.reporting import report_rows
+from rooftally.jobs.reporting import publish_report
+from rooftally.operators.ordering import with_position
 from rooftally.plans.crawl import pending_pages, target_links
-from rooftally.plans.extraction import with_listings
+from rooftally.plans.extraction import with_listings, with_source
 from rooftally.runtime import small_frame
 from rooftally.schema import LISTING_FIELDS, LISTING_SCHEMA, LISTING_TEXT_SCHEMA
 from rooftally.sources.folders import Commits, Folder
@@ -26,6 +27,13 @@ def read_store(spark: SparkSession, store: str) -> DataFrame:
     return read_csv(spark, store, LISTING_TEXT_SCHEMA)
 
 
+def whole_store(initial: DataFrame, store: str) -> DataFrame:
+    """The `initial` listings, then those that were ingested into `store`, with further row ids and it as their file."""
+    first_id = (initial.agg(F.max("row_id")).first()[0] or 0) + 1
+    ingested = with_position(read_store(initial.sparkSession, store), "row_id", ["url"], start=first_id)
+    return initial.unionByName(ingested.withColumn("source_file", F.lit(store)), allowMissingColumns=True)
+
+
 def ingest_portals(logs: CrawlLogs, store: str, initial: DataFrame | None = None) -> DataFrame:
     """Append the ads on the targets' result pages that are fetched but not stored yet, and return them.
 
@@ -41,9 +49,9 @@ def ingest_portals(logs: CrawlLogs, store: str, initial: DataFrame | None = None
         return urls.where(cells.text("url").isNotNull()).distinct()
 
     wanted = target_links(logs).select("url").distinct().join(stored_urls(), "url", "left_anti")
-    added = with_listings(wanted, logs.detail_pages)
+    added = with_source(with_listings(wanted, logs.detail_pages))
     write_csv(added.select(*LISTING_FIELDS), store, append=True)
-    report_rows("Listing store", stored_urls().agg(F.count("*").alias("stored_urls")))
+    publish_report(store, "stored_urls", stored_urls().agg(F.count("*").alias("stored_urls")))
     return added
 
 

@@ -1,12 +1,18 @@
-"""Run reports. They go to the `rooftally` logger, and cost extra Spark work only if it would show them."""
+"""Run reports. Each is committed whole beside the job's output, and its first rows go to the `rooftally` logger."""
 
 import logging
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from rooftally.sources.folders import Commits
+from rooftally.sources.tables import publish_table
+
 log = logging.getLogger(__name__)
 
+# Readers of the output skip a folder whose name starts with an underscore.
+_REPORTS = "_reports"
+
 
 class Audit:
     """The row count and the nulls per column of `frame`, gathered while it is being written."""
@@ -26,7 +32,17 @@ class Audit:
         return {name: n_rows - count for name, count in zip(self.frame.columns, filled, strict=True)}
 
 
-def report_rows(title: str, frame: DataFrame, limit: int = 50) -> None:
+def publish_report(location: str, name: str, report: DataFrame) -> None:
+    """Commit all rows of a report on the output in `location`."""
+    log_rows(name, publish_table(report, f"{location}/{_REPORTS}/{name}"))
+
+
+def read_report(spark: SparkSession, location: str, name: str) -> DataFrame:
+    """The latest report of that name on the output in `location`."""
+    return spark.read.parquet(Commits(spark, f"{location}/{_REPORTS}/{name}").latest())
+
+
+def log_rows(title: str, frame: DataFrame, limit: int = 50) -> None:
     """Log the first `limit` rows of `frame`."""
     if log.isEnabledFor(logging.INFO):
         log.info("%s:\n%s", title, "\n".join(f"  {row.asDict()}" for row in frame.take(limit)))

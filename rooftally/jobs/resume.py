@@ -11,7 +11,7 @@ from datetime import UTC, datetime
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rooftally.jobs.reporting import report_rows
+from rooftally.jobs.reporting import publish_report
 from rooftally.operators.profiling import fill_rates
 from rooftally.plans.crawl import TARGET_URL, main_portal_targets, resume_queue
 from rooftally.plans.extraction import with_listings
@@ -57,7 +57,7 @@ def resume_crawls(logs: CrawlLogs, saves: DataFrame, location: str, legs: int =
         progress = read_progress(spark, location)
 
     records = read_records(spark, location)
-    report_rows("Filled fields", fill_rates(records, LISTING_FIELDS).where("n_filled > 0"))
+    publish_report(location, "filled_fields", fill_rates(records, LISTING_FIELDS).where("n_filled > 0"))
     failed = progress.where("status = 'failed'")
     return records.withColumn("status", F.lit("saved")).unionByName(failed, allowMissingColumns=True)
 

@@ -1,6 +1,7 @@
 """Per-target snapshots of the main portal: refreshing them from the fetch logs and merging them."""
 
 import logging
+import posixpath
 from collections.abc import Collection, Mapping
 from dataclasses import replace
 from datetime import UTC, datetime
@@ -9,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rooftally.functions.text import first_true
-from rooftally.jobs.reporting import Audit, report_rows
+from rooftally.jobs.reporting import Audit, publish_report
 from rooftally.operators.joins import lookup
 from rooftally.operators.ordering import with_position
 from rooftally.plans.cleaning import first_posts, with_price_per_m2
@@ -24,7 +25,8 @@ from rooftally.sources.tables import CrawlLogs
 
 log = logging.getLogger(__name__)
 
-_SNAPSHOT_SCHEMA = f"target_id bigint, {LISTING_SCHEMA}"
+_MANIFEST = "manifest"
+_MANIFEST_SCHEMA = "target_id bigint, version string, listings bigint"
 _WRITING_ORDER = ("target_id", "is_new", "row_id")
 
 
@@ -33,14 +35,7 @@ def read_snapshots(spark: SparkSession, location: str) -> DataFrame:
 
     `row_id` follows the order of writing and decides between a target's repeated posts.
     """
-    commits = Commits(spark, location)
-    if not commits.paths():
-        return small_frame(spark, [], f"row_id bigint, {_SNAPSHOT_SCHEMA}")
-    # File names begin with the number of their task, which outgrows its padding in very large writes.
-    file_name = F.col("_metadata.file_name")
-    place = F.struct(F.length(file_name), file_name, F.monotonically_increasing_id())
-    stored = read_csv(spark, commits.latest(), _SNAPSHOT_SCHEMA).withColumn("place", place)
-    return with_position(stored, "row_id", ["target_id", "place"]).select("row_id", "target_id", *LISTING_FIELDS)
+    return _numbered(_scan(location, _manifest(spark, location)))
 
 
 def refresh_snapshots(
@@ -55,36 +50,39 @@ def refresh_snapshots(
 
     `initial` stands in for the snapshots while `location` has none. `target_names` limits the refresh to
     some targets, the others being carried over, and `start_pages` overrides start pages by target name.
-    All snapshots are committed together as `target_id=<id>` folders of CSV, so a stop leaves the previous set.
+    Only the targets that gain rows are written, as `target_id=<id>` folders of CSV. They are committed together with
+    a manifest of the version that holds each target, so a stop leaves the previous set. The report is `targets`.
     """
     spark = logs.targets.sparkSession
-    commits = Commits(spark, location)
+    commits, manifest = Commits(spark, location), _manifest(spark, location)
     targets = main_portal_targets(logs.targets)
-    if initial is None or commits.paths():
-        earlier = read_snapshots(spark, location)
-    else:
-        earlier = lookup(initial, targets.select("target_id"), ["target_id"], "left_semi")
-
     chosen = _choose(targets, target_names, start_pages)
-    found = target_links(replace(logs, targets=chosen))
-    wanted = found.join(earlier.select(*TARGET_URL).distinct(), list(TARGET_URL), "left_anti")
-    named = lookup(wanted, chosen.select("target_id", "target_name"), ["target_id"])
-    added = with_listings(named, logs.detail_pages, [lotus.PORTAL]).withColumn("source", F.col("target_name"))
+    is_stored = initial is None or bool(commits.paths())
+
+    def stored(wanted: DataFrame, how: str = "left_semi") -> DataFrame:
+        return _scan(location, manifest.join(wanted.select("target_id").distinct(), "target_id", how))
 
+    earlier = stored(chosen) if is_stored else lookup(initial, targets.select("target_id"), ["target_id"], "left_semi")
+    added = _new_listings(replace(logs, targets=chosen), earlier)
+    carried = _numbered(stored(added)) if is_stored else earlier
     old, new = (
         rows.select("target_id", F.lit(is_new).alias("is_new"), F.col(order).alias("row_id"), *LISTING_FIELDS)
-        for rows, is_new, order in ((earlier, False, "row_id"), (added, True, "fetch_id"))
+        for rows, is_new, order in ((carried, False, "row_id"), (added, True, "fetch_id"))
     )
     # Ranges split a large target over as many tasks as it needs, with its files in the order of its rows.
     # Their number is fixed, because merging them by size would leave one task to create thousands of files.
     tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    snapshots = materialize(old.union(new).repartitionByRange(tasks, *_WRITING_ORDER))
+    changed = materialize(old.union(new).repartitionByRange(tasks, *_WRITING_ORDER))
+    sizes = materialize(changed.groupBy("target_id").agg(F.expr("count(*) listings"), F.expr("count_if(is_new) new")))
+    untouched = manifest.join(sizes, "target_id", "left_anti").withColumn("new", F.lit(0))
     with commits.commit() as folder:
-        ordered = snapshots.sortWithinPartitions(*_WRITING_ORDER)
+        ordered = changed.sortWithinPartitions(*_WRITING_ORDER)
         write_csv(ordered.select("target_id", *LISTING_FIELDS), folder, partition_by=["target_id"])
-    sizes = snapshots.groupBy("target_id").agg(F.count("*").alias("listings"), F.count_if("is_new").alias("new"))
-    report_rows("Listings per target, largest first", sizes.orderBy(F.desc("listings"), "target_id"), limit=1000)
-    return snapshots.drop("row_id")
+        current = sizes.withColumn("version", F.lit(posixpath.basename(folder))).unionByName(untouched)
+        current.drop("new").write.parquet(f"{folder}/{_MANIFEST}")
+    publish_report(location, "targets", current.drop("version"))
+    others = stored(sizes, "left_anti").drop("place").withColumn("is_new", F.lit(False))
+    return changed.drop("row_id").unionByName(others)
 
 
 def merge_snapshots(
@@ -98,6 +96,37 @@ def merge_snapshots(
     return read_csv(snapshots.sparkSession, path, audit.frame.schema)
 
 
+def _manifest(spark: SparkSession, location: str) -> DataFrame:
+    commits = Commits(spark, location)
+    if not commits.paths():
+        return small_frame(spark, [], _MANIFEST_SCHEMA)
+    return spark.read.schema(_MANIFEST_SCHEMA).parquet(f"{commits.latest()}/{_MANIFEST}")
+
+
+def _scan(location: str, manifest: DataFrame) -> DataFrame:
+    """The snapshots in the manifest, with each row's `place`. Only the names of their folders are collected."""
+    folders = [f"{location}/{row.version}/target_id={row.target_id}" for row in manifest.collect()]
+    if not folders:
+        return small_frame(manifest.sparkSession, [], f"target_id bigint, place bigint, {LISTING_SCHEMA}")
+    # File names begin with the number of their task, which outgrows its padding in very large writes.
+    file_name = F.col("_metadata.file_name")
+    place = F.struct(F.length(file_name), file_name, F.monotonically_increasing_id())
+    target = F.regexp_extract("_metadata.file_path", "target_id=(-?[0-9]+)/[^/]+$", 1).cast("bigint")
+    rows = read_csv(manifest.sparkSession, folders, LISTING_SCHEMA)
+    return rows.select(target.alias("target_id"), place.alias("place"), *LISTING_FIELDS)
+
+
+def _numbered(scanned: DataFrame) -> DataFrame:
+    return with_position(scanned, "row_id", ["target_id", "place"]).select("row_id", "target_id", *LISTING_FIELDS)
+
+
+def _new_listings(logs: CrawlLogs, earlier: DataFrame) -> DataFrame:
+    """The fetched ads on each target's result pages that its `earlier` snapshot lacks."""
+    wanted = target_links(logs).join(earlier.select(*TARGET_URL).distinct(), list(TARGET_URL), "left_anti")
+    named = lookup(wanted, logs.targets.select("target_id", "target_name"), ["target_id"])
+    return with_listings(named, logs.detail_pages, [lotus.PORTAL]).withColumn("source", F.col("target_name"))
+
+
 def _choose(targets: DataFrame, names: Collection[str] | None, start_pages: Mapping[str, int] | None) -> DataFrame:
     name = F.col("target_name")
     if names is not None:

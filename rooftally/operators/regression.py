@@ -1,7 +1,7 @@
 """Ridge, random forest and gradient boosting behind one interface.
 
-A learner holds settings and has `fit`, `fold_scores` and `load`. What it fits has `predict`, which adds a
-`prediction` column, and `save`.
+A learner holds settings and has `fit`, `fold_scores` and `load`; `fits_at_once` says how many of its fits may
+run side by side. What it fits has `predict`, which adds a `prediction` column, and `save`.
 """
 
 import math
@@ -23,9 +23,22 @@ from rooftally.runtime import concurrently, materialize, spread
 from rooftally.sources.folders import Folder
 
 _DESCRIPTION = "model.json"
-# Tree learners exchange one histogram per node and partition, so partitions should be neither tiny nor huge.
-_LEAST_PARTITION_ROWS = 20_000
-_MOST_PARTITION_ROWS = 1_000_000
+# Both tree learners look for splits among so many quantiles of each feature.
+BINS = 256
+PARTITION_ROWS_SETTING = "spark.rooftally.trainingPartitionRows"
+# Tree learners exchange one histogram per node and partition, so partitions should not be small.
+_DEFAULT_PARTITION_ROWS = 250_000
+
+
+def arranged(rows: DataFrame, key: str) -> DataFrame:
+    """Store training rows in an order that follows from their unique `key` alone. All fits can share the result.
+
+    Tree learners draw their samples by position. This makes a model independent of the number of cores and of the
+    layout of the input, and gives a partition the same rows again after an executor is lost.
+    """
+    partition_rows = int(rows.sparkSession.conf.get(PARTITION_ROWS_SETTING, str(_DEFAULT_PARTITION_ROWS)))
+    partitions = max(math.ceil(rows.count() / partition_rows), 1)
+    return materialize(rows.repartition(partitions, key).sortWithinPartitions(key))
 
 
 def r_squared(target: str) -> Column:
@@ -83,6 +96,7 @@ class Ridge:
     """Least squares on standardised features, plus `penalty` times the squared weights. Solved exactly."""
 
     name: ClassVar[str] = "Ridge Regression"
+    fits_at_once: ClassVar[int] = 2
     penalty: float = 10.0
 
     def fit(self, rows: DataFrame, features: Sequence[str], target: str) -> LinearModel:
@@ -123,16 +137,14 @@ class Ridge:
 
 class _TreeLearner(ABC):
     model_class: ClassVar[type]
-    folds_at_once: ClassVar[int]
+    fits_at_once: ClassVar[int]
 
     def fit(self, rows: DataFrame, features: Sequence[str], target: str) -> TreeModel:
-        n_rows, cores = rows.count(), rows.sparkSession.sparkContext.defaultParallelism
-        if not n_rows:
+        """Grow the trees on rows that are `arranged`."""
+        if rows.isEmpty():
             raise ValueError("There are no rows to train on.")
-        partitions = max(math.ceil(n_rows / _MOST_PARTITION_ROWS), min(n_rows // _LEAST_PARTITION_ROWS, cores))
         examples = _assemble(rows, features).select("features", F.col(target).alias("label"))
-        # Samples are drawn by position, so a partition must hold the same rows again after an executor is lost.
-        return TreeModel(tuple(features), self._grow(materialize(examples.repartition(partitions))))
+        return TreeModel(tuple(features), self._grow(examples))
 
     def fold_scores(self, rows: DataFrame, features: Sequence[str], target: str, folds: int) -> list[float | None]:
         """R² on each `fold` of the model fitted on the others."""
@@ -141,7 +153,7 @@ class _TreeLearner(ABC):
             model = self.fit(rows.where(F.col("fold") != fold), features, target)
             return model.predict(spread(rows.where(F.col("fold") == fold))).agg(r_squared(target)).first()[0]
 
-        return concurrently(rows.sparkSession, [partial(score, fold) for fold in range(folds)], self.folds_at_once)
+        return concurrently(rows.sparkSession, [partial(score, fold) for fold in range(folds)], self.fits_at_once)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> TreeModel:
@@ -164,11 +176,11 @@ class Forest(_TreeLearner):
 
     name: ClassVar[str] = "Random Forest"
     model_class: ClassVar[type] = RandomForestRegressionModel
-    folds_at_once: ClassVar[int] = 1
+    fits_at_once: ClassVar[int] = 1
     trees: int = 300
     max_depth: int = 12
     leaf_rows: int = 5
-    bins: int = 32
+    bins: int = BINS
     parts: int = 8
     seed: int = 42
 
@@ -197,12 +209,12 @@ class Boosting(_TreeLearner):
 
     name: ClassVar[str] = "Gradient Boosting"
     model_class: ClassVar[type] = GBTRegressionModel
-    folds_at_once: ClassVar[int] = 8
+    fits_at_once: ClassVar[int] = 8
     trees: int = 300
     max_depth: int = 5
     learning_rate: float = 0.05
     subsample: float = 0.8
-    bins: int = 128
+    bins: int = BINS
     seed: int = 42
 
     def _grow(self, examples: DataFrame) -> list:

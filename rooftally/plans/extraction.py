@@ -18,7 +18,7 @@ from rooftally.functions.text import contains_any, first_true, format_time
 from rooftally.functions.values import price_per_m2
 from rooftally.operators.dedupe import keep_first
 from rooftally.operators.joins import lookup, measure, prefilter
-from rooftally.portals import PORTALS
+from rooftally.portals import PORTALS, lotus
 from rooftally.portals.rules import Fragment, PageRules, Portal, tight_texts
 from rooftally.runtime import arrow_schema
 from rooftally.schema import LISTING_FIELDS, ddl
@@ -138,6 +138,11 @@ def once_per_fetch(records: DataFrame) -> DataFrame:
     return keep_first(records, ["fetch_id"], ["fetch_id"])
 
 
+def with_source(listings: DataFrame) -> DataFrame:
+    """Name the `portal` as the `source` of each listing. Those of the main portal get theirs from a crawl target."""
+    return listings.withColumn("source", F.nullif("portal", F.lit(lotus.PORTAL.name)))
+
+
 def once_per_url(records: DataFrame) -> DataFrame:
     """Keep the record of each URL's earliest fetch."""
     return keep_first(records, ["url"], ["fetch_id"])

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from rooftally.functions.text import first_true
 from rooftally.operators.encoding import LabelDictionary, code_column
-from rooftally.operators.information import neighbour_information
+from rooftally.operators.information import binned_information, neighbour_information
 from rooftally.operators.moments import Moments, moments
 from rooftally.operators.quantiles import exact_quantiles
 from rooftally.operators.splits import equal_folds, three_way_split
@@ -138,8 +138,14 @@ def by_score(scores: Mapping[str, float]) -> dict[str, float]:
     return dict(sorted(scores.items(), key=lambda item: (-item[1], item[0])))
 
 
-def rank_features(matrix: DataFrame, features: Sequence[str]) -> dict[str, float]:
-    """Prune collinear features and order the rest by mutual information with the target."""
+def rank_features(matrix: DataFrame, features: Sequence[str], binned: bool = False) -> dict[str, float]:
+    """Prune collinear features and order the rest by mutual information with the target.
+
+    The `binned` estimate shuffles only counts, where the nearest-neighbour one shuffles every value.
+    """
     dropped = collinear(earlier_correlations(moments(matrix, features)))
     log.info("Features pruned as collinear: %s", dropped)
-    return by_score(neighbour_information(matrix, KEY, [name for name in features if name not in dropped], TARGET))
+    kept = [name for name in features if name not in dropped]
+    if binned:
+        return by_score(binned_information(matrix, kept, TARGET))
+    return by_score(neighbour_information(matrix, KEY, kept, TARGET))

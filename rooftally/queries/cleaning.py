@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rooftally.jobs.cleaning import clean_export_folder, clean_store, write_model_input
+from rooftally.jobs.cleaning import clean_exports, clean_store, write_model_input
 from rooftally.plans import cleaning
 from rooftally.runtime import scratch_folder
 from rooftally.sources import exports
@@ -14,7 +14,7 @@ _PRICED = ("property_type", "district", "price_vnd", "area_clean", "price_per_m2
 
 def read_listing_files(spark: SparkSession, tables: str) -> DataFrame:
     """The records of all CSV exports as one table of text cells, each file read by its own header."""
-    return exports.read_exports(spark, exports.restore_exports(spark, tables))
+    return exports.parse_exports(read_spread(spark, tables, "listing_files"))
 
 
 def listing_file_header_audit(spark: SparkSession, tables: str) -> DataFrame:
@@ -28,8 +28,8 @@ def listing_file_checksums(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def clean_listing_files(spark: SparkSession, tables: str) -> DataFrame:
-    """Run the cleaning job on the folder of CSV exports; the main columns of the clean table."""
-    table = clean_export_folder(spark, exports.restore_exports(spark, tables), scratch_folder(spark, "clean"))
+    """Run the cleaning job on the archived CSV exports; the main columns of the clean table."""
+    table = clean_exports(read_listing_files(spark, tables), scratch_folder(spark, "clean"))
     numbers = ("bedrooms", "bathrooms", "floors", "frontage", "acces_road")
     others = ("ward", "city", "legal_status", "is_urgent", "has_gym")
     return table.select("file_name", "record_no", *_PRICED, *numbers, *others)

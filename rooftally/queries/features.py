@@ -45,12 +45,13 @@ def feature_matrix(spark: SparkSession, tables: str) -> DataFrame:
 
 def stratified_split(spark: SparkSession, tables: str) -> DataFrame:
     """Every listing's place in a repeatable 70/15/15 split that is balanced over the price tiers."""
-    return split_listings(_listings(spark, tables)).select(KEY, "price_tier", "split")
+    divided = split_listings(_listings(spark, tables), scratch_folder(spark, "split"))
+    return divided.select(KEY, "price_tier", "split")
 
 
 def split_price_histogram(spark: SparkSession, tables: str) -> DataFrame:
     """The price distribution of each split in 40 bins, to check that the splits are alike."""
-    return price_histogram(split_listings(_listings(spark, tables)), "split")
+    return price_histogram(split_listings(_listings(spark, tables), scratch_folder(spark, "split")), "split")
 
 
 def cv_fold_assignment(spark: SparkSession, tables: str) -> DataFrame:

@@ -7,7 +7,6 @@ from rooftally.functions.text import format_time
 from rooftally.jobs.training import load_price_model, publish_price_model
 from rooftally.plans.pricing import ridge_on_all
 from rooftally.runtime import scratch_folder
-from rooftally.sources.exports import is_export, restore_exports
 from rooftally.sources.tables import read_spread, read_table
 from rooftally.streaming import listings, pages
 from rooftally.streaming.arrivals import Arrivals
@@ -38,10 +37,9 @@ def stream_link_discovery(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def stream_listing_files(spark: SparkSession, tables: str) -> DataFrame:
-    """The records of the CSV exports, appended file by file as they land in a folder."""
-    n_files = read_table(spark, tables, "listing_files").where(is_export(F.col("file_name"))).count()
-    arrivals = Arrivals.in_batches(restore_exports(spark, tables), n_files, BATCHES)
-    records = listings.collect_exports(spark, arrivals, scratch_folder(spark, "records"))
+    """The records of the archived CSV exports, appended as the files arrive."""
+    arrivals = _replay(read_table(spark, tables, "listing_files"), "file_name")
+    records = listings.collect_archived_exports(spark, arrivals, scratch_folder(spark, "records"))
     return records.select("file_name", "url", "property_type", "district", "price", "area")
 
 

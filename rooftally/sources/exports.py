@@ -3,13 +3,12 @@
 Spark's CSV reader applies one column order to all files and does not number records, so the files are
 scanned as text and cut with expressions. Ordinary files are read whole, without a shuffle. Oversized ones
 are read line by line in many splits, and records with quoted line feeds are stitched together again.
+Both ways follow one grammar and give the same records, also for broken files.
 """
 
-import posixpath
 from collections.abc import Iterable
 
-from pyarrow import fs
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rooftally.functions import cells
@@ -17,18 +16,20 @@ from rooftally.functions.arrays import bind
 from rooftally.functions.text import strip
 from rooftally.operators.joins import lookup
 from rooftally.operators.ordering import running_total
-from rooftally.runtime import materialize, scratch_folder, small_frame
+from rooftally.runtime import materialize, small_frame
 from rooftally.schema import LISTING_FIELDS, LISTING_TEXT_SCHEMA
 from rooftally.sources.folders import Folder, escape_glob
-from rooftally.sources.tables import read_table
 
 EXPORT_PATTERN = "data-*.csv"
 WHOLE_FILE_BYTES = 32 * 2**20
 RECORD_SCHEMA = f"file_name string, record_no bigint, {LISTING_TEXT_SCHEMA}"
 
-# A record runs to the next line feed outside quotes, a cell to the next comma outside quotes.
-_RECORD = r'(?:[^"\n]++|"[^"]*+"?)++'
-_COMMA_AND_CELL = r',((?:[^",]++|"[^"]*+"?)*+)'
+# A quote opens a cell only at the cell's start. It then runs to the next single quote, or to the end of the file.
+_OPENED = r'"(?:[^"]++|"")*+'
+_CELL = rf'(?:{_OPENED}"?)?+[^,\n]*+'
+_RECORD = rf"(?=[^\n]){_CELL}(?:,{_CELL})*+"
+_COMMA_AND_CELL = f",({_CELL})"
+_ENDS_IN_QUOTES = rf"\A(?:(?>{_CELL}),)*+{_OPENED}\z"
 
 
 def is_export(file_name: Column) -> Column:
@@ -56,15 +57,12 @@ def read_exports(
         place = F.struct("_metadata.file_block_start", F.monotonically_increasing_id()).alias("place")
         oversized = materialize(lines.where(size > whole_file_bytes).select(file_name, place, "line"))
         records = records.unionByName(_records_of_lines(oversized))
+    return _listing_cells(records)
 
-    picked = F.transform("positions", lambda position: _unquote(F.get("cells", position)))
-    present = F.transform(picked, lambda cell: F.when(~cell.isin(*cells.MISSING_TEXTS), cell))
-    fields = (f"get(fields, {index}) AS {name}" for index, name in enumerate(LISTING_FIELDS))
-    return (
-        records.withColumn("cells", _cells(F.col("record")))
-        .select("file_name", "record_no", present.alias("fields"))
-        .selectExpr("file_name", "record_no", *fields)
-    )
+
+def parse_exports(files: DataFrame) -> DataFrame:
+    """As `read_exports`, for the exports among the `file_name`, `content` rows of an archive. It may be a stream."""
+    return _listing_cells(_records_of_files(files.where(is_export(F.col("file_name")))))
 
 
 def read_named_exports(spark: SparkSession, folder: str, names: Iterable[str]) -> DataFrame:
@@ -104,26 +102,15 @@ def checksums(files: DataFrame) -> DataFrame:
     return files.select("file_name", size.alias("n_bytes"), F.md5("content").alias("checksum"))
 
 
-def unpack_archive(files: DataFrame, folder: str) -> None:
-    """Restore a table of `file_name`, `content` rows as files in an existing shared folder, from the executors."""
-    uri = Folder(files.sparkSession, folder).uri()
-
-    def write(rows: Iterable[Row]) -> None:
-        system, root = fs.FileSystem.from_uri(uri)
-        for name, content in rows:
-            if name != posixpath.basename(name):
-                raise ValueError(f"Not a base name: {name!r}")
-            with system.open_output_stream(posixpath.join(root, name), compression=None) as stream:
-                stream.write(content.encode())
-
-    files.select("file_name", "content").foreachPartition(write)
-
-
-def restore_exports(spark: SparkSession, tables: str) -> str:
-    """The folder of CSV files that the `listing_files` table archives, restored in scratch space."""
-    folder = scratch_folder(spark, "exports")
-    unpack_archive(read_table(spark, tables, "listing_files"), folder)
-    return folder
+def _listing_cells(records: DataFrame) -> DataFrame:
+    picked = F.transform("positions", lambda position: _unquote(F.get("cells", position)))
+    present = F.transform(picked, lambda cell: F.when(~cell.isin(*cells.MISSING_TEXTS), cell))
+    fields = (f"get(fields, {index}) AS {name}" for index, name in enumerate(LISTING_FIELDS))
+    return (
+        records.withColumn("cells", _cells(F.col("record")))
+        .select("file_name", "record_no", present.alias("fields"))
+        .selectExpr("file_name", "record_no", *fields)
+    )
 
 
 def _records_of_files(files: DataFrame) -> DataFrame:
@@ -137,24 +124,34 @@ def _records_of_files(files: DataFrame) -> DataFrame:
 
 
 def _records_of_lines(lines: DataFrame) -> DataFrame:
-    """A line starts a record if it is not empty and an even number of quotes precedes it in its file."""
-    quotes = F.regexp_count("line", F.lit('"'))
-    marked = running_total(lines, ["place"], quotes, by=["file_name"]).select(
-        *lines.columns, (F.col("before") % 2 == 0).cast("int").alias("starts")
-    )
-    filled = marked.where((F.col("starts") == 0) | ~F.col("line").isin("", "\r"))
+    """A line ends a record if it is not empty and does not end in quotes."""
+    filled = _with_quote_state(lines).where(F.col("in_quotes") | ~F.col("line").isin("", "\r"))
     in_order = F.sort_array(F.collect_list(F.struct("place", "line")))["line"]
     records = (
-        running_total(filled, ["place"], F.col("starts"), by=["file_name"])
-        .groupBy("file_name", (F.col("before") + F.col("starts") - 1).alias("record_no"))
+        running_total(filled, ["place"], ~F.col("in_quotes"), by=["file_name"])
+        .groupBy("file_name", F.col("before").alias("record_no"))
         .agg(_without_return(F.array_join(in_order, "\n")).alias("record"))
     )
     headers = records.where("record_no = 0").select("file_name", _field_positions(F.col("record")).alias("positions"))
     return lookup(records.where("record_no > 0"), headers, ["file_name"])
 
 
+def _with_quote_state(lines: DataFrame) -> DataFrame:
+    """Add whether each line ends `in_quotes`.
+
+    A line that ends alike however it starts settles the state and begins a stretch. Any other line keeps or flips
+    the state, so within a stretch it is a parity.
+    """
+    opens, stays_open = (F.concat(F.lit(start), "line").rlike(_ENDS_IN_QUOTES) for start in ("", '"'))
+    settles = (opens == stays_open).cast("int")
+    counted = running_total(lines, ["place"], settles, by=["file_name"])
+    stretches = counted.select(*lines.columns, (F.col("before") + settles).alias("stretch"))
+    flipped = running_total(stretches, ["place"], opens, by=["file_name", "stretch"])
+    return flipped.select(*lines.columns, ((F.col("before") + opens.cast("int")) % 2 == 1).alias("in_quotes"))
+
+
 def _records(content: Column) -> Column:
-    found = F.regexp_extract_all(F.regexp_replace(content, "\\A\ufeff", ""), F.lit(_RECORD), 0)
+    found = F.regexp_extract_all(F.regexp_replace(content, r"\A\ufeff|\n\z", ""), F.lit(_RECORD), 0)
     return F.array_remove(F.transform(found, _without_return), "")
 
 

@@ -39,10 +39,6 @@ class Folder:
         """The size of the file at this path, or of all files below it."""
         return self._system.getContentSummary(self._root).getLength()
 
-    def uri(self) -> str:
-        """The path with its scheme and authority, for clients other than Spark."""
-        return self._system.makeQualified(self._root).toUri().toASCIIString()
-
     def glob(self, pattern: str) -> list[str]:
         """The paths below this folder that match `pattern`, sorted."""
         matches = self._system.globStatus(self._hadoop_path(f"{escape_glob(self.path)}/{pattern}"))
@@ -77,6 +73,10 @@ class Commits:
         folders = (marker.removesuffix(f"/{_MARKER}") for marker in self._folder.glob(f"v[0-9]*-*/{_MARKER}"))
         return {int(path.rsplit("/v", 1)[1].split("-")[0]): path for path in folders}
 
+    def has(self, number: int) -> bool:
+        """Whether the subfolder of that number is committed. No other one is opened."""
+        return bool(self._folder.glob(f"v{number:010d}-*/{_MARKER}"))
+
     def latest(self) -> str:
         """The current version of the output."""
         committed = self.paths()

@@ -7,7 +7,7 @@ from rooftally.plans.features import KEY
 from rooftally.plans.market import CORE_FIELDS, core_field_counts, missing_share
 from rooftally.plans.pricing import PriceModel
 from rooftally.schema import LISTING_SCHEMA
-from rooftally.sources.exports import EXPORT_PATTERN, RECORD_SCHEMA, read_exports
+from rooftally.sources.exports import EXPORT_PATTERN, RECORD_SCHEMA, parse_exports, read_exports
 from rooftally.sources.folders import escape_glob
 from rooftally.streaming.arrivals import Arrivals
 from rooftally.streaming.sinks import BatchTable
@@ -52,6 +52,13 @@ def collect_exports(spark: SparkSession, arrivals: Arrivals, location: str) -> D
     return table.read()
 
 
+def collect_archived_exports(spark: SparkSession, arrivals: Arrivals, location: str) -> DataFrame:
+    """As `collect_exports`, for exports that arrive as the rows of Parquet archives."""
+    table = export_table(spark, location)
+    arrivals.run(parse_exports(arrivals.rows(spark, "listing_files")), location, table.write)
+    return table.read()
+
+
 def merge_posts(spark: SparkSession, arrivals: Arrivals, location: str) -> DataFrame:
     """Upsert arriving snapshot rows into `post_table`, and return it."""
     table = post_table(spark, location)

@@ -4,12 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rooftally.operators.joins import measure, prefilter
-from rooftally.plans.extraction import fetch_outcome, once_per_url, page_links, read_listings
+from rooftally.plans.extraction import fetch_outcome, once_per_url, page_links, read_listings, with_source
 from rooftally.schema import LISTING_SCHEMA
 from rooftally.streaming.arrivals import Arrivals
 from rooftally.streaming.sinks import BatchTable
 
 _TOTALS = ("fetches", "rejected", "ads_done")
+_SHARDS_PER_KEY = 4096
 
 
 def listing_table(spark: SparkSession, location: str) -> BatchTable:
@@ -36,7 +37,7 @@ def ingest_listings(arrivals: Arrivals, stored: DataFrame, location: str) -> Dat
     """Extract arriving ad pages whose URL is not among the `stored` ones into `listing_table`, and return it."""
     spark = stored.sparkSession
     table = listing_table(spark, location)
-    records = read_listings(arrivals.rows(spark, "detail_pages"), skip_refetches=True)
+    records = with_source(read_listings(arrivals.rows(spark, "detail_pages"), skip_refetches=True))
     arrivals.run(records, location, lambda batch, number: table.write(_unstored(once_per_url(batch), stored), number))
     return table.read()
 
@@ -59,24 +60,24 @@ def discover_links(arrivals: Arrivals, portals: DataFrame, stored: DataFrame, lo
 def count_ingestion(spark: SparkSession, arrivals: Arrivals, location: str) -> DataFrame:
     """Keep exact counts of distinct fetches, rejected fetches and usably fetched ads in `totals_table`.
 
-    The state has one entry per fetch and per ad. It is kept by an aggregation, because streaming
-    deduplication would send every copy of a hot URL to one task. An entry is new in the batch that updates
-    it while its first and last batch time are still the same.
+    The state lists the fetches and ads that have been counted. Repeats are first dropped within salted shards,
+    so that the fetches of a hot URL do not all go to one task.
     """
     is_usable = fetch_outcome() == "usable"
     fetch = F.struct(F.when(is_usable, "accepted").otherwise("rejected").alias("kind"), F.expr("string(fetch_id) id"))
     ad = F.when(is_usable, F.expr("struct('ad' AS kind, url AS id)"))
-    updates = (
+    shard = F.pmod(F.xxhash64("fetch_id"), F.lit(_SHARDS_PER_KEY)).alias("shard")
+    newcomers = (
         arrivals.rows(spark, "detail_pages")
-        .select("portal", F.inline_outer(F.array_compact(F.array(fetch, ad))), F.current_timestamp().alias("time"))
-        .groupBy("portal", "kind", "id")
-        .agg((F.min("time") == F.max("time")).alias("is_new"))
+        .select("portal", shard, F.inline_outer(F.array_compact(F.array(fetch, ad))))
+        .dropDuplicates()
+        .dropDuplicates(["portal", "kind", "id"])
     )
     kind = F.col("kind")
     counted = zip(_TOTALS, (kind != "ad", kind == "rejected", kind == "ad"))
-    increments = updates.where("is_new").select("portal", *(test.cast("bigint").alias(name) for name, test in counted))
+    increments = newcomers.select("portal", *(test.cast("bigint").alias(name) for name, test in counted))
     table = totals_table(spark, location)
-    arrivals.run(increments, location, table.write, mode="update")
+    arrivals.run(increments, location, table.write)
     return table.read()
 
 

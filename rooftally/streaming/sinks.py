@@ -13,7 +13,8 @@ class BatchTable:
 
     With `merge`, which reduces rows to one per key and gives the same result however they are grouped, the
     table is keyed. An upsert then writes only the batch's own `changes`, and reading merges them. Every
-    `snapshot_every` batches the merged table is written whole, so that a read never has many changes to merge.
+    `snapshot_every` batches they are merged into a new snapshot, if the table is small or they have grown as large
+    as the last one. All rewriting together thus costs in proportion to the changes, however large the table is.
     """
 
     def __init__(
@@ -23,8 +24,10 @@ class BatchTable:
         schema: str,
         merge: Callable[[DataFrame], DataFrame] | None = None,
         snapshot_every: int = 32,
+        small_bytes: int = 64 * 2**20,
     ):
         self._spark, self._schema, self._merge, self._snapshot_every = spark, schema, merge, snapshot_every
+        self._small_bytes = small_bytes
         self._folder, self._commits = Folder(spark, location), Commits(spark, location)
 
     def read(self) -> DataFrame:
@@ -36,7 +39,7 @@ class BatchTable:
         """Append or upsert a batch."""
         if self._merge is None:
             self._commit(batch, batch_id, "changes")
-        elif batch_id % self._snapshot_every:
+        elif batch_id % self._snapshot_every or not self._is_worth_rewriting():
             self._commit(self._merge(batch), batch_id, "changes")
         else:
             self.replace(self._merge(self._scan(self._current_parts()).unionByName(batch)), batch_id)
@@ -46,13 +49,18 @@ class BatchTable:
         self._commit(rows, batch_id, "snapshot")
 
     def _commit(self, rows: DataFrame, batch_id: int, kind: str) -> None:
-        if batch_id in self._commits.paths():
+        if self._commits.has(batch_id):
             # A stateful stream saves its state only while its batch is being consumed.
             rows.write.format("noop").mode("append").save()
             return
         with self._commits.commit(batch_id) as folder:
             rows.write.parquet(f"{folder}/{kind}")
 
+    def _is_worth_rewriting(self) -> bool:
+        sizes = {part: Folder(self._spark, part).n_bytes() for part in self._current_parts()}
+        settled = sum(size for part, size in sizes.items() if part.endswith("/snapshot"))
+        return settled <= max(self._small_bytes, sum(sizes.values()) - settled)
+
     def _current_parts(self) -> list[str]:
         snapshots, parts = set(self._folder.glob("v*/snapshot")), []
         for folder in self._commits.paths().values():

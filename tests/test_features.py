@@ -8,6 +8,7 @@ import pytest
 
 from rooftally.functions.cells import MISSING_TEXTS
 from rooftally.jobs.features import build_encoder, load_scaler, prune, split_listings, standardize
+from rooftally.jobs.reporting import read_report
 from rooftally.plans.features import FEATURES, STANDARD_FEATURES, FeatureEncoder, tier_edges
 from rooftally.plans.market import LABEL_FIELDS, MEDIANS
 from rooftally.queries import cleaning, features, market
@@ -137,9 +138,10 @@ def test_saved_encoder_scaler_and_pruned_matrix(spark, built, tmp_path, reports)
     assert set(matrix.columns) - set(stored.columns) == dropped != set()
 
 
-def test_split_sizes_and_coinciding_edges_are_reported(spark, built, reports):
+def test_split_sizes_and_coinciding_edges_are_reported(spark, built, tmp_path, reports):
     listings = read_table(spark, built, "model_listings")
-    split_listings(listings)
+    split_listings(listings, str(tmp_path))
+    assert ("train", 315, pytest.approx(69.8, abs=0.05)) in read_report(spark, str(tmp_path), "splits").collect()
     assert "Split train: 315 rows (69.8%)" in reports.text
     assert tier_edges(listings.where("district = 'Huế'")) == [6e7] * 3
     assert "Tier edges coincide" in reports.records[-1].message

@@ -4,11 +4,15 @@ import csv
 import json
 from dataclasses import replace
 from datetime import datetime
+from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from rooftally import cli
 from rooftally.jobs import cleaning, ingestion, market, resume, snapshots, training
+from rooftally.jobs.reporting import read_report
+from rooftally.operators.regression import Ridge
 from rooftally.plans.pricing import ridge_on_all
 from rooftally.runtime import scratch_folder, shared_folder
 from rooftally.schema import LISTING_FIELDS
@@ -70,7 +74,22 @@ def test_snapshots_are_refreshed_by_target_and_survive_a_stop(spark, built, logs
     third = snapshots.refresh_snapshots(logs, location)
     assert not _new_urls(third)
     assert_rows(third.drop("is_new"), rows(second))
-    assert [tuple(row) for row in _csv_records(tmp_path, "v*3-*/target_id=1/*.csv")] == [LISTING_FIELDS] * 4
+    written = Path(Commits(spark, location).paths()[2]).name
+    assert [tuple(row) for row in _csv_records(tmp_path, f"{written}/target_id=1/*.csv")] == [LISTING_FIELDS] * 4
+    assert not list(tmp_path.glob("v*3-*/target_id=*"))
+
+
+def test_a_refresh_writes_only_changed_targets_and_reports_all(spark, built, logs, tmp_path):
+    location, saved = str(tmp_path), read_table(spark, built, "saved_listings")
+    extra_ids = F.explode(F.sequence(F.lit(100), F.lit(1199)).cast("array<bigint>"))
+    idle = logs.targets.where("target_id = 2").withColumn("target_id", extra_ids)
+    many = replace(logs, targets=logs.targets.union(idle))
+    initial = saved.unionByName(idle.selectExpr("target_id", "target_id AS row_id"), allowMissingColumns=True)
+    snapshots.refresh_snapshots(many, location, initial=initial, target_names=[])
+    snapshots.refresh_snapshots(many, location, target_names=["flats"])
+    assert [path.name for path in tmp_path.glob("v*2-*/target_id=*")] == ["target_id=1"]
+    report = {row.target_id: (row.listings, row.new) for row in read_report(spark, location, "targets").collect()}
+    assert report[1] == (4, 2) and all(report[target] == (1, 0) for target in range(100, 1200))
 
 
 def test_absent_snapshots_are_empty_and_the_merge_is_stamped(spark, logs, tmp_path, reports):
@@ -228,3 +247,32 @@ def test_jobs_chain_on_the_command_line(spark, built, tmp_path, reports):
     assert sum(row.n_rows for row in funnel.where("outcome = 'kept'").collect()) == n_listings
     for job in ("frontier", "export", "overview"):
         assert Commits(spark, run(job, built)).paths()
+
+
+def test_ingested_ads_keep_their_portal_and_reach_the_model(spark, sample, tmp_path):
+    def run(job, source, *options):
+        cli.main([job, "--input", source, "--output", f"{tmp_path}/{job}", *options])
+        return f"{tmp_path}/{job}"
+
+    store = run("ingest", sample)
+    for row in ingestion.read_store(spark, store).collect():
+        assert (row.source or "lotus") in row.url and row.source != "lotus"
+    clean = run("clean", sample, "--ingested", store)
+    table = cleaning.read_clean_table(spark, clean)
+    assert 0 < table.where(F.col("source_file") == store).count() < table.select("row_id").distinct().count()
+    listings = cleaning.read_model_input(spark, Commits(spark, run("model-input", clean)).latest())
+    lineage = training.train_and_register(listings, f"{tmp_path}/train", [Ridge()]).first()
+    assert lineage.input.n_total == table.count()
+    bands = _csv_records(tmp_path, "train/*/price_bands/*.csv")
+    assert sum(int(band["listings"]) for band in bands) == lineage.input.n_test
+
+
+def test_cleaned_files_feed_the_model_input_and_reports_need_no_logging(spark, tmp_path, caplog):
+    caplog.set_level("ERROR", logger="rooftally")
+    (tmp_path / "data-a.csv").write_text("property_type,district,price,area\nA,B,1000,50\nC,B,1200,60\n")
+    cleaning.clean_export_folder(spark, str(tmp_path), f"{tmp_path}/clean")
+    listings = cleaning.write_model_input(spark, f"{tmp_path}/clean", f"{tmp_path}/input")
+    assert sorted(row[:5] for row in listings.collect()) == [("A", "B", 1e9, 50, 2e7), ("C", "B", 1.2e9, 60, 2e7)]
+    summary = read_report(spark, f"{tmp_path}/clean", "summary").first()
+    assert (summary.n_rows, summary.nulls["url"], summary.outliers_removed) == (2, 2, 0)
+    assert_rows(read_report(spark, f"{tmp_path}/input", "first_rows"), rows(listings))

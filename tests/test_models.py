@@ -4,6 +4,7 @@ The ensembles here have few trees; they must reach the same accuracy that is ask
 """
 
 import math
+import os
 from collections import Counter
 
 import numpy as np
@@ -14,9 +15,9 @@ from pyspark.sql import functions as F
 from rooftally.jobs import training
 from rooftally.jobs.features import load_scaler
 from rooftally.jobs.segments import load_segment_model
-from rooftally.operators.regression import Boosting, Forest, Ridge
+from rooftally.operators.regression import PARTITION_ROWS_SETTING, Boosting, Forest, Ridge
 from rooftally.plans.features import PRICE_DERIVED, STANDARD_FEATURES, TIERS
-from rooftally.plans.pricing import Dataset
+from rooftally.plans.pricing import Dataset, Trial, best_trial
 from rooftally.queries import features, models
 from rooftally.queries.cleaning_sql import CLEAN_LISTINGS
 from rooftally.sources.folders import Commits
@@ -91,6 +92,34 @@ def test_trees_predict_held_out_prices(spark, tables, query, learner):
         assert _accuracy(part) >= 0.9
 
 
+def test_the_full_ensembles_have_their_stated_settings():
+    assert Forest() == Forest(trees=300, max_depth=12, leaf_rows=5, bins=256)
+    assert Boosting() == Boosting(trees=300, max_depth=5, learning_rate=0.05, subsample=0.8, bins=256)
+
+
+def test_the_split_search_is_fine_enough(spark):
+    data = Dataset.of(read_table(spark, f"{os.environ['TEST_DATA_DIR']}/sf0.1", "model_listings"), STANDARD_FEATURES)
+    fine, coarse = (data.held_out_errors(data.fit(each)) for each in (Forest(trees=4), Forest(trees=4, bins=32)))
+    assert fine["test_mae_ty"] < 0.12 < coarse["test_mae_ty"]
+
+
+def test_trees_do_not_depend_on_the_layout_of_their_input(spark, built):
+    listings = read_table(spark, built, "model_listings")
+    spark.conf.set(PARTITION_ROWS_SETTING, "120")
+    try:
+        layouts = (listings, listings.repartition(5).sortWithinPartitions("price_vnd"))
+        sets = [Dataset.of(layout, STANDARD_FEATURES) for layout in layouts]
+        first, second = (data.predictions(data.fit(FOREST)).select("listing_id", "predicted_vnd") for data in sets)
+    finally:
+        spark.conf.unset(PARTITION_ROWS_SETTING)
+    assert_rows(first, rows(second))
+
+
+def test_the_best_model_is_chosen_before_rounding():
+    trials = [Trial(learner, None, {"test_r2": r2}) for learner, r2 in zip(LEARNERS, (None, 0.99616, 0.99624))]
+    assert best_trial(trials, "test_r2") is trials[2] and best_trial(trials, "test_r2", as_reported=True) is trials[1]
+
+
 def test_feature_importance(spark, tables):
     ranked = sorted(models.feature_importance(spark, tables, BOOSTING).collect(), key=lambda row: row.importance_rank)
     assert ranked == sorted(ranked, key=lambda row: (-row.importance, row.feature))
