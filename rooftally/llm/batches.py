@@ -6,7 +6,7 @@ from operator import itemgetter
 from typing import Any
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
@@ -16,10 +16,12 @@ from rooftally.runtime import arrow_schema
 Row = dict[str, Any]
 
 _OUTPUT_ROWS = 10_000
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def batch_udf(function: Callable[..., Any], result_type: str) -> Callable[..., Column]:
     """Make a column function of `function`. Arrays of numbers reach it, and may leave it, as NumPy arrays."""
+    _keep_batches_small(SparkSession.active())
     layout = to_arrow_type(DataType.fromDDL(result_type))
 
     def apply(*columns: pa.Array) -> pa.Array:
@@ -35,6 +37,7 @@ def map_groups(
 
     Unlike `applyInArrow`, this takes no batch per group, which matters where most groups have a few rows.
     """
+    _keep_batches_small(frame.sparkSession)
     layout = arrow_schema(schema)
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -50,6 +53,12 @@ def map_groups(
     return frame.repartition(key).sortWithinPartitions(key).mapInArrow(apply, schema)
 
 
+def _keep_batches_small(spark: SparkSession) -> None:
+    """Limit the session's batches, unless the user has. Even idle workers keep several times their largest batch."""
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, "2m")
+
+
 def _values(column: pa.Array) -> Iterator[Any]:
     if pa.types.is_list(column.type) and pa.types.is_primitive(column.type.value_type):
         return (cell.values.to_numpy(zero_copy_only=False) if cell.is_valid else None for cell in column)
