@@ -19,7 +19,7 @@ _ALPHABETS = {
 
 # Shapes that are personal even without a cue.
 _TELLING = {
-    "account": ("3### ###### #####", *(gap.join(["%###", "####", "####", "####"]) for gap in ("", " ", "-", "."))),
+    "account": ("3### ###### #####", *(gap.join(["####"] * 4) for gap in ("", " ", "-", "."))),
     "contact": (
         *("(%##) %##-####", "%##-%##-####", "%##.%##.####", "0% ## ## ## ##", "0%## #######", "0%# #### ####"),
         *("~~~~~ [at] ~~~~~~ [dot] com", "~~~.~~~~(at)~~~~.org", "~~~~~~ at ~~~~~ dot net", "~~~~## @ ~~~~~.de"),
@@ -45,7 +45,7 @@ _JOINERS = (" ", ": ", " no. ", " number ", " is ", "=", " = ", ' = "', ': "')
 
 
 def planted_examples(prose: Sequence[str], count: int, seed: int) -> list[tuple[str, list[Span]]]:
-    """`count` texts with one planted value each, and its span if it is personal."""
+    """`count` texts with a planted value, which some list twice in a row, and its spans if it is personal."""
     random = Random(seed)
     sentences = [[word for word in text.split() if not re.search("[0-9@]", word)] for text in prose] or [[]]
     examples = []
@@ -56,7 +56,9 @@ def planted_examples(prose: Sequence[str], count: int, seed: int) -> list[tuple[
         lead = f"{random.choice(cues)}{random.choice(_JOINERS)}" if cues else ""
         before = " ".join([*words[:place][-8:], lead])
         after = " ".join(['"' if lead.endswith('"') else random.choice(("", "", ".", ",")), *words[place:][:8]])
-        examples.append((before + value + after, [Span(kind, len(before), len(before + value))] if kind else []))
+        starts = [len(before) + copy * (len(value) + 1) for copy in range(1 if random.random() < 0.9 else 2)]
+        spans = [Span(kind, start, start + len(value)) for start in starts if kind]
+        examples.append((before + " ".join([value] * len(starts)) + after, spans))
     return examples
 
 
