@@ -16,8 +16,10 @@ from rooftally.llm.corpus import apply_notes, with_own_columns
 from rooftally.operators.joins import Measured, measure
 from rooftally.sources.folders import Commits
 
-# Words are runs of ASCII letters and digits, and of all characters beyond ASCII.
-_WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+# Words are runs of ASCII letters and digits, and of all characters beyond ASCII. The separators are listed singly,
+# because Java looks those up in a bit set but tests ranges one after another.
+_SEPARATORS = "".join(rf"\x{code:02X}" for code in range(128) if not chr(code).isalnum())
+_WORD = f"[^{_SEPARATORS}]+"
 
 
 @dataclass(frozen=True)
