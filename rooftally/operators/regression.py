@@ -7,19 +7,19 @@ run side by side. What it fits has `predict`, which adds a `prediction` column,
 import math
 import operator
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import asdict, dataclass
 from functools import partial, reduce
-from typing import ClassVar
+from typing import ClassVar, NamedTuple
 
 import numpy as np
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GBTRegressionModel, GBTRegressor, RandomForestRegressionModel, RandomForestRegressor
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from rooftally.operators.moments import Moments, Scaler, moments, moments_by
-from rooftally.runtime import concurrently, materialize, spread
+from rooftally.runtime import concurrently, materialize, scratch_folder, spread
 from rooftally.sources.folders import Folder
 
 _DESCRIPTION = "model.json"
@@ -63,6 +63,19 @@ class LinearModel:
         Folder(spark, path).write_json(_DESCRIPTION, asdict(self))
 
 
+class Leaf(NamedTuple):
+    """A leaf adds its `value` to the prediction of rows whose `features` are above `lows` and at most `highs`.
+
+    `shares` has, for each of these features, the part of the training rows that its splits let through.
+    """
+
+    value: float
+    features: tuple[int, ...]
+    lows: np.ndarray
+    highs: np.ndarray
+    shares: np.ndarray
+
+
 @dataclass(frozen=True)
 class TreeModel:
     """One or more MLlib ensembles, averaged in proportion to their trees."""
@@ -82,6 +95,20 @@ class TreeModel:
         shares = np.average([part.featureImportances.toArray() for part in self.parts], 0, self._shares())
         return dict(zip(self.features, shares.tolist()))
 
+    def leaves(self, spark: SparkSession) -> list[Leaf]:
+        """The leaves of all trees. PySpark shows a tree's nodes only in its saved form, so that is read."""
+        path, found = scratch_folder(spark, "trees"), []
+        self.save(spark, path)
+        for index, (part, share) in enumerate(zip(self.parts, self._shares())):
+            weights = np.array(part.treeWeights)
+            weights *= share / len(weights) if isinstance(part, RandomForestRegressionModel) else share
+            trees = [{} for _ in weights]
+            for tree, node in spark.read.parquet(f"{path}/part-{index}/data").select("treeID", "nodeData").collect():
+                trees[tree][node.id] = node
+            for nodes, weight in zip(trees, weights.tolist()):
+                found.extend(_leaves_below(nodes[0], nodes, weight, {}))
+        return found
+
     def save(self, spark: SparkSession, path: str) -> None:
         concurrently(spark, [partial(part.save, f"{path}/part-{index}") for index, part in enumerate(self.parts)])
         Folder(spark, path).write_json(_DESCRIPTION, {"features": self.features, "parts": len(self.parts)})
@@ -237,5 +264,17 @@ def _assemble(rows: DataFrame, features: Sequence[str]) -> DataFrame:
     return VectorAssembler(inputCols=list(features), outputCol="features").transform(rows)
 
 
+def _leaves_below(node: Row, nodes: Mapping[int, Row], weight: float, path: dict[int, tuple]) -> Iterator[Leaf]:
+    """`path` has the range and the share of each feature that was split on the way to `node`."""
+    if node.leftChild < 0:
+        yield Leaf(weight * node.prediction, tuple(path), *np.reshape(list(path.values()), (-1, 3)).T)
+        return
+    feature, (cut,) = node.split.featureIndex, node.split.leftCategoriesOrThreshold
+    low, high, share = path.get(feature, (-math.inf, math.inf, 1.0))
+    for child, *limits in (nodes[node.leftChild], low, min(high, cut)), (nodes[node.rightChild], max(low, cut), high):
+        passed = share * child.impurityStats[0] / node.impurityStats[0]
+        yield from _leaves_below(child, nodes, weight, path | {feature: (*limits, passed)})
+
+
 def _inverse_deviations(scaler: Scaler) -> np.ndarray:
     return np.array([1 / deviation if deviation else 0.0 for deviation in scaler.deviations.values()])
