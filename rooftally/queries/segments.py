@@ -5,11 +5,12 @@ from dataclasses import astuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rooftally.jobs.segments import label_segments
+from rooftally.jobs.segments import label_segments, screen_listings
 from rooftally.operators.kmeans import overall_silhouette, silhouettes
+from rooftally.plans.cleaning import clean
 from rooftally.plans.features import KEY
 from rooftally.plans.segments import AXES, MarketMap, density_map, outlier_measures, segment_listings
-from rooftally.runtime import scratch_folder, small_frame
+from rooftally.runtime import materialize, scratch_folder, small_frame
 from rooftally.sources.tables import read_table
 
 _CLUSTER = "centre_area double, centre_price double, listings bigint"
@@ -57,9 +58,18 @@ def label_market_segments(spark: SparkSession, tables: str) -> DataFrame:
     return label_segments(read_table(spark, tables, "model_listings"), scratch_folder(spark, "segments"))
 
 
+def screen_new_listings(spark: SparkSession, tables: str) -> DataFrame:
+    """The freshly cleaned store, with tiers and anomaly flags from the saved market of the model input."""
+    folder = scratch_folder(spark, "screening")
+    label_segments(read_table(spark, tables, "model_listings"), f"{folder}/market")
+    cleaned, _ = clean(read_table(spark, tables, "raw_listings"))
+    batch = materialize(cleaned.select("row_id", *AXES.values()))
+    return screen_listings(batch, f"{folder}/market", f"{folder}/screened").drop("cluster_kmeans")
+
+
 def segment_density_map(spark: SparkSession, tables: str) -> DataFrame:
     """Where the segments and anomalies lie: their listings counted on a grid of area and price per m², for a chart."""
-    labelled, _ = segment_listings(read_table(spark, tables, "model_listings"))
+    labelled, *_ = segment_listings(read_table(spark, tables, "model_listings"))
     return density_map(labelled)
 
 
