@@ -34,6 +34,17 @@ def clean_store(raw: DataFrame, location: str, order: Sequence[str] = ("row_id",
     return stored
 
 
+def clean_store_to_csv(raw: DataFrame, location: str) -> DataFrame:
+    """As `clean_store`, but commit the `listings` as CSV."""
+    table, fences = clean(raw)
+    audit = Audit(table)
+    with Commits(raw.sparkSession, location).commit() as folder:
+        _write_listings(audit.frame, folder)
+    stored = read_clean_table(raw.sparkSession, location)
+    _report_cleaning(location, audit, fences, stored.orderBy("row_id"))
+    return stored
+
+
 def clean_export_folder(spark: SparkSession, exports: str, location: str) -> DataFrame:
     """Clean a folder of CSV exports, as `clean_exports` does."""
     return clean_exports(read_exports(spark, exports), location)
@@ -48,9 +59,8 @@ def clean_exports(records: DataFrame, location: str) -> DataFrame:
     table, fences = clean(staged, order)
     audit = Audit(table)
     with Commits(spark, location).commit() as folder:
-        write_csv(audit.frame, f"{folder}/listings")
+        _write_listings(audit.frame, folder)
         write_csv(per_file, f"{folder}/records_per_file")
-        Folder(spark, folder).write_json(_CSV_SCHEMA, table.schema.jsonValue())
     stored = read_clean_table(spark, location)
     log_rows("Records read from the largest files", per_file.orderBy(F.desc("records"), "file_name"))
     _report_cleaning(location, audit, fences, stored.orderBy(*order))
@@ -58,7 +68,7 @@ def clean_exports(records: DataFrame, location: str) -> DataFrame:
 
 
 def read_clean_table(spark: SparkSession, location: str) -> DataFrame:
-    """The table that `clean_store` or `clean_exports` last committed in `location`, with its types."""
+    """The table that one of the cleaning jobs last committed in `location`, with its types."""
     folder = Commits(spark, location).latest()
     if not Folder(spark, f"{folder}/{_CSV_SCHEMA}").exists():
         return spark.read.parquet(folder)
@@ -91,6 +101,11 @@ def read_model_input(spark: SparkSession, path: str) -> DataFrame:
     return with_position(copies, "listing_id", [*names, "_copy"], start=1).select("listing_id", *names)
 
 
+def _write_listings(table: DataFrame, folder: str) -> None:
+    write_csv(table, f"{folder}/listings")
+    Folder(table.sparkSession, folder).write_json(_CSV_SCHEMA, table.schema.jsonValue())
+
+
 def _report_cleaning(location: str, audit: Audit, fences: Fences, ordered: DataFrame) -> None:
     log.info("Clean table: %d rows; nulls per column: %s", audit.n_rows, audit.nulls)
     log.info(

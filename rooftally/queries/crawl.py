@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rooftally.jobs import ingestion, resume, snapshots
+from rooftally.jobs import handover, ingestion, resume, snapshots
 from rooftally.plans import crawl
 from rooftally.runtime import scratch_folder
 from rooftally.sources.progress import latest_states
@@ -76,6 +76,12 @@ def ingest_all_portals(spark: SparkSession, tables: str) -> DataFrame:
     )
 
 
+def crawl_to_model_input(spark: SparkSession, tables: str) -> DataFrame:
+    """Ingest into a store that starts as `raw_listings`, clean it and hand it over; the model input and its origins."""
+    folder, initial = scratch_folder(spark, "handover"), read_table(spark, tables, "raw_listings")
+    return handover.prepare_model_input(CrawlLogs.read(spark, tables), initial, f"{folder}/store", folder)
+
+
 def refresh_target_snapshots(spark: SparkSession, tables: str) -> DataFrame:
     """Refresh snapshots that start as `saved_listings`; their old and new rows."""
     logs, initial = CrawlLogs.read(spark, tables), read_table(spark, tables, "saved_listings")
