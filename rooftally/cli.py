@@ -7,7 +7,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rooftally.jobs import cleaning, ingestion, market, resume, segments, snapshots, training
+from rooftally.jobs import cleaning, explanation, handover, ingestion, market, resume, segments, snapshots, training
 from rooftally.jobs.reporting import log_rows
 from rooftally.plans.pricing import PriceModel
 from rooftally.queries import named_queries
@@ -99,6 +99,8 @@ _OPTIONS = {
     "--keep-unidentified": {"action": "store_true", "help": "keep every row without a post id, not just the first"},
     "--exports": {"help": "read each portal's CSV export from this folder, in place of the listing store"},
     "--ingested": {"help": "the output of `ingest`, whose ads then count as part of the listing store"},
+    "--store": {"required": True, "help": "the CSV store to which new ads are appended"},
+    "--market": {"required": True, "help": "the output location of `segments` or `train`"},
     "--legs": {"type": int, "default": 1, "help": "how many times to commit along the way"},
     "--model": {"required": True, "help": "the output location of a training job"},
     "--watch": {"required": True, "help": "the folder in which files arrive"},
@@ -164,6 +166,11 @@ JOBS = {
         _BATCH,
         lambda run: cleaning.write_model_input(run.spark, run.args.input, run.output),
     ),
+    "prepare": Job(
+        "ingest new ads, clean the grown store and write the model input",
+        (*_BATCH, "--store"),
+        lambda run: handover.prepare_model_input(run.logs, run.table("raw_listings"), run.args.store, run.output),
+    ),
     "overview": Job(
         "rank the districts by ads and by median price per m²",
         (*_BATCH, "--exports"),
@@ -179,6 +186,13 @@ JOBS = {
         _BATCH,
         lambda run: segments.label_segments(run.model_input, run.output),
     ),
+    "screen": Job(
+        "give the output of `clean` or `clean-files` the tiers and anomaly flags of a saved market",
+        (*_BATCH, "--market"),
+        lambda run: segments.screen_listings(
+            cleaning.read_clean_table(run.spark, run.args.input), run.args.market, run.output
+        ),
+    ),
     "compare": Job(
         "compare the three price models and save the best",
         _BATCH,
@@ -199,6 +213,11 @@ JOBS = {
         (*_BATCH, "--model"),
         lambda run: training.publish_predictions(run.model, run.model_input, run.output),
     ),
+    "explain": Job(
+        "split a saved model's predictions for a model input into the contributions of its features",
+        (*_BATCH, "--model"),
+        lambda run: explanation.explain_predictions(run.model, run.model_input, run.output),
+    ),
     "query": Job("run a named query and save its result as Parquet", ("name", *_BATCH), _publish_query),
     "stream-listings": Job(
         "extract arriving ad pages that the store lacks",
