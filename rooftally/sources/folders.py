@@ -73,9 +73,10 @@ class Commits:
         folders = (marker.removesuffix(f"/{_MARKER}") for marker in self._folder.glob(f"v[0-9]*-*/{_MARKER}"))
         return {int(path.rsplit("/v", 1)[1].split("-")[0]): path for path in folders}
 
-    def has(self, number: int) -> bool:
-        """Whether the subfolder of that number is committed. No other one is opened."""
-        return bool(self._folder.glob(f"v{number:010d}-*/{_MARKER}"))
+    def find(self, number: int) -> str | None:
+        """The subfolder of that number, if it is committed. No other one is opened."""
+        markers = self._folder.glob(f"v{number:010d}-*/{_MARKER}")
+        return markers[-1].removesuffix(f"/{_MARKER}") if markers else None
 
     def latest(self) -> str:
         """The current version of the output."""

@@ -31,7 +31,7 @@ class Arrivals:
         """Lay out a stored table, unchanged, as files that arrive in several batches and out of `key` order."""
         dealt = table.withColumn("batch", F.pmod(F.xxhash64(key), batches))
         dealt.write.partitionBy("batch").parquet(folder)
-        n_files = len(table.sparkSession.read.schema(table.schema).parquet(folder).inputFiles())
+        n_files = table.sparkSession.read.format("binaryFile").load(folder).count()
         return cls.in_batches(folder, n_files, batches)
 
     def reader(self, spark: SparkSession) -> DataStreamReader:

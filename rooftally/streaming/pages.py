@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rooftally.operators.joins import measure, prefilter
 from rooftally.plans.extraction import fetch_outcome, once_per_url, page_links, read_listings, with_source
 from rooftally.schema import LISTING_SCHEMA
 from rooftally.streaming.arrivals import Arrivals
+from rooftally.streaming.index import KeyIndex
 from rooftally.streaming.sinks import BatchTable
 
 _TOTALS = ("fetches", "rejected", "ads_done")
@@ -36,23 +36,23 @@ def totals_table(spark: SparkSession, location: str) -> BatchTable:
 def ingest_listings(arrivals: Arrivals, stored: DataFrame, location: str) -> DataFrame:
     """Extract arriving ad pages whose URL is not among the `stored` ones into `listing_table`, and return it."""
     spark = stored.sparkSession
-    table = listing_table(spark, location)
+    table, known = listing_table(spark, location), KeyIndex(stored, "url")
     records = with_source(read_listings(arrivals.rows(spark, "detail_pages"), skip_refetches=True))
-    arrivals.run(records, location, lambda batch, number: table.write(_unstored(once_per_url(batch), stored), number))
+    arrivals.run(records, location, lambda batch, number: table.write(known.absent(once_per_url(batch)), number))
     return table.read()
 
 
 def discover_links(arrivals: Arrivals, portals: DataFrame, stored: DataFrame, location: str) -> DataFrame:
     """Upsert the ads on arriving result pages that are not `stored` into `queue_table`, and return it."""
     spark = stored.sparkSession
-    table = queue_table(spark, location)
+    table, known = queue_table(spark, location), KeyIndex(stored, "url")
     sightings = page_links(arrivals.rows(spark, "search_pages"), portals).selectExpr(
         "explode_outer(links) AS url", "fetched_at AS first_seen", "fetched_at AS last_seen"
     )
     arrivals.run(
         sightings.dropna(subset="url"),
         location,
-        lambda batch, number: table.write(_unstored(_sighting_spans(batch), stored), number),
+        lambda batch, number: table.write(known.absent(_sighting_spans(batch)), number),
     )
     return table.read()
 
@@ -83,9 +83,3 @@ def count_ingestion(spark: SparkSession, arrivals: Arrivals, location: str) -> D
 
 def _sighting_spans(sightings: DataFrame) -> DataFrame:
     return sightings.groupBy("url").agg(F.min("first_seen").alias("first_seen"), F.max("last_seen").alias("last_seen"))
-
-
-def _unstored(keyed: DataFrame, stored: DataFrame) -> DataFrame:
-    """The rows whose distinct `url` is not stored. A small batch filters the store's scan instead of shuffling it."""
-    batch = measure(keyed)
-    return batch.frame.join(prefilter(stored.select("url"), batch, ["url"]).distinct(), "url", "left_anti")

@@ -1,5 +1,6 @@
 """A Parquet table that a stream appends to or upserts into, exactly once."""
 
+from collections import Counter
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -7,6 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from rooftally.runtime import small_frame
 from rooftally.sources.folders import Commits, Folder
 
+_SIZES = "sizes.json"
+
 
 class BatchTable:
     """One commit per batch, numbered by the batch id, so a batch that is replayed after a restart is skipped.
@@ -39,7 +42,7 @@ class BatchTable:
         """Append or upsert a batch."""
         if self._merge is None:
             self._commit(batch, batch_id, "changes")
-        elif batch_id % self._snapshot_every or not self._is_worth_rewriting():
+        elif batch_id % self._snapshot_every or not self._is_worth_rewriting(batch_id):
             self._commit(self._merge(batch), batch_id, "changes")
         else:
             self.replace(self._merge(self._scan(self._current_parts()).unionByName(batch)), batch_id)
@@ -49,17 +52,26 @@ class BatchTable:
         self._commit(rows, batch_id, "snapshot")
 
     def _commit(self, rows: DataFrame, batch_id: int, kind: str) -> None:
-        if self._commits.has(batch_id):
+        if self._commits.find(batch_id):
             # A stateful stream saves its state only while its batch is being consumed.
             rows.write.format("noop").mode("append").save()
             return
         with self._commits.commit(batch_id) as folder:
             rows.write.parquet(f"{folder}/{kind}")
+            sizes = self._sizes_before(batch_id) if kind == "changes" else Counter()
+            sizes[kind] += Folder(self._spark, f"{folder}/{kind}").n_bytes()
+            Folder(self._spark, folder).write_json(_SIZES, sizes)
+
+    def _is_worth_rewriting(self, batch_id: int) -> bool:
+        sizes = self._sizes_before(batch_id)
+        return sizes["snapshot"] <= max(self._small_bytes, sizes["changes"])
 
-    def _is_worth_rewriting(self) -> bool:
-        sizes = {part: Folder(self._spark, part).n_bytes() for part in self._current_parts()}
-        settled = sum(size for part, size in sizes.items() if part.endswith("/snapshot"))
-        return settled <= max(self._small_bytes, sum(sizes.values()) - settled)
+    def _sizes_before(self, batch_id: int) -> Counter:
+        """The bytes of the `snapshot` and of all `changes` since. Each commit hands them on to the next."""
+        previous = self._commits.find(batch_id - 1)
+        if previous and Folder(self._spark, f"{previous}/{_SIZES}").exists():
+            return Counter(Folder(self._spark, previous).read_json(_SIZES))
+        return Counter()
 
     def _current_parts(self) -> list[str]:
         snapshots, parts = set(self._folder.glob("v*/snapshot")), []
