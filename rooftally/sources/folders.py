@@ -6,10 +6,10 @@ parts are there, so a stopped run leaves the previous output intact and readers
 
 import json
 import re
-import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import closing, contextmanager
 from datetime import UTC, datetime
+from itertools import count, takewhile
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -35,6 +35,9 @@ class Folder:
     def exists(self) -> bool:
         return self._system.exists(self._root)
 
+    def holds(self, name: str) -> bool:
+        return self._system.exists(self._hadoop_path(self._root, name))
+
     def n_bytes(self) -> int:
         """The size of the file at this path, or of all files below it."""
         return self._system.getContentSummary(self._root).getLength()
@@ -74,9 +77,10 @@ class Commits:
         return {int(path.rsplit("/v", 1)[1].split("-")[0]): path for path in folders}
 
     def find(self, number: int) -> str | None:
-        """The subfolder of that number, if it is committed. No other one is opened."""
-        markers = self._folder.glob(f"v{number:010d}-*/{_MARKER}")
-        return markers[-1].removesuffix(f"/{_MARKER}") if markers else None
+        """The subfolder of that number, if it is committed. It is looked up by name, without listing the others."""
+        attempts = takewhile(self._folder.holds, _attempt_names(number))
+        committed = (name for name in attempts if self._folder.holds(f"{name}/{_MARKER}"))
+        return next((f"{self._folder.path}/{name}" for name in committed), None)
 
     def latest(self) -> str:
         """The current version of the output."""
@@ -90,6 +94,11 @@ class Commits:
         """Yield a new subfolder to write into, by default with the next number, and commit it on success."""
         if number is None:
             number = max(self.paths(), default=0) + 1
-        name = f"v{number:010d}-{uuid.uuid4().hex[:8]}"
+        name = next(name for name in _attempt_names(number) if not self._folder.holds(name))
         yield f"{self._folder.path}/{name}"
         self._folder.write_json(f"{name}/{_MARKER}", {"committed_at": datetime.now(UTC).isoformat()})
+
+
+def _attempt_names(number: int) -> Iterator[str]:
+    """A stopped run leaves its subfolder behind, and the next attempt takes the next name."""
+    return (f"v{number:010d}-{attempt}" for attempt in count())

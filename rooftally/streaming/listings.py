@@ -22,7 +22,7 @@ def export_table(spark: SparkSession, location: str) -> BatchTable:
 
 def post_table(spark: SparkSession, location: str) -> BatchTable:
     """One snapshot row per post. A row from a lower target or position replaces the stored one."""
-    return BatchTable(spark, location, f"row_id bigint, target_id bigint, {LISTING_SCHEMA}", first_posts)
+    return BatchTable(spark, location, f"row_id bigint, target_id bigint, {LISTING_SCHEMA}", first_posts, "post_id")
 
 
 def quality_table(spark: SparkSession, location: str) -> BatchTable:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from rooftally.plans.extraction import fetch_outcome, once_per_url, page_links, read_listings, with_source
 from rooftally.schema import LISTING_SCHEMA
-from rooftally.streaming.arrivals import Arrivals
+from rooftally.streaming.arrivals import Arrivals, state_on_disk
 from rooftally.streaming.index import KeyIndex
 from rooftally.streaming.sinks import BatchTable
 
@@ -15,7 +15,7 @@ _SHARDS_PER_KEY = 4096
 
 def listing_table(spark: SparkSession, location: str) -> BatchTable:
     """One listing per URL, from its earliest usable fetch, whichever batch brought that."""
-    return BatchTable(spark, location, f"fetch_id bigint, portal string, {LISTING_SCHEMA}", once_per_url)
+    return BatchTable(spark, location, f"fetch_id bigint, portal string, {LISTING_SCHEMA}", once_per_url, "url")
 
 
 def queue_table(spark: SparkSession, location: str) -> BatchTable:
@@ -60,8 +60,8 @@ def discover_links(arrivals: Arrivals, portals: DataFrame, stored: DataFrame, lo
 def count_ingestion(spark: SparkSession, arrivals: Arrivals, location: str) -> DataFrame:
     """Keep exact counts of distinct fetches, rejected fetches and usably fetched ads in `totals_table`.
 
-    The state lists the fetches and ads that have been counted. Repeats are first dropped within salted shards,
-    so that the fetches of a hot URL do not all go to one task.
+    The state lists the fetches and ads that have been counted, so it is kept in RocksDB and not on the heap. Repeats
+    are first dropped within salted shards, so that the fetches of a hot URL do not all go to one task.
     """
     is_usable = fetch_outcome() == "usable"
     fetch = F.struct(F.when(is_usable, "accepted").otherwise("rejected").alias("kind"), F.expr("string(fetch_id) id"))
@@ -77,7 +77,8 @@ def count_ingestion(spark: SparkSession, arrivals: Arrivals, location: str) -> D
     counted = zip(_TOTALS, (kind != "ad", kind == "rejected", kind == "ad"))
     increments = newcomers.select("portal", *(test.cast("bigint").alias(name) for name, test in counted))
     table = totals_table(spark, location)
-    arrivals.run(increments, location, table.write)
+    with state_on_disk(spark):
+        arrivals.run(increments, location, table.write)
     return table.read()
 
 

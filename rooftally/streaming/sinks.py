@@ -1,23 +1,64 @@
 """A Parquet table that a stream appends to or upserts into, exactly once."""
 
-from collections import Counter
 from collections.abc import Callable
+from dataclasses import asdict, dataclass, field
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from rooftally.runtime import small_frame
 from rooftally.sources.folders import Commits, Folder
 
-_SIZES = "sizes.json"
+_BUCKETS = 64
+# A snapshot opens every file of changes that still holds, which is not worth it for fewer buckets.
+_LEAST_BUCKETS_DUE = 4
+_LAYOUT = "layout.json"
+
+
+@dataclass
+class _Run:
+    """The commits from `first` to `last`. Their rows hold for the buckets from `low` up to, but not at, `high`."""
+
+    kind: str
+    first: int
+    last: int
+    low: int
+    high: int
+    bucket_bytes: float = 0
+
+
+@dataclass
+class _Layout:
+    """What each commit hands on to the next. Buckets are counted on past the last, so the `cursor` only grows."""
+
+    cursor: int = 0
+    changed_bytes: int = 0
+    runs: list[_Run] = field(default_factory=list)
+
+    def add_changes(self, batch_id: int, n_bytes: int) -> None:
+        if not self.runs or self.runs[-1].kind != "changes":
+            self.runs.append(_Run("changes", batch_id, batch_id, self.cursor, self.cursor + _BUCKETS))
+        self.runs[-1].last = batch_id
+        self.runs[-1].bucket_bytes += n_bytes / _BUCKETS
+        self.changed_bytes += n_bytes
+
+    def add_snapshot(self, batch_id: int, n_bytes: int, n_buckets: int) -> None:
+        low = self.cursor + _BUCKETS
+        self.cursor, self.changed_bytes = self.cursor + n_buckets, 0
+        self.runs = [run for run in self.runs if run.high > self.cursor]
+        for run in self.runs:
+            run.low = max(run.low, self.cursor)
+        self.runs.append(_Run("snapshot", batch_id, batch_id, low, low + n_buckets, n_bytes / n_buckets))
 
 
 class BatchTable:
     """One commit per batch, numbered by the batch id, so a batch that is replayed after a restart is skipped.
 
-    With `merge`, which reduces rows to one per key and gives the same result however they are grouped, the
-    table is keyed. An upsert then writes only the batch's own `changes`, and reading merges them. Every
-    `snapshot_every` batches they are merged into a new snapshot, if the table is small or they have grown as large
-    as the last one. All rewriting together thus costs in proportion to the changes, however large the table is.
+    With `merge`, which reduces rows to one per `key` and gives the same result however they are grouped, the
+    table is keyed, by default by its first column. An upsert then writes only the batch's own `changes`, and reading
+    merges them. Every `snapshot_every` batches the next hash buckets in turn are merged into a `snapshot`: as many
+    bytes as have changed since the last one, or `small_bytes`. Only a small table is thus ever rewritten whole.
     """
 
     def __init__(
@@ -26,63 +67,85 @@ class BatchTable:
         location: str,
         schema: str,
         merge: Callable[[DataFrame], DataFrame] | None = None,
+        key: str | None = None,
         snapshot_every: int = 32,
         small_bytes: int = 64 * 2**20,
     ):
-        self._spark, self._schema, self._merge, self._snapshot_every = spark, schema, merge, snapshot_every
-        self._small_bytes = small_bytes
-        self._folder, self._commits = Folder(spark, location), Commits(spark, location)
+        self._spark, self._schema, self._merge, self._key = spark, schema, merge, key or schema.split()[0]
+        self._snapshot_every, self._small_bytes = snapshot_every, small_bytes
+        self._commits = Commits(spark, location)
 
     def read(self) -> DataFrame:
         """The table as of the last committed batch."""
-        parts = self._current_parts()
-        return self._merge(self._scan(parts)) if self._merge and len(parts) > 1 else self._scan(parts)
+        layout = self._latest_layout()
+        rows = self._scan(layout, _BUCKETS)
+        return self._merge(rows) if self._merge and any(run.kind == "changes" for run in layout.runs) else rows
 
     def write(self, batch: DataFrame, batch_id: int) -> None:
         """Append or upsert a batch."""
-        if self._merge is None:
-            self._commit(batch, batch_id, "changes")
-        elif batch_id % self._snapshot_every or not self._is_worth_rewriting(batch_id):
-            self._commit(self._merge(batch), batch_id, "changes")
-        else:
-            self.replace(self._merge(self._scan(self._current_parts()).unionByName(batch)), batch_id)
+        if self._skips_replay(batch, batch_id):
+            return
+        layout = self._layout_before(batch_id)
+        n_due = self._buckets_due(layout) if self._merge and batch_id % self._snapshot_every == 0 else 0
+        if n_due == _BUCKETS:
+            self.replace(self._merge(self._scan(layout, n_due).unionByName(batch)), batch_id)
+            return
+        with self._commits.commit(batch_id) as folder:
+            if n_due:
+                n_bytes = self._save(self._merge(self._scan(layout, n_due)), f"{folder}/snapshot")
+                layout.add_snapshot(batch_id, n_bytes, n_due)
+            layout.add_changes(batch_id, self._save(self._merge(batch) if self._merge else batch, f"{folder}/changes"))
+            Folder(self._spark, folder).write_json(_LAYOUT, asdict(layout))
 
     def replace(self, rows: DataFrame, batch_id: int) -> None:
         """Make `rows` the whole table."""
-        self._commit(rows, batch_id, "snapshot")
+        if self._skips_replay(rows, batch_id):
+            return
+        with self._commits.commit(batch_id) as folder:
+            layout = _Layout()
+            layout.add_snapshot(batch_id, self._save(rows, f"{folder}/snapshot"), _BUCKETS)
+            Folder(self._spark, folder).write_json(_LAYOUT, asdict(layout))
 
-    def _commit(self, rows: DataFrame, batch_id: int, kind: str) -> None:
-        if self._commits.find(batch_id):
+    def _skips_replay(self, rows: DataFrame, batch_id: int) -> bool:
+        if is_replay := self._commits.find(batch_id) is not None:
             # A stateful stream saves its state only while its batch is being consumed.
             rows.write.format("noop").mode("append").save()
-            return
-        with self._commits.commit(batch_id) as folder:
-            rows.write.parquet(f"{folder}/{kind}")
-            sizes = self._sizes_before(batch_id) if kind == "changes" else Counter()
-            sizes[kind] += Folder(self._spark, f"{folder}/{kind}").n_bytes()
-            Folder(self._spark, folder).write_json(_SIZES, sizes)
+        return is_replay
+
+    def _buckets_due(self, layout: _Layout) -> int:
+        table_bytes = sum(run.bucket_bytes * (run.high - run.low) for run in layout.runs)
+        allowed = max(self._small_bytes, layout.changed_bytes)
+        n_due = _BUCKETS if table_bytes <= allowed else int(_BUCKETS * allowed / table_bytes)
+        return n_due if n_due >= _LEAST_BUCKETS_DUE else 0
+
+    def _save(self, rows: DataFrame, path: str) -> int:
+        """Write the rows and return their size. Keyed rows are sorted by bucket, so that scans can skip buckets."""
+        if self._merge:
+            bucket = F.pmod(F.xxhash64(self._key), F.lit(_BUCKETS))
+            rows = rows.withColumn("_bucket", bucket).sortWithinPartitions("_bucket")
+        rows.write.parquet(path)
+        return Folder(self._spark, path).n_bytes()
+
+    def _scan(self, layout: _Layout, n_buckets: int) -> DataFrame:
+        """The rows that still hold, for so many buckets from the cursor on."""
+        parts = []
+        for run in layout.runs:
+            buckets = [bucket % _BUCKETS for bucket in range(run.low, min(run.high, layout.cursor + n_buckets))]
+            if buckets:
+                folders = filter(None, map(self._commits.find, range(run.first, run.last + 1)))
+                reader = self._spark.read.schema(f"{self._schema}, _bucket bigint")
+                rows = reader.parquet(*(f"{folder}/{run.kind}" for folder in folders))
+                parts.append(rows if len(buckets) == _BUCKETS else rows.where(F.col("_bucket").isin(buckets)))
+        return reduce(DataFrame.union, parts).drop("_bucket") if parts else small_frame(self._spark, [], self._schema)
+
+    def _layout_before(self, batch_id: int) -> _Layout:
+        previous = self._commits.find(batch_id - 1)
+        return self._layout_in(previous) if previous else self._latest_layout()
 
-    def _is_worth_rewriting(self, batch_id: int) -> bool:
-        sizes = self._sizes_before(batch_id)
-        return sizes["snapshot"] <= max(self._small_bytes, sizes["changes"])
+    def _latest_layout(self) -> _Layout:
+        committed = self._commits.paths()
+        return self._layout_in(committed[max(committed)]) if committed else _Layout()
 
-    def _sizes_before(self, batch_id: int) -> Counter:
-        """The bytes of the `snapshot` and of all `changes` since. Each commit hands them on to the next."""
-        previous = self._commits.find(batch_id - 1)
-        if previous and Folder(self._spark, f"{previous}/{_SIZES}").exists():
-            return Counter(Folder(self._spark, previous).read_json(_SIZES))
-        return Counter()
-
-    def _current_parts(self) -> list[str]:
-        snapshots, parts = set(self._folder.glob("v*/snapshot")), []
-        for folder in self._commits.paths().values():
-            if f"{folder}/snapshot" in snapshots:
-                parts = [f"{folder}/snapshot"]
-            else:
-                parts.append(f"{folder}/changes")
-        return parts
-
-    def _scan(self, parts: list[str]) -> DataFrame:
-        if not parts:
-            return small_frame(self._spark, [], self._schema)
-        return self._spark.read.schema(self._schema).parquet(*parts)
+    def _layout_in(self, folder: str) -> _Layout:
+        stored = Folder(self._spark, folder).read_json(_LAYOUT)
+        return _Layout(stored["cursor"], stored["changed_bytes"], [_Run(**run) for run in stored["runs"]])
