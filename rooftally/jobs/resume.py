@@ -64,7 +64,7 @@ def resume_crawls(logs: CrawlLogs, saves: DataFrame, location: str, legs: int =
 
 def _plan(logs: CrawlLogs, saves: DataFrame, earlier: DataFrame) -> DataFrame:
     states = materialize(latest_states(saves))
-    seen = seen_urls(states).withColumn("status", F.lit("seen"))
+    seen = seen_urls(states).distinct().withColumn("status", F.lit("seen"))
     queued = resume_queue(logs, states).withColumn("status", F.lit("queued"))
     saved = earlier.where("status = 'saved'")
     return materialize(seen.union(queued).join(saved, list(TARGET_URL), "left_anti").unionByName(saved))

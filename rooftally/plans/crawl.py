@@ -14,7 +14,7 @@ from rooftally.operators.joins import lookup, measure, prefilter
 from rooftally.plans.extraction import fetch_outcome, page_links, usable
 from rooftally.portals import PORTALS, lotus
 from rooftally.runtime import materialize
-from rooftally.sources.progress import seen_urls
+from rooftally.sources.progress import is_pending, seen_urls, url_states
 from rooftally.sources.tables import CrawlLogs
 
 TARGET_URL = ("target_id", "url")
@@ -141,7 +141,7 @@ def resume_queue(logs: CrawlLogs, states: DataFrame) -> DataFrame:
     """The `target_id`, `url` rows left to crawl: each target's saved queue, or a discovered one if that is empty."""
     resumed = states.where(F.size("queued") > 0).join(logs.targets, "target_id", "left_semi")
     fresh = logs.targets.join(resumed, "target_id", "left_anti")
-    remaining = resumed.select("target_id", F.explode(F.array_except("queued", "seen")).alias("url"))
+    remaining = url_states(resumed.select("target_id", "seen", "queued")).where(is_pending()).select(*TARGET_URL)
     return remaining.unionByName(discover_queue(fresh, logs.search_pages, logs.portals, states).drop("page_no"))
 
 

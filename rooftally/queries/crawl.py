@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from rooftally.jobs import handover, ingestion, resume, snapshots
 from rooftally.plans import crawl
 from rooftally.runtime import scratch_folder
-from rooftally.sources.progress import latest_states
+from rooftally.sources.progress import is_pending, latest_states, url_states
 from rooftally.sources.tables import CrawlLogs, read_spread, read_table
 
 
@@ -43,9 +43,13 @@ def sample_crawl_queue(spark: SparkSession, tables: str) -> DataFrame:
 
 def latest_crawl_state(spark: SparkSession, tables: str) -> DataFrame:
     """How far each stopped crawl got according to its last sound progress file, and how many files are broken."""
-    counts = {"n_seen": F.col("seen"), "n_queued": F.col("queued"), "n_pending": F.array_except("queued", "seen")}
-    sizes = (F.size(urls).cast("bigint").alias(name) for name, urls in counts.items())
-    return _states(spark, tables).select("target_id", "save_id", "saved_at", *sizes, "invalid_saves")
+    flags = {"n_seen": F.col("seen"), "n_queued": F.col("queued"), "n_pending": is_pending()}
+    return (
+        url_states(_states(spark, tables))
+        .groupBy("target_id", "save_id", "saved_at", "invalid_saves")
+        .agg(*(F.count_if(flag).alias(name) for name, flag in flags.items()))
+        .select("target_id", "save_id", "saved_at", *flags, "invalid_saves")
+    )
 
 
 def visited_urls(spark: SparkSession, tables: str) -> DataFrame:

@@ -1,6 +1,6 @@
 """The JSON progress files that stopped crawls leave behind."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Members are first read as raw text, which fits any JSON value, so only broken syntax marks a body corrupt.
@@ -9,7 +9,7 @@ _STRICT_JSON = {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "corr
 
 
 def latest_states(saves: DataFrame) -> DataFrame:
-    """Each target's last sound save: `save_id`, `saved_at`, distinct `seen` and `queued` URLs, `invalid_saves`.
+    """Each target's last sound save: `save_id`, `saved_at`, the URLs it lists as `seen` and `queued`, `invalid_saves`.
 
     A save is sound if its body is exactly one complete JSON object. A target without one keeps its row,
     with a null `save_id` and empty lists.
@@ -29,7 +29,7 @@ def latest_states(saves: DataFrame) -> DataFrame:
         )
     )
     seen, queued = (
-        F.array_distinct(F.array_compact(F.coalesce(F.from_json(member, "array<string>"), F.array())))
+        F.array_compact(F.coalesce(F.from_json(member, "array<string>"), F.array()))
         for member in ("state.seen_urls", "state.remaining_queue")
     )
     return latest.select(
@@ -37,6 +37,27 @@ def latest_states(saves: DataFrame) -> DataFrame:
     )
 
 
+def url_states(states: DataFrame) -> DataFrame:
+    """One row per state and distinct `url`, with flags `seen` and `queued` in place of the lists.
+
+    The lists are only unpacked where they lie. Their URLs are compared by aggregation, which spreads those of a huge
+    target over all tasks. A state without any keeps one row, with a null `url`.
+    """
+    others = states.drop("seen", "queued").columns
+    listed = states.select(*others, F.size("seen").alias("n_seen"), F.concat("seen", "queued").alias("urls"))
+    is_seen = F.col("place") < F.col("n_seen")
+    return (
+        listed.select(*others, "n_seen", F.posexplode_outer("urls").alias("place", "url"))
+        .groupBy(*others, "url")
+        .agg(F.bool_or(is_seen).alias("seen"), F.bool_or(~is_seen).alias("queued"))
+    )
+
+
+def is_pending() -> Column:
+    """Whether a row of `url_states` is still to be crawled."""
+    return F.col("queued") & ~F.col("seen")
+
+
 def seen_urls(states: DataFrame) -> DataFrame:
-    """One `target_id`, `url` row for everything that a target's crawl has already extracted."""
+    """The `target_id`, `url` of everything that a target's crawl has already extracted, as often as it is listed."""
     return states.select("target_id", F.explode("seen").alias("url"))

@@ -2,12 +2,13 @@
 
 from rooftally.functions.cells import MISSING_TEXTS
 from rooftally.functions.places import DISTRICTS, MERGED_DISTRICTS
+from rooftally.functions.values import NO_WORDS, YES_WORDS
 from rooftally.plans import cleaning
 from rooftally.plans.extraction import CHALLENGE_MARKERS
-from rooftally.portals import lotus
+from rooftally.portals import bamboo, lotus, mango
 from rooftally.runtime import small_frame
 from rooftally.schema import LISTING_FIELDS, LISTING_TEXT_SCHEMA
-from rooftally.sources.progress import latest_states
+from rooftally.sources.progress import latest_states, url_states
 
 
 def _spelt(keywords):
@@ -56,6 +57,24 @@ def test_specification_and_amenity_keywords():
     )
 
 
+def test_the_short_keyword_lists_of_the_main_portal():
+    assert _spelt(lotus.HEADLINE_KEYWORDS) == "price: giá, tỷ, triệu"
+    assert _spelt(lotus.DETAIL_KEYWORDS) == "date: ngày đăng; type: loại tin; id: mã tin"
+    assert ", ".join(lotus.URGENT_WORDS) == "gấp, hot, urgent"
+    assert ", ".join(lotus.NAVIGATION_CRUMBS) == "trang chủ, mua bán, cho thuê, lotus.example"
+    assert ", ".join(lotus.GENERAL_CRUMBS) == "Trang chủ, Mua bán, Cho thuê, Hà Nội, Hồ Chí Minh, Đà Nẵng"
+    assert ", ".join(lotus.PROJECT_LINKS) == "/du-an-, /project"
+    assert "|".join(YES_WORDS) == "có|co |yes|✓|x" and "|".join(NO_WORDS) == "không|khong|no"
+
+
+def test_the_keywords_of_the_smaller_portals():
+    assert _spelt(bamboo.ATTRIBUTE_KEYWORDS) == (
+        "area: diện tích; bedrooms: phòng ngủ; bathrooms: nhà tắm, phòng tắm, toilet; legal_status: pháp lý"
+    )
+    assert _spelt(mango.UNITS) == "price: tỷ, triệu, tỉ; area: m2, m²; bedrooms: pn, phòng"
+    assert ", ".join(mango.SERVICE_PAGES) == "dang-tin, moi-gioi, ho-tro"
+
+
 def test_cleaning_funnel(spark):
     # Per m² the valid ads cost 20, 21, 22, 23 and 27 million, so the fences lie at 18 and 26.
     valid = [("a", "T", price, "50") for price in ("1000", "1050", "1100", "1150", "1350")]
@@ -86,5 +105,9 @@ def test_latest_crawl_state(spark):
     # The last two bodies are cut off on purpose.
     bodies = ['{"seen_urls": ["old"]}', '{"seen_urls": ["a", "a"], "remaining_queue": ["b"]}', '{"seen_urls": [', ""]
     saves = small_frame(spark, zip((1, 2, 3, 4), (7, 7, 7, 8), bodies), "save_id bigint, target_id bigint, body string")
-    states = latest_states(saves).orderBy("target_id").drop("saved_at")
-    assert states.collect() == [(7, 2, ["a"], ["b"], 1), (8, None, [], [], 1)]
+    states = url_states(latest_states(saves)).orderBy("target_id", "url").drop("saved_at")
+    assert states.collect() == [
+        (7, 2, 1, "a", True, False),
+        (7, 2, 1, "b", False, True),
+        (8, None, 1, None, None, None),
+    ]
