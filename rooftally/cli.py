@@ -12,6 +12,7 @@ from rooftally.jobs.reporting import log_rows
 from rooftally.plans.pricing import PriceModel
 from rooftally.queries import named_queries
 from rooftally.session import build_session
+from rooftally.sources.exports import audit_exports
 from rooftally.sources.folders import Commits
 from rooftally.sources.tables import CrawlLogs, publish_table
 from rooftally.streaming import listings, pages
@@ -156,6 +157,11 @@ JOBS = {
         (*_BATCH, "--ingested"),
         lambda run: cleaning.clean_store(run.store, run.output),
     ),
+    "audit-files": Job(
+        "check the headers and record lengths of a folder of data-*.csv exports",
+        _BATCH,
+        lambda run: publish_table(audit_exports(run.spark, run.args.input), run.output),
+    ),
     "clean-files": Job(
         "clean a folder of data-*.csv exports",
         _BATCH,

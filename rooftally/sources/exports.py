@@ -45,18 +45,12 @@ def read_exports(
     Columns are matched by normalised header name, the leftmost winning. Missing cells, absent columns and
     the end of a short record are null.
     """
-    files = spark.read.format("binaryFile").load(paths, pathGlobFilter=pattern)
-    size = F.col("_metadata.file_size")
-    # File metadata is URI-encoded, where a plus sign stands for itself.
-    file_name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B"))).alias("file_name")
-
-    whole = files.where(size <= whole_file_bytes).select(file_name, F.col("content").cast("string"))
+    whole, oversized = _scan(spark, paths, whole_file_bytes, pattern)
     records = _records_of_files(whole)
-    if not files.where(size > whole_file_bytes).isEmpty():
-        lines = spark.read.schema("line string").text(paths, lineSep="\n", pathGlobFilter=pattern)
-        place = F.struct("_metadata.file_block_start", F.monotonically_increasing_id()).alias("place")
-        oversized = materialize(lines.where(size > whole_file_bytes).select(file_name, place, "line"))
-        records = records.unionByName(_records_of_lines(oversized))
+    if oversized is not None:
+        positions = _field_positions(F.col("record")).alias("positions")
+        headers = oversized.where("record_no = 0").select("file_name", positions)
+        records = records.unionByName(lookup(oversized.where("record_no > 0"), headers, ["file_name"]))
     return _listing_cells(records)
 
 
@@ -71,35 +65,80 @@ def read_named_exports(spark: SparkSession, folder: str, names: Iterable[str]) -
     return read_exports(spark, present, pattern="*") if present else small_frame(spark, [], RECORD_SCHEMA)
 
 
+def audit_exports(spark: SparkSession, paths: str | list[str], whole_file_bytes: int = WHOLE_FILE_BYTES) -> DataFrame:
+    """Check each export in a folder against the listing schema, however large it is. Empty files are left out."""
+    whole, oversized = _scan(spark, paths, whole_file_bytes, EXPORT_PATTERN)
+    shapes = _shapes_of_files(whole).dropna(subset="header")
+    return _audit(shapes if oversized is None else shapes.unionByName(_shapes_of_records(oversized)))
+
+
 def audit_headers(files: DataFrame) -> DataFrame:
-    """Check each export among `file_name`, `content` rows against the listing schema."""
-    known = _listing_fields()
-    names, width = F.col("names"), F.size("names")
+    """As `audit_exports`, for the exports among the `file_name`, `content` rows of an archive, empty ones included."""
+    return _audit(_shapes_of_files(files.where(is_export(F.col("file_name")))))
+
+
+def checksums(files: DataFrame) -> DataFrame:
+    """The size and MD5 digest of each `file_name`, `content` row; the content may be text or binary."""
+    size = F.octet_length("content").cast("bigint")
+    return files.select("file_name", size.alias("n_bytes"), F.md5("content").alias("checksum"))
+
+
+def _scan(
+    spark: SparkSession, paths: str | list[str], whole_file_bytes: int, pattern: str
+) -> tuple[DataFrame, DataFrame | None]:
+    """The `content` of the ordinary files, and the numbered records of the oversized ones if there are any."""
+    files = spark.read.format("binaryFile").load(paths, pathGlobFilter=pattern)
+    size = F.col("_metadata.file_size")
+    # File metadata is URI-encoded, where a plus sign stands for itself.
+    file_name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B"))).alias("file_name")
+
+    whole = files.where(size <= whole_file_bytes).select(file_name, F.col("content").cast("string"))
+    if files.where(size > whole_file_bytes).isEmpty():
+        return whole, None
+    lines = spark.read.schema("line string").text(paths, lineSep="\n", pathGlobFilter=pattern)
+    place = F.struct("_metadata.file_block_start", F.monotonically_increasing_id()).alias("place")
+    return whole, _records_of_lines(materialize(lines.where(size > whole_file_bytes).select(file_name, place, "line")))
+
+
+def _audit(shapes: DataFrame) -> DataFrame:
+    known, names = _listing_fields(), F.col("names")
     repeated = F.filter(names, lambda name, index: F.array_position(names, name) <= index)
 
     def listed(values: Column) -> Column:
         return F.array_join(F.sort_array(F.array_distinct(values)), ",")
 
-    return (
-        files.where(is_export(F.col("file_name")))
-        .select("file_name", _records(F.col("content")).alias("records"))
-        .withColumn("names", F.coalesce(_column_names(F.get("records", 0)), F.array()))
-        .select(
-            "file_name",
-            width.alias("n_columns"),
-            F.greatest(F.size("records") - 1, F.lit(0)).cast("bigint").alias("n_records"),
-            F.size(F.filter("records", lambda r: F.size(_cells(r)) != width)).cast("bigint").alias("ragged_records"),
-            listed(F.array_except(known, names)).alias("absent_fields"),
-            listed(F.array_except(names, known)).alias("unknown_columns"),
-            listed(repeated).alias("colliding_columns"),
-        )
+    return shapes.withColumn("names", F.coalesce(_column_names(F.col("header")), F.array())).select(
+        "file_name",
+        F.size(names).alias("n_columns"),
+        "n_records",
+        "ragged_records",
+        listed(F.array_except(known, names)).alias("absent_fields"),
+        listed(F.array_except(names, known)).alias("unknown_columns"),
+        listed(repeated).alias("colliding_columns"),
     )
 
 
-def checksums(files: DataFrame) -> DataFrame:
-    """The size and MD5 digest of each `file_name`, `content` row; the content may be text or binary."""
-    size = F.octet_length("content").cast("bigint")
-    return files.select("file_name", size.alias("n_bytes"), F.md5("content").alias("checksum"))
+def _shapes_of_files(files: DataFrame) -> DataFrame:
+    """Each file's `header`, its `n_records`, and how many of those are `ragged_records` of another width."""
+    widths = F.transform("records", lambda record: F.size(_cells(record)))
+    ragged = bind(widths, lambda found: F.filter(found, lambda width: width != F.get(found, 0)))
+    return files.select("file_name", _records(F.col("content")).alias("records")).select(
+        "file_name",
+        F.get("records", 0).alias("header"),
+        F.greatest(F.size("records") - 1, F.lit(0)).cast("bigint").alias("n_records"),
+        F.size(ragged).cast("bigint").alias("ragged_records"),
+    )
+
+
+def _shapes_of_records(records: DataFrame) -> DataFrame:
+    """As `_shapes_of_files`. Records are counted by width, and the count that includes the header is not ragged."""
+    header = F.max(F.when(F.col("record_no") == 0, F.col("record"))).alias("header")
+    widths = records.groupBy("file_name", F.size(_cells(F.col("record")))).agg(header, F.count("*").alias("n"))
+    return widths.groupBy("file_name").agg(
+        F.max("header").alias("header"),
+        (F.sum("n") - 1).alias("n_records"),
+        F.sum(F.when(F.isnull("header"), F.col("n")).otherwise(0)).alias("ragged_records"),
+    )
 
 
 def _listing_cells(records: DataFrame) -> DataFrame:
@@ -127,13 +166,11 @@ def _records_of_lines(lines: DataFrame) -> DataFrame:
     """A line ends a record if it is not empty and does not end in quotes."""
     filled = _with_quote_state(lines).where(F.col("in_quotes") | ~F.col("line").isin("", "\r"))
     in_order = F.sort_array(F.collect_list(F.struct("place", "line")))["line"]
-    records = (
+    return (
         running_total(filled, ["place"], ~F.col("in_quotes"), by=["file_name"])
         .groupBy("file_name", F.col("before").alias("record_no"))
         .agg(_without_return(F.array_join(in_order, "\n")).alias("record"))
     )
-    headers = records.where("record_no = 0").select("file_name", _field_positions(F.col("record")).alias("positions"))
-    return lookup(records.where("record_no > 0"), headers, ["file_name"])
 
 
 def _with_quote_state(lines: DataFrame) -> DataFrame:

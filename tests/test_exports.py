@@ -9,7 +9,7 @@ from rooftally.plans.cleaning import PROPERTY_KEY, UNKNOWN
 from rooftally.queries import cleaning
 from rooftally.runtime import small_frame
 from rooftally.schema import LISTING_FIELDS
-from rooftally.sources.exports import parse_exports, read_exports
+from rooftally.sources.exports import audit_exports, parse_exports, read_exports
 from tests.support.compare import assert_rows, load
 from tests.support.slow_exports import export_records, parsed_exports
 from tests.support.slow_stats import within_fences
@@ -30,8 +30,8 @@ def test_oversized_files_are_read_in_splits(spark, tables, built, tmp_path, whol
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
 
 
-def test_header_audit(spark, tables):
-    expected = [
+def _audits(tables):
+    return [
         {
             "file_name": name,
             "n_columns": len(header),
@@ -43,7 +43,18 @@ def test_header_audit(spark, tables):
         }
         for name, (header, records) in parsed_exports(tables).items()
     ]
-    assert_rows(cleaning.listing_file_header_audit(spark, tables), expected)
+
+
+def test_header_audit(spark, tables):
+    assert_rows(cleaning.listing_file_header_audit(spark, tables), _audits(tables))
+
+
+@pytest.mark.parametrize("whole_file_bytes", [0, 150, 10**6])
+def test_a_folder_is_audited_alike_at_any_size(spark, built, tmp_path, whole_file_bytes):
+    for row in load(built, "listing_files"):
+        (tmp_path / row["file_name"]).write_bytes(row["content"].encode())
+    expected = [audit for audit in _audits(built) if audit["n_columns"]]
+    assert_rows(audit_exports(spark, str(tmp_path), whole_file_bytes), expected)
 
 
 def test_cleaning_a_folder(spark, tables):

@@ -267,6 +267,13 @@ def test_ingested_ads_keep_their_portal_and_reach_the_model(spark, sample, tmp_p
     assert sum(int(band["listings"]) for band in bands) == lineage.input.n_test
 
 
+def test_a_folder_is_audited_on_the_command_line(spark, tmp_path):
+    (tmp_path / "data-a.csv").write_text("Price,colour,price\n1,red,2\n3\n")
+    cli.main(["audit-files", "--input", str(tmp_path), "--output", f"{tmp_path}/audit"])
+    audit = spark.read.parquet(Commits(spark, f"{tmp_path}/audit").latest()).drop("absent_fields")
+    assert audit.collect() == [("data-a.csv", 3, 2, 1, "colour", "price")]
+
+
 def test_cleaned_files_feed_the_model_input_and_reports_need_no_logging(spark, tmp_path, caplog):
     caplog.set_level("ERROR", logger="rooftally")
     (tmp_path / "data-a.csv").write_text("property_type,district,price,area\nA,B,1000,50\nC,B,1200,60\n")
