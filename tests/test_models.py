@@ -79,7 +79,15 @@ def test_predicted_and_actual_prices_are_counted_by_band(spark, tables):
         {"actual_from_vnd": 10 ** (actual / 20), "predicted_from_vnd": 10 ** (predicted / 20), "listings": n}
         for (actual, predicted), n in Counter(map(tuple, np.floor(20 * np.log10(prices)).tolist())).items()
     ]
-    assert_rows(models.predicted_vs_actual_prices(spark, tables), expected)
+    assert_rows(models.predicted_vs_actual_prices(spark, tables, [Ridge()]), expected)
+
+
+def test_price_bands_are_those_of_the_best_model(spark, sample):
+    by_ridge, by_forest, by_best = (
+        sorted(models.predicted_vs_actual_prices(spark, sample, learners).collect())
+        for learners in ([Ridge()], [FOREST], [Ridge(), FOREST])
+    )
+    assert by_best == by_forest != by_ridge
 
 
 @pytest.mark.parametrize(
