@@ -1,13 +1,13 @@
 """Encoding documents as BPE token ids, and decoding those, where the rows are scanned."""
 
-from hashlib import sha256
+from functools import partial
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rooftally.llm.batches import batch_udf
-from rooftally.llm.corpus import text_string
+from rooftally.llm.batches import Row, batch_udf
+from rooftally.llm.corpus import text_string, with_fields
 from rooftally.llm.transducers import Decoder, Encoder
 from rooftally.llm.vocabulary import Vocabulary
 
@@ -20,14 +20,8 @@ def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
     A special token that is spelt out in a text gets its id. A null or empty text has no ids.
     """
-    encoder = Encoder(vocabulary)
-
-    def token_ids(text: str) -> np.ndarray:
-        starts = range(0, len(text), _CHUNK)
-        settled = (encoder.feed(text[start : start + _CHUNK], final=start == starts[-1]) for start in starts)
-        return np.frombuffer(b"".join(settled), np.int32)
-
-    return docs.withColumn("token_ids", batch_udf(token_ids, "array<int>")(text_string()))
+    token_ids = batch_udf(partial(_token_ids, Encoder(vocabulary)), "array<int>")
+    return docs.withColumn("token_ids", token_ids(text_string()))
 
 
 def decode(encoded: DataFrame, vocabulary: Vocabulary, readable: bool = False) -> DataFrame:
@@ -35,31 +29,42 @@ def decode(encoded: DataFrame, vocabulary: Vocabulary, readable: bool = False) -
 
     Null or unknown ids are skipped, and a null or empty list gives an empty text.
     """
-    return encoded.withColumn("decoded", _decoded(vocabulary, readable))
+    text = batch_udf(partial(_text, Decoder(vocabulary, readable)), "string")
+    return encoded.withColumn("decoded", text(F.coalesce("token_ids", F.array())))
+
+
+def round_trip(vocabulary: Vocabulary) -> Column:
+    """A struct of the `token_ids` of `text`, the same `packed` as little-endian 32-bit integers, and `decoded` again.
+
+    It equals `encode` followed by `decode`, but takes one Python worker for each task where those take two.
+    """
+    encoder, decoder = Encoder(vocabulary), Decoder(vocabulary)
+
+    def there_and_back(content: str) -> Row:
+        ids = _token_ids(encoder, content)
+        return {"token_ids": ids, "packed": ids.astype("<u4").tobytes(), "decoded": _text(decoder, ids)}
+
+    return batch_udf(there_and_back, "struct<token_ids: array<int>, packed: binary, decoded: string>")(text_string())
 
 
 def encode_with_digests(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """As `encode`, and add `n_tokens` and the digests `ids_sha256` (little-endian, 32 bits) and `decoded_sha256`."""
-    digest = batch_udf(lambda ids: sha256(ids.astype("<u4")).hexdigest(), "string")
-    return encode(docs, vocabulary).withColumns(
-        {
-            "n_tokens": F.size("token_ids").cast("bigint"),
-            "ids_sha256": digest(_token_ids()),
-            "decoded_sha256": F.sha2(_decoded(vocabulary, readable=False), 256),
-        }
+    trip = round_trip(vocabulary)
+    results = F.struct(
+        trip["token_ids"].alias("token_ids"),
+        F.size(trip["token_ids"]).cast("bigint").alias("n_tokens"),
+        F.sha2(trip["packed"], 256).alias("ids_sha256"),
+        F.sha2(trip["decoded"], 256).alias("decoded_sha256"),
     )
+    return with_fields(docs, results)
 
 
-def _decoded(vocabulary: Vocabulary, readable: bool) -> Column:
-    decoder = Decoder(vocabulary, readable)
-
-    def text(ids: np.ndarray) -> str:
-        starts = range(0, len(ids), _CHUNK)
-        return "".join(decoder.feed(ids[at : at + _CHUNK].tolist(), final=at == starts[-1]) for at in starts)
-
-    return batch_udf(text, "string")(_token_ids())
+def _token_ids(encoder: Encoder, text: str) -> np.ndarray:
+    starts = range(0, len(text), _CHUNK)
+    settled = (encoder.feed(text[start : start + _CHUNK], final=start == starts[-1]) for start in starts)
+    return np.frombuffer(b"".join(settled), np.int32)
 
 
-def _token_ids() -> Column:
-    """The ids, and none for null. As an expression, this also keeps Spark from encoding anew for each of their uses."""
-    return F.coalesce("token_ids", F.array())
+def _text(decoder: Decoder, ids: np.ndarray) -> str:
+    starts = range(0, len(ids), _CHUNK)
+    return "".join(decoder.feed(ids[start : start + _CHUNK].tolist(), final=start == starts[-1]) for start in starts)

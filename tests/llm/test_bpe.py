@@ -89,6 +89,16 @@ def test_odd_rows(spark):
     assert not bag(bpe.encode_with_digests(table(spark, []), VOCABULARY), "ids_sha256")
 
 
+def test_the_round_trip_is_one_python_call_and_equals_its_two_halves(spark, capsys):
+    docs = table(spark, [(1, None), (2, "".join(TRICKY)), (3, prose(Random(4), 20_000))])
+    halves = bpe.decode(bpe.encode(docs, VOCABULARY), VOCABULARY)
+    whole = docs.select(bpe.round_trip(VOCABULARY).alias("trip")).select("trip.*")
+    assert bag(whole, "token_ids", "decoded") == bag(halves, "token_ids", "decoded")
+    bpe.encode_with_digests(docs, VOCABULARY).explain()
+    plan = capsys.readouterr().out
+    assert plan.count("EvalPython") == plan.count("apply(") == 1
+
+
 def test_odd_ids_are_skipped(spark):
     hello, world = library_ids("hello world")
     rows = table(spark, [(1, None), (2, []), (3, [hello, None, -1, 10**6, world])], "doc_id int, token_ids array<int>")
