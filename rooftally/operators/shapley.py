@@ -28,7 +28,7 @@ def with_contributions(model: Model, rows: DataFrame) -> DataFrame:
 
 
 def _of_trees(spark: SparkSession, model: TreeModel) -> tuple[float, Column]:
-    leaves = model.leaves(spark)
+    leaves = model.leaves()
     # The number and depth of the trees bound this, however many rows there are.
     shipped = spark.sparkContext.broadcast([tuple(leaf) for leaf in leaves if len(leaf.features)])
 
