@@ -20,7 +20,7 @@ from rooftally.portals import lotus
 from rooftally.runtime import materialize, small_frame
 from rooftally.schema import LISTING_FIELDS, LISTING_SCHEMA
 from rooftally.sources.folders import Commits
-from rooftally.sources.formats import read_csv, write_csv
+from rooftally.sources.formats import read_csv, write_csv, write_csv_per_key
 from rooftally.sources.tables import CrawlLogs
 
 log = logging.getLogger(__name__)
@@ -77,7 +77,7 @@ def refresh_snapshots(
     untouched = manifest.join(sizes, "target_id", "left_anti").withColumn("new", F.lit(0))
     with commits.commit() as folder:
         ordered = changed.sortWithinPartitions(*_WRITING_ORDER)
-        write_csv(ordered.select("target_id", *LISTING_FIELDS), folder, partition_by=["target_id"])
+        write_csv_per_key(ordered.select("target_id", *LISTING_FIELDS), folder, "target_id")
         current = sizes.withColumn("version", F.lit(posixpath.basename(folder))).unionByName(untouched)
         current.drop("new").write.parquet(f"{folder}/{_MANIFEST}")
     publish_report(location, "targets", current.drop("version"))
