@@ -80,3 +80,9 @@ def test_boosted_folds_share_their_jobs_and_equal_refitting(spark):
     held = learner.fit(rows.where("fold != 1"), FEATURES, "y").predict(rows.where("fold = 1")).toPandas()
     assert scores[1] == pytest.approx(1 - ((held.y - held.prediction) ** 2).mean() / held.y.var(ddof=0))
     assert jobs < 3 * 6 * 3
+
+
+def test_a_forest_on_noise_takes_no_jobs_for_its_many_small_nodes(spark):
+    rows = _examples(spark, 3).selectExpr(*FEATURES, "sin(id) AS y")
+    model, jobs = _with_jobs(spark, lambda: Forest(trees=8).fit(rows, FEATURES, "y"))
+    assert len(model.leaves()) > 8 * 20 and jobs < 10
