@@ -86,3 +86,17 @@ def test_a_forest_on_noise_takes_no_jobs_for_its_many_small_nodes(spark):
     rows = _examples(spark, 3).selectExpr(*FEATURES, "sin(id) AS y")
     model, jobs = _with_jobs(spark, lambda: Forest(trees=8).fit(rows, FEATURES, "y"))
     assert len(model.leaves()) > 8 * 20 and jobs < 10
+
+
+def test_a_forest_leaves_neither_shuffled_nor_cached_rows_behind(spark, monkeypatch):
+    def files():
+        own_folders = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().getLocalDiskDirs()
+        return {path for folder in own_folders for path in Path(folder).glob("*/shuffle_*.data")}
+
+    monkeypatch.setattr(ensembles, "_WAVE_ROWS", 1)
+    with binned(_examples(spark, 3), FEATURES, "y", 256) as examples:
+        examples.blocks.count()
+        before = files()
+        assert len(grow_forest(examples, NO_FOLD, 20, max_depth=4, leaf_rows=5, seed=1, branch_rows=10_000)) == 20
+        assert files() <= before
+    assert before and not examples.blocks.is_cached
