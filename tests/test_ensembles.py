@@ -100,3 +100,9 @@ def test_a_forest_leaves_neither_shuffled_nor_cached_rows_behind(spark, monkeypa
         assert len(grow_forest(examples, NO_FOLD, 20, max_depth=4, leaf_rows=5, seed=1, branch_rows=10_000)) == 20
         assert files() <= before
     assert before and not examples.blocks.is_cached
+
+
+def test_boosting_a_small_table_takes_no_job_per_round(spark):
+    rows = _examples(spark, 1)
+    model, jobs = _with_jobs(spark, lambda: Boosting().fit(rows, FEATURES, "y"))
+    assert len(model.parts[0].trees) == 300 and jobs < 10
