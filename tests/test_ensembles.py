@@ -116,3 +116,10 @@ def test_without_random_draws_boosting_predicts_what_mllib_does(spark, monkeypat
     model = Boosting(trees=10, max_depth=2, learning_rate=0.2, subsample=1.0).fit(rows, FEATURES, "y")
     theirs = GBTRegressor(labelCol="y", maxIter=10, maxDepth=2, stepSize=0.2, maxBins=256).fit(_vectors(rows))
     assert _predictions(model.predict(rows)) == pytest.approx(_predictions(theirs.transform(_vectors(rows))))
+
+
+def test_importances_are_those_of_mllib_in_fewer_jobs(spark):
+    rows, learner = _examples(spark, 1), Boosting(trees=5, max_depth=3, subsample=1.0)
+    shares, jobs = _with_jobs(spark, lambda: learner.fit(rows, FEATURES, "y").importances())
+    theirs = GBTRegressor(labelCol="y", maxIter=5, maxDepth=3, stepSize=0.05, maxBins=256).fit(_vectors(rows))
+    assert list(shares.values()) == pytest.approx(theirs.featureImportances.toArray()) and jobs < 10
