@@ -123,3 +123,10 @@ def test_importances_are_those_of_mllib_in_fewer_jobs(spark):
     shares, jobs = _with_jobs(spark, lambda: learner.fit(rows, FEATURES, "y").importances())
     theirs = GBTRegressor(labelCol="y", maxIter=5, maxDepth=3, stepSize=0.05, maxBins=256).fit(_vectors(rows))
     assert list(shares.values()) == pytest.approx(theirs.featureImportances.toArray()) and jobs < 10
+
+
+def test_boosting_deals_a_single_large_partition_over_the_cores(spark):
+    with binned(_examples(spark, 1, 140_000), FEATURES, "y", 256) as examples:
+        sizes = examples.blocks.map(lambda block: len(block.targets)).glom().collect()
+    assert sum(map(sum, sizes)) == 140_000
+    assert sum(map(bool, sizes)) == min(3, spark.sparkContext.defaultParallelism)
