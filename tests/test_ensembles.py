@@ -130,3 +130,17 @@ def test_boosting_deals_a_single_large_partition_over_the_cores(spark):
         sizes = examples.blocks.map(lambda block: len(block.targets)).glom().collect()
     assert sum(map(sum, sizes)) == 140_000
     assert sum(map(bool, sizes)) == min(3, spark.sparkContext.defaultParallelism)
+
+
+@pytest.mark.parametrize("learner", [Forest, Boosting])
+def test_trees_saved_by_mllib_are_loaded_and_saved_again(spark, tmp_path, learner):
+    rows, (first, second) = _examples(spark, 1), (str(tmp_path / name) for name in ("first", "second"))
+    estimator = RandomForestRegressor(numTrees=3, maxDepth=8) if learner is Forest else GBTRegressor(maxIter=3)
+    theirs = estimator.setLabelCol("y").fit(_vectors(rows))
+    theirs.save(f"{first}/part-0")
+    Folder(spark, first).write_json("model.json", {"features": FEATURES, "parts": 1})
+    learner.load(spark, first).save(spark, second)
+    model = learner.load(spark, second)
+    assert len(model.parts[0].trees) == 3
+    assert _predictions(model.predict(rows)) == pytest.approx(_predictions(theirs.transform(_vectors(rows))))
+    assert list(model.importances().values()) == pytest.approx(theirs.featureImportances.toArray())
