@@ -4,9 +4,13 @@ For trees, a set of features is worth the prediction that is expected if only th
 feature sends a row both ways, in the shares of the training rows (Lundberg et al., 2020). That worth is a sum over
 the leaves, and each leaf's term is a product with one factor per feature on its path. The Shapley values of such a
 product are integrals of a polynomial (Owen, 1972), so no sets of features have to be listed.
+
+What neighbouring leaves credit to a row depends only on its side of their few splits. So their credits are tabulated
+once for every case, and a row takes one look-up per group of leaves.
 """
 
-from collections.abc import Iterator, Sequence
+import math
+from collections.abc import Callable, Iterator, Sequence
 from functools import cache
 
 import numpy as np
@@ -16,6 +20,12 @@ from pyspark.sql import functions as F
 
 from rooftally.operators.regression import Leaf, LinearModel, Model, TreeModel
 
+_SPLITS_PER_TABLE = 9
+# The leaves that would take the tables beyond this size are credited one by one.
+TABLE_BYTES = 64 * 2**20
+
+Split = tuple[int, float]
+
 
 def with_contributions(model: Model, rows: DataFrame) -> DataFrame:
     """Add `base_value` and `contributions`, one for each of the model's features. They add up to its prediction."""
@@ -27,34 +37,75 @@ def with_contributions(model: Model, rows: DataFrame) -> DataFrame:
     return rows.withColumns({"base_value": F.lit(base), "contributions": contributions})
 
 
+def tabulate(leaves: Sequence[Leaf], n_features: int) -> tuple[list[tuple], list[tuple]]:
+    """The features, cuts and credits by case of each group of leaves, and the leaves that are left without a table."""
+    tables, left, room, credit = [], [], TABLE_BYTES, _creditor()
+    for splits, group in _groups(leaves):
+        size = 8 * n_features << len(splits)
+        if len(splits) > _SPLITS_PER_TABLE or size > room:
+            left.extend(group)
+            continue
+        sides, found = dict(zip(splits, _cases(len(splits)).T > 0)), np.zeros((n_features, 2 ** len(splits)))
+        credit(group, lambda *split, sides=sides: sides.get(split, np.bool_(split[1] < 0)), found)
+        tables.append((*map(np.array, zip(*splits)), found.T.copy()))
+        room -= size
+    return tables, left
+
+
 def _of_trees(spark: SparkSession, model: TreeModel) -> tuple[float, Column]:
     leaves = model.leaves()
     # The number and depth of the trees bound this, however many rows there are.
-    shipped = spark.sparkContext.broadcast([tuple(leaf) for leaf in leaves if len(leaf.features)])
+    shipped = spark.sparkContext.broadcast(tabulate(leaves, len(model.features)))
 
     def explain(*columns: pa.Array) -> pa.Array:
-        values = np.array([column.to_numpy() for column in columns])
+        (tables, left), values = shipped.value, np.array([column.to_numpy() for column in columns])
         found = np.zeros_like(values)
-        for feature, contribution in _leaf_contributions(shipped.value, values):
-            found[feature] += contribution
-        return pa.ListArray.from_arrays(np.arange(0, found.size + 1, len(columns)), found.T.ravel())
+        _creditor()(left, lambda feature, cut: values[feature] > cut, found)
+        found = found.T.copy()
+        credits = np.empty_like(found)
+        for features, cuts, table in tables:
+            case = np.zeros(len(found), np.uint16)
+            for feature, cut in zip(features.tolist(), cuts.tolist()):
+                case += case
+                case += values[feature] > cut
+            found += table.take(case, axis=0, out=credits, mode="clip")
+        return pa.ListArray.from_arrays(np.arange(0, found.size + 1, len(columns)), found.ravel())
 
     base = sum(leaf.value * leaf.shares.prod() for leaf in leaves)
     return float(base), F.arrow_udf(explain, "array<double>")(*(F.col(name).cast("double") for name in model.features))
 
 
-def _leaf_contributions(leaves: Sequence[tuple], values: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
-    """What each leaf credits to each of its features. That depends only on which of its ranges a row lies in."""
+def _groups(leaves: Sequence[Leaf]) -> Iterator[tuple[list[Split], list[tuple]]]:
+    """Runs of leaves that have few splits between them. A leaf without any credits nothing."""
+    splits, group = set(), []
+    for leaf in (leaf for leaf in leaves if leaf.features):
+        limits = zip(leaf.features * 2, [*leaf.lows.tolist(), *leaf.highs.tolist()])
+        own = {(feature, cut) for feature, cut in limits if math.isfinite(cut)}
+        if group and len(splits | own) > _SPLITS_PER_TABLE:
+            yield sorted(splits), group
+            splits, group = set(), []
+        splits |= own
+        group.append(tuple(leaf))
+    if group:
+        yield sorted(splits), group
+
+
+def _creditor() -> Callable:
+    """A function that adds to `found` what leaves credit to each feature, given which rows are `above` a cut."""
     cases, quadrature = cache(_cases), cache(np.polynomial.legendre.leggauss)
-    for value, features, lows, highs, shares in leaves:
-        met, (nodes, weights) = cases(len(features)), quadrature((len(features) + 1) // 2)
-        factors = shares + (nodes[:, None, None] + 1) / 2 * (met - shares)
-        others = factors.prod(axis=2, keepdims=True) / factors
-        credits = value * (met - shares) * (weights[:, None, None] / 2 * others).sum(axis=0)
-        case = np.zeros(values.shape[1], np.intp)
-        for feature, low, high in zip(features, lows, highs):
-            case = 2 * case + ((values[feature] > low) & (values[feature] <= high))
-        yield from zip(features, credits.T.take(case, axis=1))
+
+    def credit(leaves: Sequence[tuple], above: Callable[[int, float], np.ndarray], found: np.ndarray) -> None:
+        for value, features, lows, highs, shares in leaves:
+            met, (nodes, weights) = cases(len(features)), quadrature((len(features) + 1) // 2)
+            factors = shares + (nodes[:, None, None] + 1) / 2 * (met - shares)
+            others = factors.prod(axis=2, keepdims=True) / factors
+            credits = value * (met - shares) * (weights[:, None, None] / 2 * others).sum(axis=0)
+            case = np.zeros(found.shape[1], np.intp)
+            for feature, low, high in zip(features, lows, highs):
+                case = 2 * case + (above(feature, low) & ~above(feature, high))
+            found[list(features)] += credits.T.take(case, axis=1)
+
+    return credit
 
 
 def _cases(n_ranges: int) -> np.ndarray:
