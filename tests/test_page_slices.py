@@ -2,7 +2,7 @@
 
 import pyarrow as pa
 
-from rooftally.plans.extraction import page_slices
+from rooftally.plans.extraction import first_fetch_slices, page_slices
 
 
 def test_large_pages_are_cut_a_few_at_a_time():
@@ -15,3 +15,13 @@ def test_large_pages_are_cut_a_few_at_a_time():
 
 def test_no_pages_give_no_slices():
     assert not list(page_slices(pa.record_batch({"html": pa.array([], pa.string())})))
+
+
+def test_refetches_are_skipped_across_slices_without_copying_the_batch():
+    urls = ["/again"] * 20 + [f"/{number}" for number in range(40)]
+    batch = pa.record_batch({"fetch_id": range(60, 0, -1), "url": urls, "html": ["x" * 200_000] * 60})
+    before, kept = pa.total_allocated_bytes(), []
+    for part in first_fetch_slices(batch):
+        assert len(part) and pa.total_allocated_bytes() - before < 3 * 2**20
+        kept += part["fetch_id"].to_pylist()
+    assert kept == list(range(41, 0, -1))
