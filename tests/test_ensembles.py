@@ -1,5 +1,6 @@
 """The tree learners against a search over all splits, and the Spark work that they take."""
 
+import gc
 import uuid
 from pathlib import Path
 
@@ -144,3 +145,10 @@ def test_trees_saved_by_mllib_are_loaded_and_saved_again(spark, tmp_path, learne
     assert len(model.parts[0].trees) == 3
     assert _predictions(model.predict(rows)) == pytest.approx(_predictions(theirs.transform(_vectors(rows))))
     assert list(model.importances().values()) == pytest.approx(theirs.featureImportances.toArray())
+
+
+def test_workers_that_count_a_level_do_not_search_their_modules_for_garbage(spark):
+    def searches_numpy(_):
+        return any(tracked is vars(np) for tracked in gc.get_objects())
+
+    assert ensembles._total(spark.sparkContext.parallelize(range(3), 3), searches_numpy) == 0
