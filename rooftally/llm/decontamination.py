Write the word index of benchmark_overlap without sorting it

Symptom: Decontamination spilled 885 MB on 0.51 GB of documents, and a task's memory grew with the words in its split.
Evidence: All spill came from the stage that writes the index, which sorted 133 million postings by term and held up to 302 MB in a task; both readers join on the term and use no order.
Fix: Postings go straight to their files. Fuller Parquet pages keep the unsorted index about as small, and the one count per benchmark word is measured for its join, which would otherwise be skewed by common words.
Effect: at 0.6 GB of input CPU 480 -> 345 s, shuffle 0.76 -> 0.76 GB, spill 1.33 -> 0.00 GB, read 1.82 -> 2.35 GB, longest task 27 -> 13 s, peak JVM execution memory of a task 604 -> 135 MB; at 6 GB of input CPU 2938 -> 1861 s, shuffle 7.61 -> 7.61 GB, spill 16.04 -> 0.00 GB, read 18.12 -> 23.63 GB, longest task 51 -> 33 s, peak JVM execution memory of a task 906 -> 135 MB; with hot keys, at 0.6 GB of input CPU 294 -> 249 s, shuffle 0.27 -> 0.27 GB, spill 0.00 -> 0.00 GB, read 0.56 -> 0.66 GB, longest task 11 -> 7 s, peak JVM execution memory of a task 470 -> 103 MB.

@@ -1,8 +1,9 @@
 """Finding benchmark text in a corpus through a positional inverted index. All of it runs as DataFrame operations.
 
 The index is built once and serves any benchmark. It is partitioned by document, as search engines do it: each file
-holds the postings of its own documents in the order of their terms. Building it takes no shuffle, and the list of
-a very common word is spread over all files.
+holds the postings of its own documents, so the list of a very common word is spread over all files. A word's list is
+fetched by a join on its term, which needs no order within a file. Building the index thus takes neither a shuffle nor
+a sort, and a task passes each document's postings straight on to its file.
 """
 
 import string
@@ -20,6 +21,9 @@ from rooftally.sources.folders import Commits
 # because Java looks those up in a bit set but tests ranges one after another.
 _SEPARATORS = "".join(rf"\x{code:02X}" for code in range(128) if not chr(code).isalnum())
 _WORD = f"[^{_SEPARATORS}]+"
+# Parquet compresses page by page. Pages that fill their megabyte, rather than end at 20,000 rows, hold more repeats of
+# a term, and positions repeat from text to text only as long as they are not packed into dictionary codes.
+_INDEX_FORMAT = {"parquet.page.row.count.limit": 2**18, "parquet.enable.dictionary#position": False}
 
 
 @dataclass(frozen=True)
@@ -50,9 +54,9 @@ def build_index(docs: DataFrame, location: str) -> DataFrame:
     """
     variant = F.xxhash64("text").alias("variant")
     tokens = docs.select(variant, "text").select("variant", F.posexplode(words("text")).alias("position", "word"))
-    postings = tokens.select(F.xxhash64("word").alias("term"), "variant", "position").sortWithinPartitions("term")
+    postings = tokens.select(F.xxhash64("word").alias("term"), "variant", "position")
     with Commits(docs.sparkSession, location).commit() as folder:
-        postings.write.parquet(folder, compression="zstd")
+        postings.write.options(**_INDEX_FORMAT).parquet(folder, compression="zstd")
     return docs.sparkSession.read.schema(postings.schema).parquet(folder)
 
 
@@ -112,7 +116,7 @@ def _probes(phrases: Measured, index: DataFrame, count: int) -> Measured:
     wanted = measure(placed.select("term").distinct())
     lists = index.join(wanted.for_join, "term", "left_semi").groupBy("term").agg(F.count("*").alias("postings"))
     by_rarity = Window.partitionBy("phrase_id").orderBy(F.asc_nulls_first("postings"), "offset")
-    ranked = placed.join(lists, "term", "left").withColumns(
+    ranked = placed.join(measure(lists).for_join, "term", "left").withColumns(
         {"rank": F.row_number().over(by_rarity) - 1, "shortest": F.first("postings").over(by_rarity)}
     )
     rarest = ranked.where((F.col("rank") < count) & F.col("shortest").isNotNull())

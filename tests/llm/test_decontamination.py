@@ -2,6 +2,8 @@ from collections import Counter
 from random import Random
 
 import pytest
+from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
 
 from rooftally.llm.decontamination import OverlapRule, build_index, drop_contaminated, find_overlap
 from tests.llm import slow
@@ -64,6 +66,29 @@ def test_the_index_has_a_posting_for_every_word(index):
     assert index.count() == sum(n_words for _, n_words, *_ in slow.benchmark_overlap(corpus(), [], 13, 0))
 
 
+def test_postings_reach_their_files_without_being_gathered_in_a_task(spark, tmp_path, monkeypatch):
+    plans, write = [], DataFrameWriter.parquet
+
+    def recording(writer, *args, **options):
+        plans.append(writer._df._jdf.queryExecution().executedPlan().toString())
+        write(writer, *args, **options)
+
+    docs = spark.range(10).selectExpr("id AS doc_id", "repeat('some words ', id) AS text")
+    monkeypatch.setattr(DataFrameWriter, "parquet", recording)
+    build_index(docs, str(tmp_path))
+    (plan,) = plans
+    assert not [step for step in ("Sort", "Aggregate", "Exchange") if step in plan]
+
+
+def test_postings_of_null_empty_and_repeated_rows(spark, tmp_path):
+    docs = [(1, "b A b"), (1, "b A b"), (1, "a"), (None, "c"), (2, None), (3, ""), (4, "?!")]
+    placed = [("b", "b A b", 0), ("a", "b A b", 1), ("b", "b A b", 2)] * 2 + [("a", "a", 0), ("c", "c", 0)]
+    expected = table(spark, placed, "word string, text string, position int").select(
+        F.xxhash64("word").alias("term"), F.xxhash64("text").alias("variant"), "position"
+    )
+    assert bag(build_index(table(spark, docs), str(tmp_path)), *expected.columns) == bag(expected, *expected.columns)
+
+
 def test_empty_tables(spark, index, tmp_path):
     result = find_overlap(table(spark, corpus()), index, table(spark, [], ITEM_COLUMNS))
     assert bag(result, *RESULT) == Counter(slow.benchmark_overlap(corpus(), [], 13, 0))
