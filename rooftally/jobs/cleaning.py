@@ -11,7 +11,7 @@ from rooftally.functions import cells
 from rooftally.jobs.reporting import Audit, log_rows, publish_report
 from rooftally.operators.ordering import with_position
 from rooftally.plans.cleaning import Fences, clean
-from rooftally.runtime import scratch_folder, small_frame
+from rooftally.runtime import materialize, scratch_folder, small_frame
 from rooftally.schema import MODEL_INPUT_TYPES
 from rooftally.sources.exports import read_exports
 from rooftally.sources.folders import Commits, Folder
@@ -34,15 +34,22 @@ def clean_store(raw: DataFrame, location: str, order: Sequence[str] = ("row_id",
     return stored
 
 
-def clean_store_to_csv(raw: DataFrame, location: str) -> DataFrame:
-    """As `clean_store`, but commit the `listings` as CSV."""
+def clean_store_to_csv(raw: DataFrame, location: str, columns: Sequence[str] = ("*",)) -> DataFrame:
+    """As `clean_store`, but commit the `listings` as CSV.
+
+    Any pass over CSV parses all its cells, so the wanted `columns` are read back once and returned materialised.
+    """
     table, fences = clean(raw)
     audit = Audit(table)
     with Commits(raw.sparkSession, location).commit() as folder:
         _write_listings(audit.frame, folder)
     stored = read_clean_table(raw.sparkSession, location)
-    _report_cleaning(location, audit, fences, stored.orderBy("row_id"))
-    return stored
+    file = stored.metadataColumn("_metadata")["file_name"]
+    parsed = materialize(stored.select(*columns, F.col("row_id").alias("_row"), file.alias("_file")))
+    # The preview has all columns, and opens only the files that hold its rows.
+    first_files = [name for _, name in parsed.select("_row", "_file").orderBy("_row").take(PREVIEW_ROWS)]
+    _report_cleaning(location, audit, fences, stored.where(file.isin(first_files)).orderBy("row_id"))
+    return parsed.drop("_row", "_file")
 
 
 def clean_export_folder(spark: SparkSession, exports: str, location: str) -> DataFrame:
@@ -75,9 +82,14 @@ def read_clean_table(spark: SparkSession, location: str) -> DataFrame:
     return read_csv(spark, f"{folder}/listings", StructType.fromJson(Folder(spark, folder).read_json(_CSV_SCHEMA)))
 
 
-def write_model_input(spark: SparkSession, clean_location: str, location: str, keys: Sequence[str] = ()) -> DataFrame:
-    """Commit `keys` and those modelling columns that the stored clean table has as CSV, and return them as stored."""
-    table = read_clean_table(spark, clean_location)
+def write_model_input(
+    spark: SparkSession, clean_location: str, location: str, keys: Sequence[str] = (), parsed: DataFrame | None = None
+) -> DataFrame:
+    """Commit `keys` and those modelling columns that the stored clean table has as CSV, and return them as stored.
+
+    A caller that has read these columns from `clean_location` already passes them as `parsed`.
+    """
+    table = read_clean_table(spark, clean_location) if parsed is None else parsed
     audit = Audit(table.select(*keys, *(name for name in MODEL_INPUT_TYPES if name in table.columns)))
     with Commits(spark, location).commit() as folder:
         write_csv(audit.frame, folder)

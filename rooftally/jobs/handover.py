@@ -17,7 +17,8 @@ def prepare_model_input(logs: CrawlLogs, initial: DataFrame, store: str, locatio
     Of duplicates, an `initial` row wins over an ingested one. A second run appends nothing and writes the same rows.
     """
     added = ingest_portals(logs, store, initial).select("url", F.lit(True).alias("is_new"))
-    cleaned = clean_store_to_csv(whole_store(initial, store), f"{location}/clean")
-    write_model_input(initial.sparkSession, f"{location}/clean", f"{location}/model_input")
-    flagged = lookup(cleaned.select("row_id", "url", "source", *MODEL_INPUT_TYPES), added, ["url"], "left")
+    columns = ("row_id", "url", "source", *MODEL_INPUT_TYPES)
+    cleaned = clean_store_to_csv(whole_store(initial, store), f"{location}/clean", columns)
+    write_model_input(initial.sparkSession, f"{location}/clean", f"{location}/model_input", parsed=cleaned)
+    flagged = lookup(cleaned, added, ["url"], "left")
     return flagged.select("url", "source", F.col("is_new").isNotNull().alias("is_new"), *MODEL_INPUT_TYPES)

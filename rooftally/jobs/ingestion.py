@@ -1,6 +1,6 @@
 """Ingestion across all portals: the frontier for the fetcher, the listing store, and its JSON export."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from rooftally.functions import cells
@@ -8,7 +8,7 @@ from rooftally.jobs.reporting import publish_report
 from rooftally.operators.ordering import with_position
 from rooftally.plans.crawl import pending_pages, target_links
 from rooftally.plans.extraction import with_listings, with_source
-from rooftally.runtime import small_frame
+from rooftally.runtime import materialize_observing, small_frame
 from rooftally.schema import LISTING_FIELDS, LISTING_SCHEMA, LISTING_TEXT_SCHEMA
 from rooftally.sources.folders import Commits, Folder
 from rooftally.sources.formats import read_csv, read_json, write_csv, write_json
@@ -48,10 +48,15 @@ def ingest_portals(logs: CrawlLogs, store: str, initial: DataFrame | None = None
         urls = urls if initial is None else urls.union(initial.select("url"))
         return urls.where(cells.text("url").isNotNull()).distinct()
 
-    wanted = target_links(logs).select("url").distinct().join(stored_urls(), "url", "left_anti")
-    added = with_source(with_listings(wanted, logs.detail_pages))
+    # Every stored URL passes through the outer join, so the report needs no second pass over the store to count them.
+    links, earlier = target_links(logs).select("url").distinct(), Observation()
+    known = links.join(stored_urls().withColumn("stored", F.lit(True)), "url", "full")
+    wanted = known.observe(earlier, F.count("stored").alias("urls")).where("stored IS NULL").select("url")
+    listings = with_source(with_listings(wanted, logs.detail_pages))
+    added, appended = materialize_observing(listings, urls=F.count(cells.text("url")))
     write_csv(added.select(*LISTING_FIELDS), store, append=True)
-    publish_report(store, "stored_urls", stored_urls().agg(F.count("*").alias("stored_urls")))
+    n_urls = earlier.get["urls"] + appended["urls"]
+    publish_report(store, "stored_urls", small_frame(spark, [(n_urls,)], "stored_urls bigint"))
     return added
 
 

@@ -1,14 +1,21 @@
 """The chain from page logs to a model input, against the cleaning SQL on the grown store."""
 
 import duckdb
+from pyspark.sql import functions as F
 
+from rooftally.jobs import cleaning
 from rooftally.jobs.cleaning import read_model_input
 from rooftally.jobs.handover import prepare_model_input
+from rooftally.jobs.ingestion import ingest_portals
+from rooftally.jobs.reporting import read_report
 from rooftally.queries.cleaning_sql import CLEAN_LISTINGS
 from rooftally.queries.shared_sql import text
+from rooftally.runtime import small_frame
+from rooftally.schema import TABLE_SCHEMAS
 from rooftally.sources.folders import Commits
 from rooftally.sources.tables import CrawlLogs, read_table
-from tests.support.compare import assert_rows
+from tests.support import odd_tables
+from tests.support.compare import assert_rows, rows
 
 
 def _cleaned(tables, store):
@@ -36,3 +43,53 @@ def test_old_and_new_ads_are_cleaned_together_and_a_rerun_adds_nothing(spark, sa
     assert_rows(prepare_model_input(logs, initial, store, output), [row | {"is_new": False} for row in expected])
     for folder in Commits(spark, f"{output}/model_input").paths().values():
         assert_rows(read_model_input(spark, folder).drop("listing_id"), expected)
+
+
+def test_model_input_and_result_do_not_parse_the_clean_files_again(spark, built, tmp_path, monkeypatch):
+    sources, write = [], cleaning.write_csv
+
+    def recording(frame, path):
+        sources.append(frame.inputFiles())
+        write(frame, path)
+
+    monkeypatch.setattr(cleaning, "write_csv", recording)
+    logs, initial = CrawlLogs.read(spark, built), read_table(spark, built, "raw_listings")
+    result = prepare_model_input(logs, initial, f"{tmp_path}/store", str(tmp_path))
+    assert_rows(result, _cleaned(built, f"{tmp_path}/store"))
+    _, of_model_input = sources
+    assert not of_model_input and not result.inputFiles()
+
+
+def test_stored_urls_are_skipped_and_counted_in_one_pass(spark, built, tmp_path, any_size):
+    urls = [None, "", "NA", "elsewhere", "elsewhere", f"{odd_tables.LOTUS}/a-pr10001"]
+    rows_read = spark.sparkContext.accumulator(0)
+    counting = F.udf(lambda: rows_read.add(1) or True, "boolean").asNondeterministic()
+    initial = small_frame(spark, [(url,) for url in urls], "url string").where(counting())
+    for n_new in (7, 0):
+        added = ingest_portals(CrawlLogs.read(spark, built), f"{tmp_path}/store", initial)
+        assert added.count() == n_new
+        assert rows(read_report(spark, f"{tmp_path}/store", "stored_urls")) == [{"stored_urls": 9}]
+    assert rows_read.value == 2 * len(urls)
+    assert "Join" not in added._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_the_preview_has_the_first_rows_of_all_clean_files(spark, tmp_path):
+    ads = [(7 * number % 40, f"Nhà {number}", "Huế", "3500", "70") for number in range(40)]
+    odd = [ads[0], (None, "No id", "Huế", "3500", "70"), (-1, None, "Huế", "3500", "70"), (-2, "", "", "", "")]
+    schema = "row_id bigint, property_type string, district string, price string, area string"
+    cleaned = cleaning.clean_store_to_csv(small_frame(spark, [*ads, *odd], schema).repartition(8), str(tmp_path))
+    stored = cleaning.read_clean_table(spark, str(tmp_path))
+    assert len(stored.inputFiles()) > cleaning.PREVIEW_ROWS and cleaned.columns == stored.columns
+    assert_rows(cleaned, rows(stored))
+    preview = rows(read_report(spark, str(tmp_path), "first_rows"))
+    assert [row["row_id"] for row in preview] == [0, 0, 1, 2, 3]
+    assert preview == rows(stored.orderBy("row_id").limit(cleaning.PREVIEW_ROWS))
+
+
+def test_a_run_without_any_rows_commits_empty_tables_and_reports(spark, tmp_path):
+    tables = odd_tables.write(tmp_path, dict.fromkeys(TABLE_SCHEMAS, []))
+    logs, initial = CrawlLogs.read(spark, tables), read_table(spark, tables, "raw_listings")
+    assert not rows(prepare_model_input(logs, initial, f"{tmp_path}/store", f"{tmp_path}/output"))
+    assert rows(read_report(spark, f"{tmp_path}/store", "stored_urls")) == [{"stored_urls": 0}]
+    for name in ("clean", "model_input"):
+        assert not rows(read_report(spark, f"{tmp_path}/output/{name}", "first_rows"))
